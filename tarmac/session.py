@@ -35,20 +35,19 @@ def build_session(master: str | None = None, app_name: str = "tarmac",
 def shared_dir(spark: SparkSession) -> str:
     """Folder shared by all executors, taken from ``spark.checkpoint.dir``.
 
-    On a cluster this setting names durable shared storage.  Only when it is
-    unset (a local test session) a fresh local folder is created and set.
+    On a cluster this setting names durable shared storage and is used as
+    is.  Only when it is unset (a local test session) is a fresh local
+    folder created and registered as the checkpoint folder.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
         current = spark.sparkContext.getCheckpointDir()
     if not current:
         current = tempfile.mkdtemp(prefix="tarmac-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", current)
         spark.sparkContext.setCheckpointDir(current)
-    else:
-        # make DataFrame.checkpoint() usable when only the conf is present
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(current)
+    elif not spark.sparkContext.getCheckpointDir():
+        # make DataFrame.checkpoint() usable when only the setting is present
+        spark.sparkContext.setCheckpointDir(current)
     return current.rstrip("/")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -26,14 +27,26 @@ def write_partitions(df: DataFrame, path: str, partition_cols: list[str],
     """Write ``df`` partitioned by ``partition_cols``, replacing only the
     partitions present in ``df`` (dynamic overwrite); other partitions stay.
 
-    Rows are clustered by the partition columns first so each task writes
-    few files per partition.
+    The ``rebalance`` hint clusters rows by the partition columns, so each
+    task writes few files per partition, and lets adaptive execution split
+    a hot partition (one airport-day holding a large share of rows) over
+    several tasks and merge small ones, instead of one task per partition.
     """
-    (df.repartition(*partition_cols)
+    (df.hint("rebalance", *partition_cols)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).format(fmt).save(path))
 
 
+def stored_partitions(spark: SparkSession, path: str, schema: StructType,
+                      partition_cols: list[str]) -> list[dict]:
+    """Partition values currently stored under ``path`` (empty if none)."""
+    try:
+        df = read_partitioned(spark, path, schema)
+    except Exception:
+        return []
+    return [r.asDict() for r in df.select(*partition_cols).distinct().collect()]
+
+
 def clear_partitions(spark: SparkSession, path: str, schema: StructType,
                      partition_values: list[dict]) -> None:
     """Make the given partitions empty by overwriting each with no rows.
@@ -54,9 +67,19 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> Data
     return spark.read.schema(schema).option("basePath", path).parquet(path)
 
 
+# Timestamps in JSON exports keep their microseconds.
+JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
+
 def export_json(df: DataFrame, path: str) -> None:
     """Write rows as JSON records (one object per line), replacing the folder."""
-    df.write.mode("overwrite").json(path)
+    (df.write.mode("overwrite").option("timestampNTZFormat", JSON_TIMESTAMP_FORMAT)
+     .option("ignoreNullFields", "false").json(path))
+
+
+def read_json_records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read JSON records written by :func:`export_json` with their schema."""
+    return spark.read.schema(schema).option("timestampNTZFormat", JSON_TIMESTAMP_FORMAT).json(path)
 
 
 def export_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None,
@@ -86,3 +109,61 @@ def period_filter(ts_col: str, year: int, month: int | None = None, day: int | N
     c = F.col(ts_col)
     lit = lambda t: F.lit(t.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
     return (c >= lit(lo)) & (c < lit(hi))
+
+
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder this library created earlier in the same run."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hpath, True)
+
+
+def _in_range(values: dict, lo, hi, day_col: str) -> bool:
+    import datetime as _dt
+    d = values[day_col]
+    lo_d = _dt.date.fromisoformat(str(lo)) if lo is not None else None
+    hi_d = _dt.date.fromisoformat(str(hi)) if hi is not None else None
+    return (lo_d is None or d >= lo_d) and (hi_d is None or d <= hi_d)
+
+
+def replace_partitions(df: DataFrame, path: str, partition_cols: list[str],
+                       lo=None, hi=None, day_col: str = "day") -> DataFrame:
+    """Replace the partitions of a stored table with the rows of ``df``.
+
+    Partitions that ``df`` has rows for are overwritten; when a day range
+    ``[lo, hi]`` is given, stored partitions inside it that ``df`` has no
+    rows for are emptied, so the range afterwards holds exactly ``df``.
+    Partitions outside the range are never touched, and running the same
+    rebuild twice leaves the same table.
+
+    ``df`` is persisted while its (few) partition values are listed and it
+    is written, so its lineage runs once; a lost cached block is recomputed
+    from lineage.  The returned DataFrame reads the published rows of the
+    affected days back from storage, so tables derived from it start from
+    the stored copy.
+    """
+    spark = df.sparkSession
+    schema = df.schema
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        new_parts = {tuple(r) for r in df.select(*partition_cols).distinct().collect()}
+        before = (stored_partitions(spark, path, schema, partition_cols)
+                  if lo is not None or hi is not None else [])
+        write_partitions(df, path, partition_cols)
+    finally:
+        df.unpersist()
+    stale = [p for p in before
+             if _in_range(p, lo, hi, day_col)
+             and tuple(p[c] for c in partition_cols) not in new_parts]
+    if stale:
+        clear_partitions(spark, path, schema, stale)
+    if lo is None and hi is None and new_parts:
+        days = [dict(zip(partition_cols, p))[day_col] for p in new_parts]
+        lo, hi = min(days), max(days)
+    published = read_partitioned(spark, path, schema)
+    if lo is not None:
+        published = published.where(F.col(day_col) >= F.lit(str(lo)).cast("date"))
+    if hi is not None:
+        published = published.where(F.col(day_col) <= F.lit(str(hi)).cast("date"))
+    return published.select(*schema.fieldNames())
