@@ -112,20 +112,22 @@ def selected_visits(ta: DataFrame, visit_set: str) -> DataFrame:
     raise ValueError(f"unknown visit set {visit_set!r}")
 
 
-VOTE_ORDER = [F.col("actual_effective").asc_nulls_last(), F.col("operation_name").asc_nulls_first(),
-              F.col("log_id")]
+def vote_order() -> list:
+    """Row order of the adjacent-pair vote: effective time, operation, row id."""
+    return [F.col("actual_effective").asc_nulls_last(), F.col("operation_name").asc_nulls_first(),
+            F.col("log_id")]
 
 
 def turn_status_card(ta: DataFrame, visit_set: str = "turnaround") -> DataFrame:
     rows = activity_deadline_status(ta).join(selected_visits(ta, visit_set), "flight_pk", "left_semi")
-    votes = adjacent_pair_vote(rows, ["airport", "day", "flight_pk", "side"], VOTE_ORDER, "status", "status")
+    votes = adjacent_pair_vote(rows, ["airport", "day", "flight_pk", "side"], vote_order(), "status", "status")
     return status_share(votes, ["airport", "day", "side"], "status", count_name="visits")
 
 
 def turn_status_breakdown(ta: DataFrame, visit_set: str = "turnaround") -> DataFrame:
     rows = activity_deadline_status(ta).join(selected_visits(ta, visit_set), "flight_pk", "left_semi")
     keys = ["airport", "day", "airline", *DIMS, "side"]
-    votes = adjacent_pair_vote(rows, [*keys, "flight"], VOTE_ORDER, "status", "status")
+    votes = adjacent_pair_vote(rows, [*keys, "flight"], vote_order(), "status", "status")
     return status_share(votes, keys, "status", count_name="flights")
 
 

@@ -134,8 +134,11 @@ def equipment_distance(equip_logs: DataFrame) -> DataFrame:
     rows = with_activity_columns(dedupe_logs(equip_logs)).where(
         (F.col("ntype") == "movement") & F.col("leg_size").isNotNull() & (F.col("leg_size") < MAX_LEG_M))
     per_dev = rows.groupBy("airport", "day", "dev_id", "device_type").agg(
-        (F.sum("leg_size") / 1000.0).alias("km"))
-    fleet = per_dev.groupBy("airport", "day").agg(round_even(F.avg("km"), 1).alias("fleet_mean_km"))
+        F.sum("leg_size").alias("metres")).withColumn("km", F.col("metres") / 1000.0)
+    # the fleet mean divides the exact integer total, so it does not depend
+    # on the order rows are summed in
+    fleet = per_dev.groupBy("airport", "day").agg(
+        round_even(F.sum("metres") / (F.count(F.lit(1)) * 1000.0), 1).alias("fleet_mean_km"))
     return per_dev.join(fleet, ["airport", "day"], "inner").select(
         "airport", "day", "dev_id", "device_type", "km", "fleet_mean_km")
 

@@ -28,17 +28,28 @@ def ignition_rows(equip_logs: DataFrame) -> DataFrame:
             .where((F.col("ntype") == "ig_on") & F.col("duration").isNotNull()))
 
 
-def ignition_hours(equip_logs: DataFrame) -> DataFrame:
+def ignition_seconds(equip_logs: DataFrame) -> DataFrame:
+    """Engine-on seconds per airport, day and device (exact integer sums)."""
     return (ignition_rows(equip_logs).groupBy("airport", "day", "dev_id")
-            .agg((F.sum("duration") / 3600.0).alias("hours"))
-            .select("airport", "day", "dev_id", device_type("dev_id").alias("device_type"),
-                    fuel_type("dev_id").alias("fuel"), "hours"))
+            .agg(F.sum("duration").alias("seconds")))
 
 
-def ignition_fleet_average(hours: DataFrame) -> DataFrame:
-    per_day = hours.groupBy("airport", "day").agg(
-        F.count(F.lit(1)).alias("devices"), F.avg(round_even("hours", 1)).alias("mean_hours"))
-    total_min = round_even(F.col("mean_hours") * 60, 0).cast("long")
+def ignition_hours(equip_logs: DataFrame) -> DataFrame:
+    return ignition_seconds(equip_logs).select(
+        "airport", "day", "dev_id", device_type("dev_id").alias("device_type"),
+        fuel_type("dev_id").alias("fuel"), (F.col("seconds") / 3600.0).alias("hours"))
+
+
+def ignition_fleet_average(seconds: DataFrame) -> DataFrame:
+    """Fleet mean of device hours (each first rounded to 1 decimal), also as
+    hours and minutes.  A device's rounded hours is a whole number of tenths
+    (seconds / 360, halves to even); summing those integers keeps the mean
+    and its minutes exact."""
+    tenths = round_even(F.col("seconds") / 360.0, 0).cast("long")
+    per_day = seconds.groupBy("airport", "day").agg(
+        F.count(F.lit(1)).alias("devices"), F.sum(tenths).alias("_tenths"))
+    per_day = per_day.withColumn("mean_hours", F.col("_tenths") / (F.col("devices") * 10.0))
+    total_min = round_even(F.col("_tenths") * 6 / F.col("devices"), 0).cast("long")
     return per_day.select("airport", "day", "devices", "mean_hours",
                           F.floor(total_min / 60).cast("long").alias("as_hours"),
                           F.pmod(total_min, F.lit(60)).cast("long").alias("as_minutes"))
@@ -143,7 +154,7 @@ def ignition_hours_job(spark: SparkSession, path: str) -> DataFrame:
 
 
 def ignition_fleet_average_job(spark: SparkSession, path: str) -> DataFrame:
-    return ignition_fleet_average(ignition_hours(Tables(spark, path).equip_logs))
+    return ignition_fleet_average(ignition_seconds(Tables(spark, path).equip_logs))
 
 
 def ignition_movement_ratio_job(spark: SparkSession, path: str) -> DataFrame:
