@@ -186,7 +186,9 @@ def delay_reason_breakdown(ta: DataFrame) -> DataFrame:
 
 
 def delay_code_activity_counts(ta: DataFrame) -> DataFrame:
-    rows = activity_deadline_status(ta.where(F.col("delay_code").isNotNull() & F.col("end_type").isNotNull()))
+    # deadlines are taken over all rows of a visit and side, then the rows
+    # with a delay code and an anchor side are kept
+    rows = activity_deadline_status(ta).where(F.col("delay_code").isNotNull() & F.col("end_type").isNotNull())
     keys = ["airport", "day", "delay_code", "flight", "side", "status", *DIMS]
     return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("activities"))
 
