@@ -12,8 +12,8 @@ import pkgutil
 
 import duckdb
 
-SQL_DIR = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))),
-                       "tarmac", "plans", "sql")
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+SQL_DIRS = [os.path.join(ROOT, "tarmac", "plans", "sql"), os.path.join(ROOT, "tarmac", "sources")]
 
 TABLES = ["flights", "equip_logs", "turn_activity", "violations", "turn_operations", "bay_plans",
           "aircraft", "equipment", "pts_config", "bays", "airports", "airline_handlers"]
@@ -21,21 +21,24 @@ TABLES = ["flights", "equip_logs", "turn_activity", "violations", "turn_operatio
 
 def reference_sql() -> dict[str, str]:
     out = {}
-    for path in sorted(glob.glob(os.path.join(SQL_DIR, "*.sql"))):
-        with open(path) as fh:
-            out[os.path.basename(path)[:-4]] = fh.read()
+    for folder in SQL_DIRS:
+        for path in sorted(glob.glob(os.path.join(folder, "*.sql"))):
+            with open(path) as fh:
+                out[os.path.basename(path)[:-4]] = fh.read()
     return out
 
 
 def job_functions() -> dict:
     """Every ``<name>_job`` function of the library's plan modules, by name."""
     import tarmac.plans as plans
+    import tarmac.sources as sources
     jobs = {}
-    for mod in pkgutil.iter_modules(plans.__path__):
-        m = importlib.import_module(f"tarmac.plans.{mod.name}")
-        for attr in dir(m):
-            if attr.endswith("_job") and callable(getattr(m, attr)):
-                jobs[attr[:-4]] = getattr(m, attr)
+    for pkg in (plans, sources):
+        for mod in pkgutil.iter_modules(pkg.__path__):
+            m = importlib.import_module(f"{pkg.__name__}.{mod.name}")
+            for attr in dir(m):
+                if attr.endswith("_job") and callable(getattr(m, attr)):
+                    jobs[attr[:-4]] = getattr(m, attr)
     return jobs
 
 
