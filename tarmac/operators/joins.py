@@ -16,14 +16,25 @@ from ..functions.columns import REGISTRATION_AIRPORT, col
 BROADCAST_MAX_ROWS = 2_000_000
 
 
+# Outcome of earlier size checks, per session, plan and input files.
+_SIZE_CHECKS: dict[tuple, bool] = {}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows, so it is cheap for small
     dimensions and stops early for large ones, which then stay shuffle-joined.
+    Its outcome is remembered for the same plan over the same input files in
+    the same session, so a dimension used by several lookups is counted once;
+    new or rewritten files change the key and are counted again.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    key = (id(df.sparkSession), df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
+    small = _SIZE_CHECKS.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        _SIZE_CHECKS[key] = small
+    return F.broadcast(df) if small else df
 
 
 def aircraft_keys(aircraft: DataFrame) -> DataFrame:

@@ -53,18 +53,23 @@ def equipment_type_flights(equip_logs: DataFrame, flights: DataFrame) -> DataFra
             .agg(F.count_distinct("flight_pk").alias("flights"), F.count_distinct("dev_id").alias("devices")))
 
 
-def equipment_type_flights_approx(equip_logs: DataFrame, flights: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of the distinct counts, capped at the group's row count.
-
-    One aggregation with fixed-size sketches per group, no distinct shuffle:
-    the estimate's relative standard deviation is ``rsd``.
+def equipment_type_flights_approx(equip_logs: DataFrame, flights: DataFrame,
+                                  lg_config_k: int = 14) -> DataFrame:
+    """Sketch-based estimates of the distinct counts, capped at the group's row count.
+
+    One aggregation with a fixed-size DataSketches HLL sketch per group and
+    no distinct shuffle.  Small groups are counted from the sketch's exact
+    coupon list; large ones have a relative standard error of about
+    ``1.04 / sqrt(2 ** lg_config_k)`` (0.8 % at the default).  The sketches
+    merge, so daily sketches could be stored and combined over any range.
     """
     return (served_rows(equip_logs, flights).where(~F.col("device_type").isin(*FEED_TYPES))
             .groupBy("airport", "day", "device_type")
-            .agg(F.approx_count_distinct("flight_pk", rsd).alias("_f"),
-                 F.approx_count_distinct("dev_id", rsd).alias("_d"), F.count(F.lit(1)).alias("_n"))
-            .select("airport", "day", "device_type", F.least("_f", "_n").cast("long").alias("flights"),
-                    F.least("_d", "_n").cast("long").alias("devices")))
+            .agg(F.hll_sketch_agg("flight_pk", lg_config_k).alias("_f"),
+                 F.hll_sketch_agg("dev_id", lg_config_k).alias("_d"), F.count(F.lit(1)).alias("_n"))
+            .select("airport", "day", "device_type",
+                    F.least(F.hll_sketch_estimate("_f"), "_n").cast("long").alias("flights"),
+                    F.least(F.hll_sketch_estimate("_d"), "_n").cast("long").alias("devices")))
 
 
 def equipment_average_flights(served: DataFrame) -> DataFrame:

@@ -10,7 +10,12 @@ from pyspark.sql import SparkSession
 # Settings the analytics rely on: naive wall-clock timestamps are read as
 # TIMESTAMP_NTZ and all date arithmetic happens in UTC, so no zone shifts
 # creep in; AQE re-plans joins and coalesces small shuffles at run time.
+# Broadcasts chosen from plan estimates are off: dimensions are broadcast
+# after an explicit row-count check, and AQE may still turn a join into a
+# broadcast when the measured size of a finished shuffle is small.
 RECOMMENDED_CONF = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
