@@ -150,3 +150,87 @@ def equipment_status_extract_job(spark: SparkSession, path: str,
                                  out: str | None = None) -> DataFrame:
     return _export(equipment_status_report(Tables(spark, path).equipment), out, spark,
                    "equipment_status")
+
+
+# ------------------------------------------------------ rosters and audits
+
+SHIFT_COLUMNS = [
+    "shift_id", "airport", "day", "member_id", "member_name", "shift_start", "shift_end",
+    "flight_pk", "flight_number_arrival", "flight_number_departure", "sta", "std", "devid", "mode",
+    "operation_code", "scheduled_start", "scheduled_end", "actual_start_time", "actual_end_time"]
+
+
+def shift_allocation(members: DataFrame, team_flights: DataFrame, flights: DataFrame,
+                     allocations: DataFrame, services: DataFrame) -> DataFrame:
+    """Per shift member and day: the roster left-joined to the member's
+    assigned flights, the equipment allocated to the shift and the services
+    performed with it.
+
+    Equipment allocated in ``common`` mode goes with every flight of the
+    shift; other allocations only with their own flight.  The match is an
+    equi-join on the shift with that condition as a residual, so each shift
+    only meets its own allocations.  Scheduled times come from the service,
+    else from the allocation; the shift end is the planned end.
+    """
+    f = flights.select(F.col("log_id").alias("flight_pk"), "flight_number_arrival",
+                       "flight_number_departure", "sta", "std")
+    a = allocations.select(F.col("shift_id").alias("_a_shift"), F.col("flight_pk").alias("_a_flight"),
+                           "devid", "mode", "alloc_start", "alloc_end")
+    s = services.select(F.col("flight_pk").alias("_s_flight"), F.col("devid").alias("_s_dev"),
+                        F.col("operator_id").alias("_s_operator"), "operation_code",
+                        "schedule_start_time", "schedule_end_time", "actual_start_time", "actual_end_time")
+    df = (members.join(team_flights, "shift_id", "left").join(f, "flight_pk", "left"))
+    df = df.join(a, (df["shift_id"] == a["_a_shift"])
+                 & ((a["_a_flight"] == df["flight_pk"]) | (a["mode"] == F.lit("common"))), "left")
+    df = df.join(s, (df["flight_pk"] == s["_s_flight"]) & (df["devid"] == s["_s_dev"])
+                 & (df["member_id"] == s["_s_operator"]), "left")
+    return df.withColumns({
+        "scheduled_start": F.coalesce("schedule_start_time", "alloc_start"),
+        "scheduled_end": F.coalesce("schedule_end_time", "alloc_end"),
+    }).select(*SHIFT_COLUMNS)
+
+
+# Maintenance audit actions and their labels.
+AUDIT_ACTION_LABELS = {"service": "Serviced", "commission": "Commissioned", "inspect": "Inspected"}
+
+
+def equipment_service_history(audit: DataFrame, equipment: DataFrame,
+                              action: str = "service") -> DataFrame:
+    """Audit rows of one action with the device's master data and labels.
+
+    The audit keeps every dated action per device; the master is counted
+    once per device and broadcast after a size check.
+    """
+    master = bounded_broadcast(equipment_master(equipment).select(
+        "dev_id", "short_dev_name", "equipment", F.col("operation_unit").alias("airport"), "entity",
+        code_label("equipment_category", CATEGORY_LABELS).alias("category"),
+        code_label("ownership_category", OWNERSHIP_LABELS).alias("ownership"),
+        code_label("serviceable", SERVICEABILITY_LABELS).alias("serviceability"),
+        "next_maintenance_due"))
+    labels = F.create_map(*[F.lit(x) for kv in AUDIT_ACTION_LABELS.items() for x in kv])
+    return (audit.where(F.col("action") == F.lit(action)).join(master, "dev_id", "inner")
+            .withColumn("action_label", F.coalesce(F.element_at(labels, F.col("action")), F.col("action")))
+            .select("dev_id", "short_dev_name", "equipment", "airport", "entity", "action", "action_label",
+                    "action_date", "next_maintenance_due", "category", "ownership", "serviceability"))
+
+
+def staff_certifications(certifications: DataFrame, staff: DataFrame, entity: int | None,
+                         airport: int | None, lo=None, hi=None) -> DataFrame:
+    """Certifications valid in ``[lo, hi]`` of the staff of one entity and airport.
+
+    A certification counts when its validity overlaps the range; staff
+    without one in range are listed with NULL certification columns.
+    """
+    s = staff
+    if entity is not None:
+        s = s.where(F.col("entity") == F.lit(int(entity)))
+    if airport is not None:
+        s = s.where(F.col("airport") == F.lit(int(airport)))
+    c = certifications
+    if hi is not None:
+        c = c.where(F.col("valid_from") <= F.lit(str(hi)).cast("timestamp_ntz") + F.expr("INTERVAL 1 DAY"))
+    if lo is not None:
+        c = c.where(F.col("valid_to") >= F.lit(str(lo)).cast("timestamp_ntz"))
+    return (s.join(c, ["operator_id", "airport"], "left")
+            .select("operator_id", "operator_name", "entity", "airport", "operation_code",
+                    "valid_from", "valid_to", "services"))
