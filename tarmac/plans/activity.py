@@ -8,7 +8,7 @@ and side, and the judgements are rolled up per visit, flight and day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import minutes_between, whole_minutes
@@ -50,8 +50,11 @@ def activity_deadline_status(ta: DataFrame) -> DataFrame:
         "expected_start": fill("expected_start_time", "expected_end_time"),
         "expected_end": fill("expected_end_time", "expected_start_time"),
     })
-    w = Window.partitionBy("flight_pk", "side")
-    df = df.withColumn("deadline", F.max("_expected_effective").over(w))
+    # The deadline is an aggregate joined back rather than a window, so a
+    # visit with very many rows is combined map-side and the join can be
+    # split by adaptive skew handling instead of landing in one task.
+    deadlines = df.groupBy("flight_pk", "side").agg(F.max("_expected_effective").alias("deadline"))
+    df = df.join(deadlines, ["flight_pk", "side"], "left")
     return df.withColumn("status", F.when(F.col("actual_effective") <= F.col("deadline"), F.lit("Ontime"))
                          .otherwise(F.lit("Delay"))).drop("_expected_effective")
 

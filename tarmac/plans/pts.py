@@ -127,7 +127,8 @@ def service_spans(visits: DataFrame, services: DataFrame, templates: DataFrame)
 
 
 def _within(expected, actual):
-    """Reference polarity: within the template when expected - actual <= 0."""
+    """Within the template when expected - actual <= 0, so a start later than
+    expected counts as within and an earlier one as delayed; NULL is delayed."""
     return F.when(F.col(expected).isNotNull() & F.col(actual).isNotNull()
                   & (F.col(expected) <= F.col(actual)), F.lit("WithinPTS")).otherwise(F.lit("Delayed"))
 

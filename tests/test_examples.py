@@ -76,7 +76,7 @@ def test_bay_buffer_and_resolution_example(spark):
     assert resolved == {1: pytest.approx(45.0), 2: pytest.approx(75.0)}
 
 
-def test_expected_times_and_reference_polarity(spark):
+def test_expected_times_and_status_polarity(spark):
     span = Row(flight_pk=1, airport=4, operation="FLE", refs="A", start_offset=5.0, refe="D", end_offset=-10.0,
                on_block_time=ts("2024-03-01 10:00"), etd=ts("2024-03-01 11:00"), off_block_time=None,
                actual_start=ts("2024-03-01 10:04"), own_end=ts("2024-03-01 10:50"), span_min=45.0)
