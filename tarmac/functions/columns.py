@@ -166,3 +166,22 @@ def code_label(c, labels: dict) -> Column:
 CATEGORY_LABELS = {1: "Motorized", 2: "Non-Motorized"}
 OWNERSHIP_LABELS = {1: "Own", 2: "Leased"}
 SERVICEABILITY_LABELS = {0: "Unserviceable", 1: "Serviceable"}
+
+
+# Handler ids: the one airline of handler 2, the airlines of handler 9, else 4.
+def handler_id(airline, handler_two_airline: str | None = None,
+               handler_nine_airlines: tuple[str, ...] = ()) -> Column:
+    """Ground handler of a visit's airline from the configured airline lists."""
+    a = col(airline)
+    expr = F.when(a == F.lit(handler_two_airline), F.lit(2)) if handler_two_airline else None
+    if handler_nine_airlines:
+        expr = (F.when(a.isin(*handler_nine_airlines), F.lit(9)) if expr is None
+                else expr.when(a.isin(*handler_nine_airlines), F.lit(9)))
+    return expr.otherwise(F.lit(4)) if expr is not None else F.lit(4)
+
+
+def calendar_parts(ts) -> dict:
+    """Date, month, ISO week, day of month, hour and minute of a timestamp."""
+    t = col(ts)
+    return {"date": F.to_date(t), "month": F.month(t), "iso_week": F.weekofyear(t),
+            "day_of_month": F.dayofmonth(t), "hour": F.hour(t), "minute": F.minute(t)}

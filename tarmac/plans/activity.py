@@ -64,6 +64,15 @@ DEADLINE_COLUMNS = ["log_id", "flight_pk", "airport", "day", "airline", "side",
                     "expected_start", "expected_end", "actual_effective", "deadline", "status"]
 
 
+TIMELINE_COLUMNS = ["log_id", "flight_pk", "airport", "day", "airline", "side", "flight", "operation_name",
+                    "activity_name", "actual_start", "actual_end", "expected_start", "expected_end", "status"]
+
+
+def activity_timeline(status: DataFrame) -> DataFrame:
+    """Gantt rows: each service's actual and expected interval with its status."""
+    return status.select(*TIMELINE_COLUMNS)
+
+
 def activity_latest(status: DataFrame) -> DataFrame:
     """One row per visit, operation and side: latest start/end and the status
     of the first row (earliest effective time, NULL last, then log id)."""
@@ -232,6 +241,10 @@ def activity_deadline_status_job(spark: SparkSession, path: str) -> DataFrame:
     return activity_deadline_status(_ta(spark, path)).select(*DEADLINE_COLUMNS)
 
 
+def activity_timeline_job(spark: SparkSession, path: str) -> DataFrame:
+    return activity_timeline(activity_deadline_status(_ta(spark, path)))
+
+
 def activity_latest_job(spark: SparkSession, path: str) -> DataFrame:
     return activity_latest(activity_deadline_status(_ta(spark, path))).drop(*DIMS)
 

@@ -72,6 +72,16 @@ def equipment_type_flights_approx(equip_logs: DataFrame, flights: DataFrame,
                     F.least(F.hll_sketch_estimate("_d"), "_n").cast("long").alias("devices")))
 
 
+def equipment_fleet_tracked(equip_logs: DataFrame) -> DataFrame:
+    """Distinct devices seen in telemetry per device type, airport and day,
+    with their activity rows (one copy per ``log_id``); the ``BLOCK``
+    pseudo-device is left out.  Distinct devices need no de-duplication, so
+    only the row count runs over the de-duplicated rows."""
+    rows = with_activity_columns(dedupe_logs(equip_logs.where(F.col("dev_id") != "BLOCK")))
+    return rows.groupBy("airport", "day", "device_type").agg(
+        F.count_distinct("dev_id").alias("devices"), F.count(F.lit(1)).alias("rows"))
+
+
 def equipment_average_flights(served: DataFrame) -> DataFrame:
     return served.groupBy("airport", "day", "device_type").agg(
         F.count(F.lit(1)).alias("devices"), round_even(F.avg("flights"), 1).alias("mean_flights"))
@@ -204,6 +214,10 @@ def equipment_cumulative_flights_job(spark: SparkSession, path: str) -> DataFram
     return equipment_cumulative_flights(t.equip_logs, t.flights)
 
 
+def equipment_fleet_tracked_job(spark: SparkSession, path: str) -> DataFrame:
+    return equipment_fleet_tracked(Tables(spark, path).equip_logs)
+
+
 def equipment_trips_job(spark: SparkSession, path: str) -> DataFrame:
     return equipment_trips(Tables(spark, path).equip_logs)
 

@@ -31,3 +31,18 @@ class Tables:
         if name not in SCHEMAS:
             raise AttributeError(name)
         return read_table(self.spark, self.path, name)
+
+
+def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None,
+              partition_column: str | None = None, lower_bound: int | None = None,
+              upper_bound: int | None = None, num_partitions: int | None = None) -> DataFrame:
+    """Read an operational database table or query over JDBC.
+
+    With a numeric ``partition_column`` and its bounds the read is split
+    into ``num_partitions`` parallel range queries instead of one.
+    """
+    if partition_column:
+        return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower_bound,
+                               upperBound=upper_bound, numPartitions=num_partitions,
+                               properties=properties or {})
+    return spark.read.jdbc(url, table, properties=properties or {})

@@ -17,10 +17,6 @@ if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
 
 
-def data_dir(scale: str = "sf0.01") -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     from pyspark.sql import SparkSession
@@ -40,4 +36,4 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sf():
-    return data_dir("sf0.01")
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

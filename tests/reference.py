@@ -19,6 +19,11 @@ TABLES = ["flights", "equip_logs", "turn_activity", "violations", "turn_operatio
           "aircraft", "equipment", "pts_config", "bays", "airports", "airline_handlers"]
 
 
+def data_dir(scale: str = "sf0.01") -> str:
+    """A test-data folder under TEST_DATA_DIR."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 def reference_sql() -> dict[str, str]:
     out = {}
     for folder in SQL_DIRS:
