@@ -13,7 +13,7 @@ from ..functions.columns import device_type, round_even
 from ..operators.joins import equipment_master
 from ..operators.windows import running_total
 from ..sources.tables import Tables
-from .telemetry import dedupe_logs, with_activity_columns
+from .telemetry import ACTIVITY_SOURCE, dedupe_logs, with_activity_columns
 
 # Device types that are sensors or data feeds rather than ground equipment.
 FEED_TYPES = ("BAY", "SCHE", "ADSB")
@@ -77,7 +77,7 @@ def equipment_fleet_tracked(equip_logs: DataFrame) -> DataFrame:
     with their activity rows (one copy per ``log_id``); the ``BLOCK``
     pseudo-device is left out.  Distinct devices need no de-duplication, so
     only the row count runs over the de-duplicated rows."""
-    rows = with_activity_columns(dedupe_logs(equip_logs.where(F.col("dev_id") != "BLOCK")))
+    rows = with_activity_columns(dedupe_logs(equip_logs.where(F.col("dev_id") != "BLOCK"), ACTIVITY_SOURCE))
     return rows.groupBy("airport", "day", "device_type").agg(
         F.count_distinct("dev_id").alias("devices"), F.count(F.lit(1)).alias("rows"))
 
@@ -124,13 +124,14 @@ def trip_flag(dtype="device_type"):
 
 
 def equipment_trips(equip_logs: DataFrame) -> DataFrame:
-    rows = with_activity_columns(dedupe_logs(equip_logs))
+    cols = (*ACTIVITY_SOURCE, "f_ref_id", "t_ref_id", "operation_name", "assigned", "duration")
+    rows = with_activity_columns(dedupe_logs(equip_logs, cols))
     return (rows.groupBy("airport", "day", "hour", "device_type")
             .agg(F.count_if(trip_flag()).alias("trips")))
 
 
 def movement_rows(equip_logs: DataFrame) -> DataFrame:
-    rows = with_activity_columns(dedupe_logs(equip_logs))
+    rows = with_activity_columns(dedupe_logs(equip_logs, (*ACTIVITY_SOURCE, "duration")))
     return rows.where((F.col("ntype") == "movement") & (F.col("duration") > MIN_MOVEMENT_S))
 
 
@@ -146,7 +147,7 @@ def equipment_cumulative_movements(equip_logs: DataFrame) -> DataFrame:
 
 
 def equipment_distance(equip_logs: DataFrame) -> DataFrame:
-    rows = with_activity_columns(dedupe_logs(equip_logs)).where(
+    rows = with_activity_columns(dedupe_logs(equip_logs, (*ACTIVITY_SOURCE, "leg_size"))).where(
         (F.col("ntype") == "movement") & F.col("leg_size").isNotNull() & (F.col("leg_size") < MAX_LEG_M))
     per_dev = rows.groupBy("airport", "day", "dev_id", "device_type").agg(
         F.sum("leg_size").alias("metres")).withColumn("km", F.col("metres") / 1000.0)

@@ -18,13 +18,13 @@ from ..operators.joins import bounded_broadcast, equipment_master
 from ..operators.windows import running_total
 from ..sources.tables import Tables
 from .equipment import MAX_LEG_M
-from .telemetry import dedupe_logs, with_activity_columns
+from .telemetry import ACTIVITY_SOURCE, dedupe_logs, with_activity_columns
 
 DAY_LAST_SECOND = 86399
 
 
 def ignition_rows(equip_logs: DataFrame) -> DataFrame:
-    return (with_activity_columns(dedupe_logs(equip_logs))
+    return (with_activity_columns(dedupe_logs(equip_logs, (*ACTIVITY_SOURCE, "duration")))
             .where((F.col("ntype") == "ig_on") & F.col("duration").isNotNull()))
 
 
@@ -56,7 +56,8 @@ def ignition_fleet_average(seconds: DataFrame) -> DataFrame:
 
 
 def ignition_movement_ratio(equip_logs: DataFrame) -> DataFrame:
-    rows = with_activity_columns(dedupe_logs(equip_logs)).where(F.col("ntype").isin("ig_on", "movement"))
+    rows = (with_activity_columns(dedupe_logs(equip_logs, (*ACTIVITY_SOURCE, "duration", "leg_size")))
+            .where(F.col("ntype").isin("ig_on", "movement")))
     on, mv = F.col("ntype") == "ig_on", F.col("ntype") == "movement"
     agg = rows.groupBy("airport", "day", "dev_id").agg(
         F.coalesce(F.sum(F.when(on, F.col("duration"))), F.lit(0)).alias("_on_s"),
@@ -96,7 +97,8 @@ def ignition_state_hours(equip_logs: DataFrame, equipment: DataFrame, as_of) ->
     """
     devices = (equipment_master(equipment).where(F.col("equipment_category") == 1)
                .select("dev_id", F.col("operation_unit").alias("airport")))
-    rows = (dedupe_logs(equip_logs).withColumn("ntype", F.lower(F.trim("type")))
+    cols = ("dev_id", "type", "f_log_date", "t_log_date", "activity_completed")
+    rows = (dedupe_logs(equip_logs, cols).withColumn("ntype", F.lower(F.trim("type")))
             .where(F.col("ntype").isin("ig_on", "ig_off"))
             .join(bounded_broadcast(devices), "dev_id", "inner"))
     latest = rows.groupBy("dev_id").agg(F.max_by("log_id", F.struct("f_log_date", "log_id")).alias("log_id"))

@@ -95,7 +95,8 @@ def schedule_visits(flights: DataFrame, aircraft: DataFrame, bays: DataFrame) ->
 def service_rows(equip_logs: DataFrame) -> DataFrame:
     """Assigned, finished service logs that take part in the schedule check."""
     op = F.col("operation_name")
-    return (dedupe_logs(equip_logs)
+    cols = ("flight_pk", "operation_name", "f_log_date", "t_log_date", "assigned", "duration")
+    return (dedupe_logs(equip_logs, cols)
             .where((F.col("assigned") == 1) & F.col("f_log_date").isNotNull()
                    & F.col("t_log_date").isNotNull() & F.col("flight_pk").isNotNull()
                    & ~op.isin(*EXCLUDED_OPERATIONS) & ~op.startswith("ac:")

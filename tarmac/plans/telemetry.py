@@ -8,15 +8,25 @@ from pyspark.sql import functions as F
 from ..functions.columns import device_type, norm_type
 
 
-def dedupe_logs(equip_logs: DataFrame) -> DataFrame:
+# Columns that with_activity_columns derives its fields from.
+ACTIVITY_SOURCE = ("dev_id", "operation_unit", "f_log_date", "type")
+
+
+def dedupe_logs(equip_logs: DataFrame, columns=None) -> DataFrame:
     """One copy per ``log_id``; re-sent rows are identical copies.
 
-    The shuffle is keyed on ``log_id``, which spreads evenly even when a
-    single device sends a large share of all rows; map-side partial
-    aggregation drops copies that sit in the same input split first.
-    Distinct counts do not need this step, since copies cannot change them.
+    With ``columns`` only those (plus ``log_id``) are kept and the copies
+    are removed by a plain ``distinct``: as copies agree in every column,
+    this equals one row per ``log_id``, and it runs as a hash aggregate
+    whose map side already drops copies within each input split, so a
+    group of copies never reaches one reducer whole.  Without ``columns``
+    whole rows are de-duplicated on ``log_id``.  Distinct counts do not need
+    this step, since copies cannot change them.
     """
-    return equip_logs.dropDuplicates(["log_id"])
+    if columns is None:
+        return equip_logs.dropDuplicates(["log_id"])
+    keep = ["log_id"] + [c for c in dict.fromkeys(columns) if c != "log_id"]
+    return equip_logs.select(*keep).distinct()
 
 
 def with_activity_columns(df: DataFrame) -> DataFrame:
