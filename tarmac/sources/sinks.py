@@ -2,25 +2,11 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ..session import work_path
-
-
-def dataset_key(path: str) -> str:
-    """Short stable id of an input folder, used to keep outputs of different inputs apart."""
-    return hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:12]
-
-
-def default_output(spark: SparkSession, kind: str, name: str, source_path: str) -> str:
-    """Default output folder of a job under the shared folder of the cluster."""
-    return work_path(spark, kind, dataset_key(source_path), name)
-
 
 def write_partitions(df: DataFrame, path: str, partition_cols: list[str],
                      fmt: str = "parquet") -> None:
@@ -49,10 +35,13 @@ def stored_partitions(spark: SparkSession, path: str, schema: StructType,
 
 def clear_partitions(spark: SparkSession, path: str, schema: StructType,
                      partition_values: list[dict]) -> None:
-    """Make the given partitions empty by overwriting each with no rows.
+    """Make the given partitions of the table at ``path`` empty by
+    overwriting each with no rows (Spark's overwrite of that partition).
 
-    Used when a rebuild produces no rows for a partition that holds rows from
-    an earlier run; dynamic overwrite alone would leave those rows in place.
+    Used when a rebuild of a day range produces no rows for a partition that
+    holds rows from an earlier build; dynamic overwrite alone would leave
+    those rows in place.  Only partitions inside the rebuilt range that the
+    rebuild has no rows for are passed here.
     """
     part_cols = list(partition_values[0].keys()) if partition_values else []
     data_schema = StructType([f for f in schema.fields if f.name not in part_cols])
@@ -111,14 +100,6 @@ def period_filter(ts_col: str, year: int, month: int | None = None, day: int | N
     return (c >= lit(lo)) & (c < lit(hi))
 
 
-def delete_path(spark: SparkSession, path: str) -> None:
-    """Delete a folder this library created earlier in the same run."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hpath, True)
-
-
 def _in_range(values: dict, lo, hi, day_col: str) -> bool:
     import datetime as _dt
     d = values[day_col]
