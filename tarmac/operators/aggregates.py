@@ -66,3 +66,41 @@ def mean_of_means(df: DataFrame, inner: list[str], outer: list[str],
     if count_name:
         aggs.insert(0, F.count(F.lit(1)).alias(count_name))
     return first.groupBy(*outer).agg(*aggs)
+
+
+_METRICS = {"count": lambda c: F.count(F.lit(1)) if c == "*" else F.count(c), "sum": F.sum,
+            "mean": F.avg, "min": F.min, "max": F.max}
+
+
+def group_metrics(df: DataFrame, keys: list[str], metrics: dict[str, tuple[str, str]]) -> DataFrame:
+    """Count, sum, mean, min and max by key: ``{out: (function, column)}``.
+
+    Groups with a NULL key are kept as groups of their own; partial and
+    final aggregation are planned by Spark.
+    """
+    return df.groupBy(*keys).agg(*[_METRICS[fn](c).alias(out) for out, (fn, c) in metrics.items()])
+
+
+def count_distinct_by(df: DataFrame, keys: list[str], col: str, out: str = "n") -> DataFrame:
+    """Exact distinct count of ``col`` per group."""
+    return df.groupBy(*keys).agg(F.count_distinct(col).alias(out))
+
+
+def status_counts_wide(df: DataFrame, keys: list[str], status: str, values: list[str]) -> DataFrame:
+    """One count column per listed status value (0 when absent)."""
+    return df.groupBy(*keys).agg(*[F.count_if(F.col(status) == F.lit(v)).alias(v) for v in values])
+
+
+def with_total_row(df: DataFrame, keys: list[str], group_col: str, metrics: dict,
+                   total_label: str = "All") -> DataFrame:
+    """Per-group metrics plus one ``total_label`` row per ``keys`` over every row.
+
+    Each row is counted under its group and under the total in one pass
+    (rows with a NULL group only under the total)."""
+    labelled = df.withColumn(group_col, F.explode(F.array_compact(F.array(F.col(group_col), F.lit(total_label)))))
+    return group_metrics(labelled, [*keys, group_col], metrics)
+
+
+def distinct_values(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Distinct non-missing combinations of ``cols`` (for filter lists)."""
+    return df.select(*cols).dropna().distinct()

@@ -96,3 +96,11 @@ def active_handler_airlines(handlers: DataFrame, entity=None) -> DataFrame:
     if entity is not None:
         h = h.where(F.col("entity_id") == entity)
     return h
+
+
+def align_metrics(left: DataFrame, right: DataFrame, keys: list[str], how: str = "full") -> DataFrame:
+    """Put two aggregates side by side on their keys (full outer or left).
+
+    Both sides should already be aggregated to one row per key, so the
+    join never multiplies rows."""
+    return left.join(right, keys, how)

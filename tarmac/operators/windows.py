@@ -18,3 +18,39 @@ def first_per_key(df: DataFrame, keys: list[str], order: list) -> DataFrame:
     """Keep the first row of each key under a total order."""
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+
+
+def _join_back(df: DataFrame, agg: DataFrame, keys: list[str]) -> DataFrame:
+    """Join per-group values back to the rows; a NULL key is a group of its own."""
+    agg = agg.select(*[F.col(k).alias(f"_k_{k}") for k in keys],
+                     *[c for c in agg.columns if c not in keys])
+    cond = [df[k].eqNullSafe(agg[f"_k_{k}"]) for k in keys]
+    return df.join(agg, cond, "left").drop(*[f"_k_{k}" for k in keys])
+
+
+def partition_metric(df: DataFrame, keys: list[str], col: str, fn: str, out: str) -> DataFrame:
+    """Attach a group's max, min, sum, mean or count of ``col`` to each row.
+
+    Computed as an aggregate joined back on the keys, so partial
+    aggregation and adaptive skew handling apply to a very large group."""
+    agg = {"max": F.max, "min": F.min, "sum": F.sum, "mean": F.avg, "count": F.count}[fn]
+    return _join_back(df, df.groupBy(*keys).agg(agg(col).alias(out)), keys)
+
+
+def partition_distinct(df: DataFrame, keys: list[str], col: str, out: str) -> DataFrame:
+    """Attach a group's distinct count of ``col`` to each row (Spark has no
+    distinct window, so an aggregate is joined back)."""
+    return _join_back(df, df.groupBy(*keys).agg(F.count_distinct(col).alias(out)), keys)
+
+
+def interval_gaps(df: DataFrame, keys: list[str], start: str, end: str, tie: str,
+                  gap: str = "gap_min", next_start: str = "next_start") -> DataFrame:
+    """Minutes from the previous interval's end to this start on the same
+    resource (NULL for the first) and the next interval's start; rows are
+    ordered by start, then ``tie``."""
+    w = Window.partitionBy(*keys).orderBy(start, tie)
+    prev_end = F.lag(end).over(w)
+    return df.withColumns({
+        gap: F.timestamp_diff("MICROSECOND", prev_end, F.col(start)) / F.lit(60_000_000.0),
+        next_start: F.lead(start).over(w),
+    })
