@@ -126,6 +126,16 @@ def otp_by_route_class(flights: DataFrame) -> DataFrame:
                  (F.avg(F.when(is_d, s("f15"))) * 100.0).alias("d15_pct")))
 
 
+def otp_by_route_pair(flights: DataFrame) -> DataFrame:
+    """Daily on-time percentages per airline and terminal, grouped by origin
+    and destination class together (Metro to Non-Metro and so on)."""
+    df = block_basis(flights).withColumns({
+        "origin_class": route_class("from_airport_iata_code"),
+        "destination_class": route_class("to_airport_iata_code")})
+    keys = ["airport", "day", "airline", "terminal", "origin_class", "destination_class"]
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("flights"), *_pct_aggs())
+
+
 def otp_by_block_hour(flights: DataFrame) -> DataFrame:
     df = block_basis(flights).withColumn("hour", F.hour("on_block_time"))
     return df.groupBy("airport", "day", "airline", "terminal", "hour").agg(
@@ -221,6 +231,10 @@ def otp_by_route_class_job(spark: SparkSession, path: str) -> DataFrame:
     return otp_by_route_class(Tables(spark, path).flights)
 
 
+def otp_by_route_pair_job(spark: SparkSession, path: str) -> DataFrame:
+    return otp_by_route_pair(Tables(spark, path).flights)
+
+
 def otp_by_block_hour_job(spark: SparkSession, path: str) -> DataFrame:
     return otp_by_block_hour(Tables(spark, path).flights)
 
