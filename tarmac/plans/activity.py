@@ -86,8 +86,13 @@ def activity_latest(status: DataFrame) -> DataFrame:
                     "row_count", *[F.col(f"_f.{d}").alias(d) for d in DIMS]))
 
 
-def activity_status_breakdown(latest: DataFrame) -> DataFrame:
-    keys = ["airport", "day", "activity_name", *DIMS, "side"]
+def activity_status_breakdown(latest: DataFrame, level: str = "activity") -> DataFrame:
+    """Ontime/Delay share of activities.  ``level``: ``activity`` (per
+    activity name, aircraft dimensions and side), ``overall`` (per side) or
+    ``flight`` (per activity name, dimensions and side, by airline and flight)."""
+    keys = {"activity": ["airport", "day", "activity_name", *DIMS, "side"],
+            "overall": ["airport", "day", "side"],
+            "flight": ["airport", "day", "airline", "flight", "activity_name", *DIMS, "side"]}[level]
     return status_share(latest, keys, "status", count_name="activities")
 
 
@@ -136,10 +141,15 @@ def turn_status_card(ta: DataFrame, visit_set: str = "turnaround") -> DataFrame:
     return status_share(votes, ["airport", "day", "side"], "status", count_name="visits")
 
 
-def turn_status_breakdown(ta: DataFrame, visit_set: str = "turnaround") -> DataFrame:
+def turn_status_breakdown(ta: DataFrame, visit_set: str = "turnaround", level: str = "airline") -> DataFrame:
+    """Ontime/Delay share of flights, one vote per flight number.  ``level``:
+    ``airline`` shares per airline, dimensions and side; ``flight`` per
+    flight number, dimensions and side."""
     rows = activity_deadline_status(ta).join(selected_visits(ta, visit_set), "flight_pk", "left_semi")
-    keys = ["airport", "day", "airline", *DIMS, "side"]
-    votes = adjacent_pair_vote(rows, [*keys, "flight"], vote_order(), "status", "status")
+    group = {"airline": ["airline"], "flight": ["flight"]}[level]
+    keys = ["airport", "day", *group, *DIMS, "side"]
+    voters = [*keys, "flight"] if level == "airline" else keys
+    votes = adjacent_pair_vote(rows, voters, vote_order(), "status", "status")
     return status_share(votes, keys, "status", count_name="flights")
 
 
@@ -188,9 +198,13 @@ def split_delay_code(c="delay_code"):
     return code, reason
 
 
-def delay_reason_breakdown(ta: DataFrame) -> DataFrame:
+def delay_reason_breakdown(ta: DataFrame, level: str = "airline") -> DataFrame:
+    """Distinct delayed arrival flights per delay code and reason, airline
+    and dimensions; ``level='flight'`` also splits by arrival flight."""
     code, reason = split_delay_code()
     keys = ["airport", "day", "airline", *DIMS, "code", "reason"]
+    if level == "flight":
+        keys.insert(3, "arrival_flight")
     return (ta.where(F.col("delay_code").isNotNull())
             .withColumns({"airport": F.col("airport_code"), "day": activity_day(),
                           "code": code, "reason": reason})
@@ -214,15 +228,24 @@ def delay_code_list(flights: DataFrame, ta: DataFrame) -> DataFrame:
             .agg(F.count_if("_flight").alias("flights"), F.count_if(~F.col("_flight")).alias("service_rows")))
 
 
-def equipment_usage_breakdown(ta: DataFrame) -> DataFrame:
+def equipment_usage_breakdown(ta: DataFrame, level: str = "type") -> DataFrame:
+    """Distinct visits served per equipment and visit dimensions.  ``level``:
+    ``type`` (per equipment, airline, body type, bay type, ownership and
+    category, with distinct devices), ``device`` (per device as well) or
+    ``detail`` (one row per service row with its equipment name)."""
     equipment = F.trim("equipment")
     keys = ["airport", "day", "equipment", "airline", "body_type", "bay_type",
             "ownership_category", "equipment_category"]
-    return (ta.withColumns({
+    rows = ta.withColumns({
         "airport": F.col("airport_code"), "day": activity_day(),
         "equipment": F.when(equipment.isNull() | (equipment == ""), F.col("operation_name")).otherwise(equipment)})
-        .groupBy(*keys).agg(F.count_distinct("flight_pk").alias("visits"),
-                            F.count_distinct("dev_id").alias("devices")))
+    if level == "detail":
+        return rows.select("log_id", "flight_pk", *keys, "dev_id", "operation_name",
+                           "activity_start_time", "activity_end_time")
+    if level == "device":
+        keys = [*keys, "dev_id"]
+    return rows.groupBy(*keys).agg(F.count_distinct("flight_pk").alias("visits"),
+                                   F.count_distinct("dev_id").alias("devices"))
 
 
 def equipment_usage_top(breakdown: DataFrame, k: int = 5) -> DataFrame:
