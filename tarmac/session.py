@@ -62,3 +62,30 @@ def work_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
     if unique:
         base += "/run-" + uuid.uuid4().hex[:12]
     return base
+
+
+# Target bytes per task for scans and post-shuffle partitions: large enough
+# to keep task overhead small, small enough to stay in executor memory
+# without heavy spilling.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def sizing_conf(input_bytes: int, total_cores: int,
+                target_bytes: int = TARGET_PARTITION_BYTES) -> dict[str, str]:
+    """Partition settings for a job over ``input_bytes`` of Parquet on
+    ``total_cores`` executor cores.
+
+    The initial shuffle partition count covers the input at the target size
+    (at least three waves of tasks), and adaptive execution coalesces what
+    turns out smaller; scan splits and AQE's advisory size use the same
+    target.  For 100 TB on 8,000 cores this gives about 400,000 shuffle
+    partitions before coalescing.
+    """
+    shuffle = max(3 * total_cores, -(-input_bytes // target_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.files.maxPartitionBytes": str(target_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes),
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+    }

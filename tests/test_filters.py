@@ -49,3 +49,11 @@ def test_handler_id(spark):
     df = spark.createDataFrame([Row(airline=x) for x in ("One Air", "Two Air", "Other")])
     got = [r[0] for r in df.select(handler_id("airline", "One Air", ("Two Air",))).collect()]
     assert got == [2, 9, 4]
+
+
+def test_sizing_conf_scales_with_input():
+    from tarmac.session import sizing_conf
+    small = sizing_conf(10 * 1024 ** 2, 8)
+    big = sizing_conf(100 * 1024 ** 4, 8000)
+    assert small["spark.sql.shuffle.partitions"] == "24"
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // (256 * 1024 ** 2)
