@@ -35,12 +35,24 @@ def served_rows(equip_logs: DataFrame, flights: DataFrame) -> DataFrame:
     return with_activity_columns(rows.join(known, "flight_pk", "left_semi"))
 
 
+def served_pairs(equip_logs: DataFrame, flights: DataFrame) -> DataFrame:
+    """Distinct (airport, day, device type, device, flight) of the served rows."""
+    return (served_rows(equip_logs, flights)
+            .select("airport", "day", "device_type", "dev_id", "flight_pk").distinct())
+
+
 def equipment_flights_served(equip_logs: DataFrame, flights: DataFrame, equipment: DataFrame) -> DataFrame:
-    served = served_rows(equip_logs, flights)
-    per_dev = served.groupBy("airport", "day", "dev_id", "device_type").agg(
-        F.count_distinct("flight_pk").alias("flights"))
-    per_type = served.groupBy("airport", "day", "device_type").agg(
-        F.count_distinct("flight_pk").alias("type_flights"))
+    """Distinct flights per device and per device type.
+
+    Both counts come from one set of distinct (device, flight) pairs, so the
+    telemetry is scanned and joined to the flights once and the shuffle that
+    builds the pairs is reused by both aggregates.
+    """
+    pairs = served_pairs(equip_logs, flights)
+    per_dev = pairs.groupBy("airport", "day", "dev_id", "device_type").agg(
+        F.count(F.lit(1)).alias("flights"))
+    per_type = (pairs.select("airport", "day", "device_type", "flight_pk").distinct()
+                .groupBy("airport", "day", "device_type").agg(F.count(F.lit(1)).alias("type_flights")))
     master = equipment_master(equipment).select("dev_id", "equipment")
     return (per_dev.join(per_type, ["airport", "day", "device_type"], "inner")
             .join(master, "dev_id", "left")
