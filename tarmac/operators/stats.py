@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import round_even
@@ -40,22 +40,25 @@ def histogram_from_min(df: DataFrame, keys: list[str], value: str, width: float)
     """Right-closed bins of ``width`` starting at each group's minimum.
 
     Bins are [m, m+w], (m+w, m+2w], ... up to the first upper edge that
-    reaches the maximum; empty bins are kept.  Bin indices are computed per
-    row and counted, and the empty bins come from a per-group spine of
-    ``sequence(0, nbins - 1)``, so only group summaries are exploded.
+    reaches the maximum; empty bins are kept.  The input is read once and
+    reduced to counts per distinct value; the group minimum is a window over
+    those few counts, and each group gathers only its bin counts (as many
+    as its value range spans bins, never its rows), from which the full
+    spine of bins is generated, so no intermediate result is used twice.
     """
     v = F.col(value).cast("double")
-    present = df.where(F.col(value).isNotNull())
-    mins = present.groupBy(*keys).agg(F.min(v).alias("_m"))
-    with_min = present.join(mins, keys, "inner")
-    idx = F.greatest(F.ceil((v - F.col("_m")) / F.lit(width)) - 1, F.lit(0)).cast("int")
-    counts = with_min.withColumn("_bin", idx).groupBy(*keys, "_m", "_bin").agg(
-        F.count(F.lit(1)).alias("flights"))
-    spine = (counts.groupBy(*keys, "_m").agg(F.max("_bin").alias("_maxbin"))
-             .withColumn("_bin", F.explode(F.sequence(F.lit(0), F.col("_maxbin"))))
-             .drop("_maxbin"))
-    return (spine.join(counts, [*keys, "_m", "_bin"], "left")
-            .withColumn("flights", F.coalesce("flights", F.lit(0)).cast("long"))
+    counts_by_value = (df.where(F.col(value).isNotNull())
+                       .groupBy(*keys, v.alias("_v")).agg(F.count(F.lit(1)).alias("_n")))
+    w = Window.partitionBy(*[F.col(k) for k in keys])
+    binned = counts_by_value.withColumn("_m", F.min("_v").over(w)).withColumn(
+        "_bin", F.greatest(F.ceil((F.col("_v") - F.col("_m")) / F.lit(width)) - 1, F.lit(0)).cast("int"))
+    per_bin = binned.groupBy(*keys, "_m", "_bin").agg(F.sum("_n").alias("_c"))
+    per_group = per_bin.groupBy(*keys, "_m").agg(
+        F.map_from_entries(F.collect_list(F.struct("_bin", "_c"))).alias("_bins"),
+        F.max("_bin").alias("_top"))
+    return (per_group.select(*keys, "_m", "_bins",
+                             F.explode(F.sequence(F.lit(0), F.col("_top"))).alias("_bin"))
+            .withColumn("flights", F.coalesce(F.try_element_at("_bins", F.col("_bin")), F.lit(0)).cast("long"))
             .withColumn("bin_lo", F.col("_m") + F.col("_bin") * F.lit(width))
             .withColumn("bin_hi", F.col("_m") + (F.col("_bin") + 1) * F.lit(width))
-            .drop("_m", "_bin"))
+            .drop("_m", "_bin", "_bins"))

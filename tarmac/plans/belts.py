@@ -65,7 +65,11 @@ def belt_heatmap(flights: DataFrame) -> DataFrame:
                                            quarter_slot("belt_last_bag")))).alias("slot"))
     cell = ["airport", "day", "hour", "terminal", "slot", "belt"]
     counts = entries.groupBy(*cell).agg(F.count_distinct("log_id").alias("flights"))
-    weighted = entries.join(counts, cell, "inner")
+    # Entries are distinct per visit within a cell, so a cell has exactly
+    # `flights` entries, each carrying `flights`: repeating each cell row
+    # that many times gives the entry values without reading the flights
+    # again, and the sigma test runs on the counts alone.
+    weighted = counts.withColumn("_entry", F.explode(F.array_repeat(F.lit(1), F.col("flights").cast("int"))))
     kept = trim_sigma(weighted, ["airport", "day"], "flights")
     return kept.select(*cell, "flights").distinct()
 
