@@ -28,11 +28,6 @@ OTP_COLUMNS = ["airport", "day", "log_id", "airline", "flight_number_arrival",
                "flight_number_departure", "terminal", "origin_class", "destination_class",
                "body_guess", "a0", "a15", "d0", "d15", "arr_hour", "dep_hour", "iso_week", "month"]
 
-# Sub-folders of a turnaround mart and of a service-schedule mart.
-TURNAROUND_TABLES = ("visits", "body_flight", "by_body_type", "by_flight")
-PTS_TABLES = ("overall_share", "operation_share", "airline_timing", "flight_timing")
-
-
 def _day_range(df: DataFrame, lo, hi) -> DataFrame:
     if lo is not None:
         df = df.where(F.col("day") >= F.lit(str(lo)).cast("date"))
@@ -69,8 +64,9 @@ def otp_daily_mart(flights: DataFrame, out: str, lo=None, hi=None,
 
 def turnaround_daily_marts(flights: DataFrame, aircraft: DataFrame, bays: DataFrame,
                            out: str, lo=None, hi=None) -> DataFrame:
-    """Persist the four turnaround tables; returns the per-visit rows of the
-    rebuilt days.
+    """Persist the four turnaround tables (sub-folders ``visits``,
+    ``body_flight``, ``by_body_type`` and ``by_flight`` of ``out``); returns
+    the per-visit rows of the rebuilt days.
 
     The per-visit table is written first and read back, and the three
     aggregates (count and mean per body type and flight type, the body-type
@@ -113,7 +109,9 @@ def mart_turnaround_range(spark: SparkSession, mart: str, airport: int | None, l
 # ------------------------------------------------------ service-schedule marts
 
 def pts_daily_marts(status: DataFrame, out: str, lo=None, hi=None) -> DataFrame:
-    """Persist the four service-schedule tables; returns the overall shares.
+    """Persist the four service-schedule tables (sub-folders ``overall_share``,
+    ``operation_share``, ``airline_timing`` and ``flight_timing`` of ``out``);
+    returns the overall shares.
 
     The judged services are persisted once and every report is derived
     from that copy.

@@ -98,8 +98,3 @@ SCHEMAS = {
     "airports": AIRPORTS,
     "airline_handlers": AIRLINE_HANDLERS,
 }
-
-# Tables whose size does not grow with the activity volume.  Only these are
-# ever considered for broadcast, and then only after a row-count check.
-DIMENSIONS = frozenset({"aircraft", "equipment", "pts_config", "bays", "airports",
-                        "airline_handlers"})
