@@ -153,8 +153,22 @@ def turn_status_breakdown(ta: DataFrame, visit_set: str = "turnaround", level: s
     return status_share(votes, keys, "status", count_name="flights")
 
 
-def activity_endpoint_status(ta: DataFrame) -> DataFrame:
-    judge = lambda exp, act: F.when(F.col(exp) <= F.col(act), F.lit("Ontime")).otherwise(F.lit("Delay"))
+# Status polarity: ``legacy`` counts a service as on time when
+# expected - actual <= 0 (so late is on time), as the reported figures do;
+# ``corrected`` counts it on time when actual <= expected.  NULL is Delay.
+POLARITIES = ("legacy", "corrected")
+
+
+def on_time(expected, actual, polarity: str = "legacy"):
+    """Ontime/Delay of ``actual`` against ``expected`` under a polarity."""
+    if polarity not in POLARITIES:
+        raise ValueError(f"unknown polarity {polarity!r}")
+    ok = (F.col(expected) <= F.col(actual)) if polarity == "legacy" else (F.col(actual) <= F.col(expected))
+    return F.when(ok, F.lit("Ontime")).otherwise(F.lit("Delay"))
+
+
+def activity_endpoint_status(ta: DataFrame, polarity: str = "legacy") -> DataFrame:
+    judge = lambda exp, act: on_time(exp, act, polarity)
     df = ta.select(F.col("airport_code").alias("airport"), activity_day().alias("day"), "operation_name",
                    F.explode(F.array(
                        F.struct(F.lit("start").alias("endpoint"),
@@ -175,7 +189,9 @@ def activity_duration_totals(ta: DataFrame) -> DataFrame:
                 F.sum(minutes_between("expected_start_time", "expected_end_time")).alias("total_expected_min")))
 
 
-def flight_delay_card(ta: DataFrame) -> DataFrame:
+def flight_delay_card(ta: DataFrame, polarity: str = "legacy") -> DataFrame:
+    """Distinct visits on time or delayed per side.  The arrival side tests
+    actual <= target; the departure side follows ``polarity``."""
     v = visits_of(ta)
     arr_actual = F.coalesce("on_block_time", "sensor_ata")
     arr_target = F.coalesce("eta", "sta")
@@ -184,7 +200,9 @@ def flight_delay_card(ta: DataFrame) -> DataFrame:
     ontime = lambda ok: F.when(ok, F.lit("Ontime")).otherwise(F.lit("Delay"))
     df = v.select("flight_pk", "airport", activity_day().alias("day"), F.explode(F.array(
         F.struct(F.lit("A").alias("side"), ontime(arr_actual <= arr_target).alias("status")),
-        F.struct(F.lit("D").alias("side"), ontime(dep_target <= dep_actual).alias("status")))).alias("s"))
+        F.struct(F.lit("D").alias("side"),
+                 ontime((dep_target <= dep_actual) if polarity == "legacy" else (dep_actual <= dep_target))
+                 .alias("status")))).alias("s"))
     return (df.groupBy("airport", "day", F.col("s.side").alias("side"), F.col("s.status").alias("status"))
             .agg(F.count_distinct("flight_pk").alias("visits")))
 

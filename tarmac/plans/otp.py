@@ -19,18 +19,29 @@ from ..sources.tables import Tables
 FLAGS = ("a0", "a15", "d0", "d15")
 
 
-def late_flag(actual, scheduled, margin_min: int):
-    """0 if ``actual`` is later than ``scheduled`` + margin, else 1 (NULLs give 1)."""
+# How a missing actual or scheduled time is counted: as on time (the
+# reported figures), or left out of the means.
+MISSING_POLICIES = ("on_time", "exclude")
+
+
+def late_flag(actual, scheduled, margin_min: int, missing: str = "on_time"):
+    """0 if ``actual`` is later than ``scheduled`` + margin, else 1.
+
+    A NULL actual or scheduled time gives 1 with ``missing='on_time'`` and
+    NULL (left out of averages) with ``missing='exclude'``."""
     limit = F.timestamp_add("MINUTE", F.lit(margin_min), F.col(scheduled)) if margin_min else F.col(scheduled)
-    return F.when(F.col(actual) > limit, F.lit(0)).otherwise(F.lit(1))
+    flag = F.when(F.col(actual) > limit, F.lit(0)).otherwise(F.lit(1))
+    if missing == "exclude":
+        return F.when(F.col(actual).isNotNull() & F.col(scheduled).isNotNull(), flag)
+    return flag
 
 
-def with_flags(df: DataFrame, arr: str, dep: str, prefix: str = "") -> DataFrame:
+def with_flags(df: DataFrame, arr: str, dep: str, prefix: str = "", missing: str = "on_time") -> DataFrame:
     return df.withColumns({
-        f"{prefix}a0": late_flag(arr, "sta", 0),
-        f"{prefix}a15": late_flag(arr, "sta", 15),
-        f"{prefix}d0": late_flag(dep, "std", 0),
-        f"{prefix}d15": late_flag(dep, "std", 15),
+        f"{prefix}a0": late_flag(arr, "sta", 0, missing),
+        f"{prefix}a15": late_flag(arr, "sta", 15, missing),
+        f"{prefix}d0": late_flag(dep, "std", 0, missing),
+        f"{prefix}d15": late_flag(dep, "std", 15, missing),
     })
 
 
@@ -39,18 +50,18 @@ def with_runway_times(df: DataFrame) -> DataFrame:
                            "dep": F.coalesce("atd", "sensor_atd")})
 
 
-def otp_flags(flights: DataFrame) -> DataFrame:
+def otp_flags(flights: DataFrame, missing: str = "on_time") -> DataFrame:
     """Both flag sets per visit."""
-    df = with_flags(flights, "on_block_time", "off_block_time")
-    df = with_flags(with_runway_times(df), "arr", "dep", prefix="r_")
+    df = with_flags(flights, "on_block_time", "off_block_time", missing=missing)
+    df = with_flags(with_runway_times(df), "arr", "dep", prefix="r_", missing=missing)
     return df.select("log_id", F.col("operation_unit").alias("airport"),
                      *FLAGS, *[f"r_{f}" for f in FLAGS])
 
 
-def block_basis(flights: DataFrame) -> DataFrame:
+def block_basis(flights: DataFrame, missing: str = "on_time") -> DataFrame:
     """Visits with an on-block time, with day, terminal and block-basis flags."""
     df = flights.where(F.col("on_block_time").isNotNull())
-    df = with_flags(df, "on_block_time", "off_block_time")
+    df = with_flags(df, "on_block_time", "off_block_time", missing=missing)
     return df.withColumns({"airport": F.col("operation_unit"),
                            "day": F.to_date("on_block_time"),
                            "terminal": terminal("terminal_arrival")})
@@ -65,14 +76,18 @@ def runway_basis(flights: DataFrame) -> DataFrame:
                            "terminal": terminal("terminal_arrival")})
 
 
-def _pct_aggs(flags=FLAGS):
+def _pct_aggs(flags=FLAGS, coarse: bool = False):
+    """100 times the mean flag; ``coarse`` first rounds the fraction to one
+    decimal (half to even), giving steps of 10 as on live dashboards."""
+    if coarse:
+        return [(round_even(F.avg(f), 1) * F.lit(100.0)).alias(f"{f}_pct") for f in flags]
     return [(F.avg(f) * F.lit(100.0)).alias(f"{f}_pct") for f in flags]
 
 
-def otp_by_airline(flights: DataFrame) -> DataFrame:
+def otp_by_airline(flights: DataFrame, coarse: bool = False, missing: str = "on_time") -> DataFrame:
     keys = ["airport", "day", "airline", "terminal"]
-    return block_basis(flights).groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("flights"), *_pct_aggs())
+    return block_basis(flights, missing).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("flights"), *_pct_aggs(coarse=coarse))
 
 
 def otp_airport_average(flights: DataFrame) -> DataFrame:

@@ -127,14 +127,17 @@ def service_spans(visits: DataFrame, services: DataFrame, templates: DataFrame)
             .withColumn("span_min", minutes_between("actual_start", "last_end")))
 
 
-def _within(expected, actual):
-    """Within the template when expected - actual <= 0, so a start later than
-    expected counts as within and an earlier one as delayed; NULL is delayed."""
-    return F.when(F.col(expected).isNotNull() & F.col(actual).isNotNull()
-                  & (F.col(expected) <= F.col(actual)), F.lit("WithinPTS")).otherwise(F.lit("Delayed"))
+def _within(expected, actual, polarity: str = "legacy"):
+    """WithinPTS or Delayed.  ``legacy``: within when expected - actual <= 0,
+    so a start later than expected counts as within and an earlier one as
+    delayed; ``corrected``: within when actual <= expected.  NULL is
+    delayed."""
+    ok = (F.col(expected) <= F.col(actual)) if polarity == "legacy" else (F.col(actual) <= F.col(expected))
+    return F.when(F.col(expected).isNotNull() & F.col(actual).isNotNull() & ok,
+                  F.lit("WithinPTS")).otherwise(F.lit("Delayed"))
 
 
-def service_status(spans: DataFrame) -> DataFrame:
+def service_status(spans: DataFrame, polarity: str = "legacy") -> DataFrame:
     """Expected start/end/duration from the template anchors, and the three statuses."""
     anchor = lambda side: (F.when(F.col(side) == "A", F.col("on_block_time"))
                            .when(F.col(side) == "D", F.coalesce("etd", "off_block_time")))
@@ -147,9 +150,9 @@ def service_status(spans: DataFrame) -> DataFrame:
                        F.when(pair.isin("A-A", "A-D", "D-D"),
                               minutes_between("expected_start", "expected_end")))
     return df.withColumns({
-        "start_status": _within("expected_start", "actual_start"),
-        "end_status": _within("expected_end", "own_end"),
-        "duration_status": _within("expected_duration_min", "span_min"),
+        "start_status": _within("expected_start", "actual_start", polarity),
+        "end_status": _within("expected_end", "own_end", polarity),
+        "duration_status": _within("expected_duration_min", "span_min", polarity),
     })
 
 
