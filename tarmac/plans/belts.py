@@ -82,7 +82,11 @@ def belt_heatmap_daily_average(heat: DataFrame, lo, hi) -> DataFrame:
             .agg(round_even(F.sum("flights") / days, 0).alias("avg_flights")))
 
 
-def taxi_times(flights: DataFrame) -> DataFrame:
+def taxi_times(flights: DataFrame, live: bool = False) -> DataFrame:
+    """Per-visit taxi-in and taxi-out minutes, imputed, without remote
+    terminals and trimmed at three sample deviations of taxi-out.  ``live``
+    also keeps only visits whose two times both exceed one minute (after
+    imputation, before trimming), as the live view does."""
     df = flights.where(F.col("on_block_time").isNotNull()).withColumns({
         "airport": F.col("operation_unit"), "day": F.to_date("on_block_time")})
     sensor = F.col("airport").isin(*SENSOR_RUNWAY_AIRPORTS)
@@ -93,6 +97,8 @@ def taxi_times(flights: DataFrame) -> DataFrame:
     df = impute_group_mean(df, ["airport", "day"], ["taxi_in", "taxi_out"], digits=1)
     df = df.withColumn("terminal", terminal("terminal_arrival")) \
         .where(~F.col("terminal").isin(*TAXI_EXCLUDED_TERMINALS))
+    if live:
+        df = df.where((F.col("taxi_in") > 1) & (F.col("taxi_out") > 1))
     df = trim_sigma(df, ["airport", "day"], "taxi_out")
     return df.select("log_id", "airport", "day", "airline", "terminal", "bay", "flight_number_arrival",
                      "flight_number_departure", "taxi_in", "taxi_out")

@@ -77,3 +77,28 @@ def test_missing_times_and_coarse_rounding(spark):
     fine = otp.otp_by_airline(df, missing="exclude").collect()[0]
     assert otp.otp_by_airline(df, coarse=True, missing="exclude").collect()[0]["d0_pct"] == \
         pytest.approx(70.0) and fine["d0_pct"] != pytest.approx(70.0)
+
+
+def test_live_taxi_rule_and_airline_mean_share(spark):
+    from pyspark.sql import functions as F
+
+    from tarmac.plans import belts, turnaround
+    from tarmac.sources.tables import Tables
+    import os
+    sf = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    t = Tables(spark, sf)
+    live = belts.taxi_times(t.flights, live=True)
+    assert live.where((F.col("taxi_in") <= 1) | (F.col("taxi_out") <= 1)).count() == 0
+    flagged = turnaround.faster_than_expected(t.flights, t.aircraft)
+    weighted = {(r["airport"], r["day"], r["body_type"]): r["flights"]
+                for r in turnaround.faster_than_expected_share(flagged).collect()}
+    mean = turnaround.faster_than_expected_share(flagged, "airline_mean").collect()
+    assert {(r["airport"], r["day"], r["body_type"]): r["flights"] for r in mean} == weighted
+    rows = flagged.collect()
+    a = mean[0]
+    per_airline = {}
+    for r in rows:
+        if r["airport"] == a["airport"] and r["day"] == a["day"] and (a["body_type"] in ("All", r["body_type"])):
+            per_airline.setdefault(r["airline"], []).append(r["faster"])
+    expected = sum(100.0 * sum(v) / len(v) for v in per_airline.values()) / len(per_airline)
+    assert a["pct"] == pytest.approx(expected)
