@@ -104,3 +104,15 @@ def with_total_row(df: DataFrame, keys: list[str], group_col: str, metrics: dict
 def distinct_values(df: DataFrame, cols: list[str]) -> DataFrame:
     """Distinct non-missing combinations of ``cols`` (for filter lists)."""
     return df.select(*cols).dropna().distinct()
+
+
+def per_day_average(daily: DataFrame, scope: list[str], keys: list[str], values: list[str],
+                    day: str = "day") -> DataFrame:
+    """Average daily figures over the days each ``scope`` (e.g. an airport)
+    spans: the sum of each value over its days divided by the number of
+    days from the scope's first to its last day, so days without a row
+    count as zero."""
+    span = daily.groupBy(*scope).agg((F.datediff(F.max(day), F.min(day)) + 1).alias("_days"))
+    sums = daily.groupBy(*scope, *keys).agg(*[F.sum(v).alias(v) for v in values])
+    return (sums.join(span, scope, "inner")
+            .select(*scope, *keys, *[(F.col(v) / F.col("_days")).alias(v) for v in values]))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import device_type, round_even
+from ..operators.aggregates import per_day_average
 from ..operators.joins import equipment_master
 from ..operators.windows import running_total
 from ..sources.tables import Tables
@@ -59,10 +60,15 @@ def equipment_flights_served(equip_logs: DataFrame, flights: DataFrame, equipmen
             .select("airport", "day", "dev_id", "device_type", "equipment", "flights", "type_flights"))
 
 
-def equipment_type_flights(equip_logs: DataFrame, flights: DataFrame) -> DataFrame:
-    return (served_rows(equip_logs, flights).where(~F.col("device_type").isin(*FEED_TYPES))
-            .groupBy("airport", "day", "device_type")
-            .agg(F.count_distinct("flight_pk").alias("flights"), F.count_distinct("dev_id").alias("devices")))
+def equipment_type_flights(equip_logs: DataFrame, flights: DataFrame, per_day: bool = False) -> DataFrame:
+    """Distinct flights and devices per device type and day; with
+    ``per_day`` the mean per day over each airport's days."""
+    daily = (served_rows(equip_logs, flights).where(~F.col("device_type").isin(*FEED_TYPES))
+             .groupBy("airport", "day", "device_type")
+             .agg(F.count_distinct("flight_pk").alias("flights"), F.count_distinct("dev_id").alias("devices")))
+    if per_day:
+        return per_day_average(daily, ["airport"], ["device_type"], ["flights", "devices"])
+    return daily
 
 
 def equipment_type_flights_approx(equip_logs: DataFrame, flights: DataFrame,
@@ -99,15 +105,20 @@ def equipment_average_flights(served: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("devices"), round_even(F.avg("flights"), 1).alias("mean_flights"))
 
 
-def hourly_flight_movements(flights: DataFrame) -> DataFrame:
+def hourly_flight_movements(flights: DataFrame, per_day: bool = False) -> DataFrame:
+    """Arrivals per on-block hour beside departures per off-block hour, per
+    day; with ``per_day`` the mean per day over each airport's days."""
     arr = (flights.where(F.col("on_block_time").isNotNull())
            .groupBy(F.col("operation_unit").alias("airport"), F.to_date("on_block_time").alias("day"),
                     F.hour("on_block_time").alias("hour")).agg(F.count(F.lit(1)).alias("arrivals")))
     dep = (flights.where(F.col("off_block_time").isNotNull())
            .groupBy(F.col("operation_unit").alias("airport"), F.to_date("off_block_time").alias("day"),
                     F.hour("off_block_time").alias("hour")).agg(F.count(F.lit(1)).alias("departures")))
-    return (arr.join(dep, ["airport", "day", "hour"], "left")
-            .withColumn("departures", F.coalesce("departures", F.lit(0)).cast("long")))
+    daily = (arr.join(dep, ["airport", "day", "hour"], "left")
+             .withColumn("departures", F.coalesce("departures", F.lit(0)).cast("long")))
+    if per_day:
+        return per_day_average(daily, ["airport"], ["hour"], ["arrivals", "departures"])
+    return daily
 
 
 def equipment_hourly_demand(equip_logs: DataFrame, flights: DataFrame) -> DataFrame:

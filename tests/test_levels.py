@@ -31,3 +31,26 @@ def test_levels_roll_up(spark, sf):
     trend = turnaround.turnaround_daily_trend(t.flights, t.aircraft, t.bays)
     trend_flight = turnaround.turnaround_daily_trend(t.flights, t.aircraft, t.bays, per_flight=True)
     assert total(trend, "flights") == total(trend_flight, "flights")
+
+
+def test_per_day_averages_match_brute_force(spark, sf):
+    from collections import defaultdict
+
+    import pytest
+
+    from tarmac.plans import equipment
+    t = Tables(spark, sf)
+    daily = equipment.hourly_flight_movements(t.flights).collect()
+    avg = {(r["airport"], r["hour"]): (r["arrivals"], r["departures"])
+           for r in equipment.hourly_flight_movements(t.flights, per_day=True).collect()}
+    days = defaultdict(set)
+    sums = defaultdict(lambda: [0, 0])
+    for r in daily:
+        days[r["airport"]].add(r["day"])
+        sums[(r["airport"], r["hour"])][0] += r["arrivals"]
+        sums[(r["airport"], r["hour"])][1] += r["departures"]
+    span = {a: (max(d) - min(d)).days + 1 for a, d in days.items()}
+    assert avg == {k: (pytest.approx(v[0] / span[k[0]]), pytest.approx(v[1] / span[k[0]])) for k, v in sums.items()}
+    per_type = equipment.equipment_type_flights(t.equip_logs, t.flights, per_day=True)
+    assert per_type.count() == equipment.equipment_type_flights(t.equip_logs, t.flights) \
+        .select("airport", "device_type").distinct().count()
