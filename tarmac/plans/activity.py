@@ -135,8 +135,15 @@ def vote_order() -> list:
             F.col("log_id")]
 
 
-def turn_status_card(ta: DataFrame, visit_set: str = "turnaround") -> DataFrame:
+def turn_status_card(ta: DataFrame, visit_set: str = "turnaround", vote: str = "consecutive") -> DataFrame:
+    """Daily Ontime/Delay share per side of the selected visits.
+
+    ``vote='consecutive'`` gives each visit and side one vote by the
+    adjacent-pair rule and counts visits; ``vote='rows'`` counts the
+    activity rows by their own status instead."""
     rows = activity_deadline_status(ta).join(selected_visits(ta, visit_set), "flight_pk", "left_semi")
+    if vote == "rows":
+        return status_share(rows, ["airport", "day", "side"], "status", count_name="visits")
     votes = adjacent_pair_vote(rows, ["airport", "day", "flight_pk", "side"], vote_order(), "status", "status")
     return status_share(votes, ["airport", "day", "side"], "status", count_name="visits")
 

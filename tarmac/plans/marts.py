@@ -149,8 +149,15 @@ def mart_pts_share_range(spark: SparkSession, mart: str, airport: int, lo, hi,
 
 
 def mart_pts_timing_range(spark: SparkSession, mart: str, airport: int, lo, hi,
-                          operation: str) -> DataFrame:
-    """One operation's stored daily timings over ``[lo, hi]``, averaged per airline."""
+                          operation: str, level: str = "airline") -> DataFrame:
+    """One operation's stored daily timings over ``[lo, hi]``, averaged per
+    airline; ``level='flight'`` lists the stored per-flight rows instead."""
+    if level == "flight":
+        df = (spark.read.parquet(f"{mart}/flight_timing")
+              .where((F.col("airport") == F.lit(int(airport))) & (F.col("operation") == F.lit(operation))))
+        return _day_range(df, lo, hi).select(
+            "day", "airline", "flight_number_departure", "to_airport_iata_code", "start_status", "services",
+            *pts_plans.TIMING_VALUES)
     df = (spark.read.parquet(f"{mart}/airline_timing")
           .where((F.col("airport") == F.lit(int(airport))) & (F.col("operation") == F.lit(operation))))
     df = _day_range(df, lo, hi)

@@ -102,3 +102,31 @@ def test_live_taxi_rule_and_airline_mean_share(spark):
             per_airline.setdefault(r["airline"], []).append(r["faster"])
     expected = sum(100.0 * sum(v) / len(v) for v in per_airline.values()) / len(per_airline)
     assert a["pct"] == pytest.approx(expected)
+
+
+def test_status_card_vote_modes(spark):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from tarmac.sources.tables import Tables
+    t = Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    rows = activity.turn_status_card(t.turn_activity, vote="rows")
+    voted = activity.turn_status_card(t.turn_activity)
+    selected = activity.activity_deadline_status(t.turn_activity).join(
+        activity.turnaround_visits(t.turn_activity).select("flight_pk"), "flight_pk", "left_semi")
+    assert rows.agg(F.sum("visits")).first()[0] == selected.count()
+    visits_sides = selected.select("airport", "day", "flight_pk", "side").distinct().count()
+    assert voted.agg(F.sum("visits")).first()[0] == visits_sides
+
+
+def test_stored_flight_timings_listed(spark, tmp_path):
+    import os
+
+    from tarmac.plans import marts
+    sf = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    mart = str(tmp_path / "pts")
+    marts.pts_daily_marts_job(spark, sf, mart)
+    listed = marts.mart_pts_timing_range(spark, mart, 4, None, None, "FLE", level="flight")
+    stored = spark.read.parquet(mart + "/flight_timing").where("airport = 4 AND operation = 'FLE'")
+    assert listed.count() == stored.count() > 0
