@@ -117,3 +117,34 @@ def filter_service_activity(equip_logs: DataFrame, preset: str = "assigned") ->
 def sort_report(df: DataFrame, cols: list[str]) -> DataFrame:
     """Ascending multi-column order with missing values last."""
     return df.orderBy(*[F.col(c).asc_nulls_last() for c in cols])
+
+
+# Ways of filling in missing or implausible block times.
+BLOCK_TIME_PRESETS = ("bay", "turnaround", "sensor")
+# A stand stay of at least this many hours is taken as a bad off-block time.
+BAY_REPAIR_HOURS = 48
+
+
+def repair_block_times(df: DataFrame, preset: str, on: str = "block_on", off: str = "block_off") -> DataFrame:
+    """Add repaired on- and off-block times ``on`` and ``off``.
+
+    ``bay``: on = on-block, else ATA, sensor ATA, STA; off = off-block, else
+    ATD, sensor ATD, STD; a stay of 48 h or more ends at the first of sensor
+    ATD and ATD that is later than ``on``.  ``turnaround``: off = off-block,
+    else ATD minus 5 minutes.  ``sensor``: block time, else sensor time.
+    """
+    if preset not in BLOCK_TIME_PRESETS:
+        raise ValueError(f"unknown preset {preset!r}")
+    if preset == "bay":
+        df = df.withColumns({on: F.coalesce("on_block_time", "ata", "sensor_ata", "sta"),
+                             off: F.coalesce("off_block_time", "atd", "sensor_atd", "std")})
+        later = lambda c: F.when(F.col(c) > F.col(on), F.col(c))
+        too_long = F.timestamp_diff("SECOND", F.col(on), F.col(off)) >= BAY_REPAIR_HOURS * 3600
+        return df.withColumn(off, F.when(too_long, F.coalesce(later("sensor_atd"), later("atd"), F.col(off)))
+                             .otherwise(F.col(off)))
+    if preset == "turnaround":
+        return df.withColumns({on: F.col("on_block_time"),
+                               off: F.coalesce(F.col("off_block_time"),
+                                               F.timestamp_add("MINUTE", F.lit(-5), F.col("atd")))})
+    return df.withColumns({on: F.coalesce("on_block_time", "sensor_ata"),
+                           off: F.coalesce("off_block_time", "sensor_atd")})

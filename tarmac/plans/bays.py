@@ -13,12 +13,10 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import (REGISTRATION_AIRPORT, clean_text_columns, day_window_end,
                                  day_window_start, minutes_between, round_even, terminal)
+from ..operators.filters import repair_block_times
 from ..operators.joins import bounded_broadcast, join_aircraft, join_bay_type
 from ..sources.tables import Tables
 
-# A repaired actual stay of this many hours or more is treated as a bad
-# off-block time and retried with the departure times.
-ACTUAL_STAY_REPAIR_HOURS = 48
 # A scheduled stay of this many hours or more ends at the sensor departure.
 SCHEDULED_STAY_REPAIR_HOURS = 24
 DAY_MINUTES = 1440
@@ -49,13 +47,7 @@ def _visit_dims(df: DataFrame, aircraft: DataFrame) -> DataFrame:
 
 def bay_actual_stays(flights: DataFrame, aircraft: DataFrame) -> DataFrame:
     df = clean_text_columns(flights).where(F.col("bay").isNotNull())
-    on = F.coalesce("on_block_time", "ata", "sensor_ata", "sta")
-    off = F.coalesce("off_block_time", "atd", "sensor_atd", "std")
-    df = df.withColumns({"_on": on, "_off": off})
-    later = lambda c: F.when(F.col(c) > F.col("_on"), F.col(c))
-    too_long = F.timestamp_diff("SECOND", F.col("_on"), F.col("_off")) >= ACTUAL_STAY_REPAIR_HOURS * 3600
-    df = df.withColumn("_off", F.when(too_long, F.coalesce(later("sensor_atd"), later("atd"), F.col("_off")))
-                       .otherwise(F.col("_off")))
+    df = repair_block_times(df, "bay", "_on", "_off")
     df = df.where(F.col("_on").isNotNull() & F.col("_off").isNotNull())
     return _split_days(_visit_dims(df, aircraft), "_on", "_off").select(*STAY_COLUMNS)
 

@@ -57,3 +57,21 @@ def test_sizing_conf_scales_with_input():
     big = sizing_conf(100 * 1024 ** 4, 8000)
     assert small["spark.sql.shuffle.partitions"] == "24"
     assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // (256 * 1024 ** 2)
+
+
+def test_repair_block_times_presets(spark):
+    import datetime as dt
+
+    t = dt.datetime
+    schema = ("on_block_time timestamp_ntz, off_block_time timestamp_ntz, ata timestamp_ntz, atd timestamp_ntz, "
+              "sensor_ata timestamp_ntz, sensor_atd timestamp_ntz, sta timestamp_ntz, std timestamp_ntz")
+    # made-up visits: a three-day stay with a sensor departure, and one with no off-block time
+    rows = [(t(2024, 3, 1, 10), t(2024, 3, 4, 10), None, t(2024, 3, 1, 12), None, t(2024, 3, 1, 11), None, None),
+            (t(2024, 3, 1, 10), None, None, t(2024, 3, 1, 12), None, None, None, None)]
+    df = spark.createDataFrame(rows, schema)
+    bay = [r["block_off"] for r in filters.repair_block_times(df, "bay").collect()]
+    turn = [r["block_off"] for r in filters.repair_block_times(df, "turnaround").collect()]
+    sensor = [r["block_off"] for r in filters.repair_block_times(df, "sensor").collect()]
+    assert bay == [t(2024, 3, 1, 11), t(2024, 3, 1, 12)]
+    assert turn == [t(2024, 3, 4, 10), t(2024, 3, 1, 11, 55)]
+    assert sensor == [t(2024, 3, 4, 10), None]
