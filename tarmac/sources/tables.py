@@ -46,3 +46,21 @@ def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None
                                upperBound=upper_bound, numPartitions=num_partitions,
                                properties=properties or {})
     return spark.read.jdbc(url, table, properties=properties or {})
+
+
+def scan_partitions(spark: SparkSession, path: str, year, month=None, day=None) -> DataFrame:
+    """Read one year, month or day of a table partitioned by ``year``,
+    ``month`` and ``day``.
+
+    Partition values are compared as integers, so ``'03'`` equals ``3``
+    whether the folders are padded or not; the filters prune folders before
+    any file is opened.
+    """
+    from pyspark.sql import functions as F
+    df = spark.read.option("basePath", path).parquet(path)
+    cond = F.col("year").cast("int") == F.lit(int(year))
+    if month is not None:
+        cond = cond & (F.col("month").cast("int") == F.lit(int(month)))
+    if day is not None:
+        cond = cond & (F.col("day").cast("int") == F.lit(int(day)))
+    return df.where(cond)

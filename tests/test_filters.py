@@ -75,3 +75,16 @@ def test_repair_block_times_presets(spark):
     assert bay == [t(2024, 3, 1, 11), t(2024, 3, 1, 12)]
     assert turn == [t(2024, 3, 4, 10), t(2024, 3, 1, 11, 55)]
     assert sensor == [t(2024, 3, 4, 10), None]
+
+
+def test_scan_partitions_padded_or_not(spark, tmp_path):
+    from tarmac.sources.tables import scan_partitions
+    # made-up rows in folders written with padded and unpadded month numbers
+    base = str(tmp_path / "archive")
+    spark.createDataFrame([Row(log_id=1), Row(log_id=2)]).write.parquet(base + "/year=2024/month=03/day=1")
+    spark.createDataFrame([Row(log_id=3)]).write.parquet(base + "/year=2024/month=3/day=02")
+    spark.createDataFrame([Row(log_id=4)]).write.parquet(base + "/year=2024/month=04/day=01")
+    ids = lambda df: sorted(r["log_id"] for r in df.collect())
+    assert ids(scan_partitions(spark, base, 2024, "03")) == [1, 2, 3]
+    assert ids(scan_partitions(spark, base, "2024", 3, "2")) == [3]
+    assert ids(scan_partitions(spark, base, 2024)) == [1, 2, 3, 4]
