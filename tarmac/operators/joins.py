@@ -104,3 +104,33 @@ def align_metrics(left: DataFrame, right: DataFrame, keys: list[str], how: str =
     Both sides should already be aggregated to one row per key, so the
     join never multiplies rows."""
     return left.join(right, keys, how)
+
+
+def join_route_cities(df: DataFrame, airports: DataFrame) -> DataFrame:
+    """Add ``from_city`` and ``to_city`` for the origin and destination codes.
+
+    Both lookups are inner, so a visit whose code is NULL or unknown is
+    dropped; the airport list is broadcast after its size check."""
+    cities = bounded_broadcast(airports.select("iata_code", "city"))
+    frm = cities.select(F.col("iata_code").alias("from_airport_iata_code"), F.col("city").alias("from_city"))
+    to = cities.select(F.col("iata_code").alias("to_airport_iata_code"), F.col("city").alias("to_city"))
+    return df.join(frm, "from_airport_iata_code", "inner").join(to, "to_airport_iata_code", "inner")
+
+
+def classify_flights(flights: DataFrame, bays: DataFrame, handler_two_airline: str | None = None,
+                     handler_nine_airlines: tuple[str, ...] = ()) -> DataFrame:
+    """Add the classes the reports group by: ``airport``, Metro/Non-Metro
+    ``origin_class`` and ``destination_class``, ``terminal`` (1C/1D as T1,
+    NULL as DISABLED), stand ``bay_type`` (else Remote), the reported
+    ``flight_type`` (Domestic at the domestic-only airports) and the ground
+    ``handler`` of the airline."""
+    from ..functions.columns import handler_id, reporting_flight_type, route_class, terminal
+    df = flights.withColumn("airport", F.col("operation_unit"))
+    df = join_bay_type(df, bays)
+    return df.withColumns({
+        "origin_class": route_class("from_airport_iata_code"),
+        "destination_class": route_class("to_airport_iata_code"),
+        "terminal": terminal("terminal_arrival"),
+        "flight_type": reporting_flight_type("airport", "flight_type"),
+        "handler": handler_id("airline", handler_two_airline, handler_nine_airlines),
+    })

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import (REGISTRATION_AIRPORT, clean_text_columns, day_window_end,
                                  day_window_start, minutes_between, round_even, terminal)
 from ..operators.filters import repair_block_times
-from ..operators.joins import bounded_broadcast, join_aircraft, join_bay_type
+from ..operators.joins import join_aircraft, join_bay_type, join_route_cities
 from ..sources.tables import Tables
 
 # A scheduled stay of this many hours or more ends at the sensor departure.
@@ -100,11 +100,8 @@ def bay_resolved_stays(buffered: DataFrame) -> DataFrame:
 def bay_timeline(resolved: DataFrame, flights: DataFrame, airports: DataFrame, bays: DataFrame) -> DataFrame:
     visit = flights.select("log_id", "airline", "flight_number_arrival", "flight_number_departure",
                            "from_airport_iata_code", "to_airport_iata_code")
-    cities = bounded_broadcast(airports.select("iata_code", "city"))
-    frm = cities.select(F.col("iata_code").alias("from_airport_iata_code"), F.col("city").alias("from_city"))
-    to = cities.select(F.col("iata_code").alias("to_airport_iata_code"), F.col("city").alias("to_city"))
-    df = (resolved.where(F.col("body_type").isNotNull()).join(visit, "log_id", "inner")
-          .join(frm, "from_airport_iata_code", "inner").join(to, "to_airport_iata_code", "inner"))
+    df = join_route_cities(resolved.where(F.col("body_type").isNotNull()).join(visit, "log_id", "inner"),
+                           airports)
     df = join_bay_type(df, bays)
     return df.select("log_id", "day", "airport", "bay", "bay_type", "terminal", "airline",
                      "flight_number_arrival", "flight_number_departure", "body_type", "from_city",

@@ -57,3 +57,19 @@ def test_interval_gaps(spark):
                                "bay string, id int, s timestamp_ntz, e timestamp_ntz")
     got = {r["id"]: (r["gap_min"], r["next_start"]) for r in windows.interval_gaps(df, ["bay"], "s", "e", "id").collect()}
     assert got == {1: (None, t(2024, 3, 1, 10, 45)), 2: (pytest.approx(-15.0), None), 3: (None, None)}
+
+
+def test_classify_flights(spark):
+    # made-up visits and stands
+    flights = spark.createDataFrame(
+        [Row(operation_unit=4, airline="One Air", from_airport_iata_code="DEL", to_airport_iata_code="QQQ",
+             terminal_arrival="1C", bay="51", flight_type="International"),
+         Row(operation_unit=22, airline="Other", from_airport_iata_code=None, to_airport_iata_code="BOM",
+             terminal_arrival=None, bay="R9", flight_type="International")])
+    bays = spark.createDataFrame([Row(bay_id=1, airport_id=4, name="51", bay_type="Connected")])
+    out = {r["airport"]: r for r in joins.classify_flights(flights, bays, "One Air").collect()}
+    a, b = out[4], out[22]
+    assert (a["origin_class"], a["destination_class"], a["terminal"], a["bay_type"], a["flight_type"], a["handler"]) \
+        == ("Metro", "Non-Metro", "T1", "Connected", "Domestic", 2)
+    assert (b["origin_class"], b["destination_class"], b["terminal"], b["bay_type"], b["flight_type"], b["handler"]) \
+        == ("Non-Metro", "Metro", "DISABLED", "Remote", "International", 4)
