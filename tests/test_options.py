@@ -6,7 +6,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import Row
 
 from tarmac.plans import activity, otp, pts
 from tarmac.sources.schemas import FLIGHTS, TURN_ACTIVITY
