@@ -141,10 +141,14 @@ def ignition_state_summary(state: DataFrame, equipment: DataFrame, level: str =
                  F.sum("off_hours").alias("off_hours")).where(keep))
 
 
-def ignition_top(state: DataFrame, k: int = 5) -> DataFrame:
+def ignition_top(state: DataFrame, k: int = 5, measure: str = "mean") -> DataFrame:
+    """Top ``k`` device types per airport and day by engine-on hours per
+    device (``measure='mean'``) or in total (``measure='sum'``, reported in
+    the same columns), with the matching engine-off hours."""
+    agg = F.avg if measure == "mean" else F.sum
     per_type = (state.withColumn("device_type", device_type("dev_id"))
                 .groupBy("airport", "day", "device_type")
-                .agg(F.avg("on_hours").alias("mean_on_hours"), F.avg("off_hours").alias("mean_off_hours")))
+                .agg(agg("on_hours").alias("mean_on_hours"), agg("off_hours").alias("mean_off_hours")))
     return top_k(per_type, ["airport", "day"], "mean_on_hours", k, tie="device_type").select(
         "airport", "day", F.col("rank").cast("int"), "device_type", "mean_on_hours", "mean_off_hours")
 

@@ -42,10 +42,16 @@ def label_events(counts: DataFrame, equipment: DataFrame) -> DataFrame:
             .select("airport", "day", "dev_id", "equipment", "ownership", "category", "events"))
 
 
-def overspeed_events(violations: DataFrame, equipment: DataFrame) -> DataFrame:
+def overspeed_events(violations: DataFrame, equipment: DataFrame, level: str = "device") -> DataFrame:
+    """Daily speeding events per device with master labels; ``level='type'``
+    sums them per equipment type, ownership and category instead."""
     counts = overspeed_rows(violations).groupBy("airport", "day", "dev_id").agg(
         F.count(F.lit(1)).alias("events"))
-    return label_events(counts, equipment)
+    labelled = label_events(counts, equipment)
+    if level == "type":
+        return labelled.groupBy("airport", "day", "equipment", "ownership", "category").agg(
+            F.sum("events").alias("events"))
+    return labelled
 
 
 def overspeed_top(events: DataFrame, k: int = 5) -> DataFrame:
