@@ -32,3 +32,21 @@ def filled(column: str) -> Column:
 def slices(spark: SparkSession) -> int:
     """In how many parts one hot group is dealt: as many as there are shuffle partitions."""
     return max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+# Rows of one number each that a task may receive whole: about 32 MB.
+BROADCAST_ROWS = 1_000_000
+
+
+def sized(keys: DataFrame) -> DataFrame:
+    """``keys``, a stored table of single numbers, marked for broadcast if it is short enough.
+
+    A longer one is left to a shuffled join.
+    """
+    return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
+
+
+def without(docs: DataFrame, dropped: DataFrame, key: str = "doc_id") -> DataFrame:
+    """``docs`` without the rows whose ``key`` is in the first column of ``dropped``."""
+    dropped = sized(stored(dropped.toDF("__dropped"), "dropped"))
+    return docs.join(dropped, F.col(key) == F.col("__dropped"), "left_anti")

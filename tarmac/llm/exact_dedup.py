@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.common import filled, stored, table
+from tarmac.llm.common import filled, stored, table, without
 
 SALTS = 32
 
@@ -64,8 +64,7 @@ def duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
 def drop_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one row of each group of equal texts: the one with the largest key."""
-    kept = duplicate_groups(docs, key, text).where("kept").select(F.col(key).alias("__kept"))
-    return docs.join(kept, F.col(key) == F.col("__kept"), "left_semi")
+    return without(docs, duplicate_groups(docs, key, text).where("not kept").select(key), key)
 
 
 def exact_duplicates(spark: SparkSession, path: str) -> DataFrame:

@@ -18,10 +18,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tarmac.llm.common import filled, stored, table
+from tarmac.llm.common import filled, sized, stored, table, without
 from tarmac.llm.graph import components
 
 WORDS = 4
@@ -136,7 +136,7 @@ def similar(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Data
                 linked.append(100 * common >= percent * (len(both) - common))
             yield frame.loc[linked, ["a", "b"]]
 
-    named = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    named = sized(stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "ngram-candidates"))
     grams = stored(docs.join(named, "id", "left_semi").mapInPandas(sets, "id long, grams binary"), "ngram-sets")
     return (pairs.join(grams.select(F.col("id").alias("a"), F.col("grams").alias("grams_a")), "a")
             .join(grams.select(F.col("id").alias("b"), F.col("grams").alias("grams_b")), "b")
@@ -166,13 +166,17 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     rows = (sets.join(classes.select(F.col("class").alias("id")), "id", "left_semi")
             .select("id", "n", block.alias("block"), F.posexplode("tokens").alias("place", "token")))
 
-    leaders = (rows.groupBy("token").agg(F.count("*").alias("sets"),
-                                         F.min_by(F.struct("id", "n", "place"), "id").alias("leader"))
-               .where("sets > 1").drop("sets"))
-    listed = stored(rows.join(leaders, "token"), "ngram-lists")
+    # Lists of rare n-grams are short; a frequent one's leader is found without gathering its list.
+    leader, sets_listed = F.min(F.struct("id", "n", "place", "block")), F.count("*")
+    own_list = Window.partitionBy("token")
+    rare = (rows.where(F.col("token") < FREQUENT_FROM)
+            .select("*", leader.over(own_list).alias("leader"), sets_listed.over(own_list).alias("sets")))
+    frequent = rows.where(F.col("token") >= FREQUENT_FROM)
+    frequent = frequent.join(frequent.groupBy("token").agg(leader.alias("leader"), sets_listed.alias("sets")), "token")
+    listed = stored(rare.unionByName(frequent).where("sets > 1").drop("sets"), "ngram-lists")
     led = (listed.where("id != leader.id").where(fits(percent, "n", "place", "leader.n", "leader.place"))
            .select(F.col("leader.id").alias("a"), F.col("id").alias("b")).distinct())
-    links = stored(similar(led, docs, words, percent), "ngram-links")
+    links = stored(similar(stored(led, "ngram-pairs"), docs, words, percent), "ngram-links")
 
     # What is connected by now has its answers; lists that hold one group only are skipped whole.
     known = components(links, "a", "b").select(F.col("node").alias("id"), "component")
@@ -198,8 +202,8 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
 
 def keep_one(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, key: str = "doc_id") -> DataFrame:
     """``docs`` with one document of each near-duplicate group: the one with the smallest key."""
-    kept = near_duplicates(docs, words, percent, key).where(F.col(key) == F.col("component_id"))
-    return docs.join(kept.select(F.col(key).alias("__kept")), F.col(key) == F.col("__kept"), "left_semi")
+    groups = near_duplicates(docs, words, percent, key)
+    return without(docs, groups.where(F.col(key) != F.col("component_id")).select(key), key)
 
 
 def near_duplicate_groups(spark: SparkSession, path: str) -> DataFrame:
