@@ -143,10 +143,18 @@ def similar(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Data
             .mapInPandas(compare, "a long, b long"))
 
 
-def fits(percent: int, n_a: str = "n_a", place_a: str = "place_a", n_b: str = "n_b", place_b: str = "place_b"):
-    """Whether two sets that first meet at these places of their index order can be similar."""
-    return F.expr(f"100 * least({n_a}, {n_b}) >= {percent} * greatest({n_a}, {n_b}) and "
-                  f"{100 + percent} * least({n_a} - {place_a}, {n_b} - {place_b}) >= {percent} * ({n_a} + {n_b})")
+def promising(meetings: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets that can still be similar, from one row for each index list they meet in.
+
+    Rows have either side's ``id``, ``n`` and ``place``.  Two sets cannot share more
+    than the n-grams they meet in plus what follows the index entries of one
+    of them, nor more than what follows the first place they meet.
+    """
+    ends = meetings.groupBy("id_a", "id_b", "n_a", "n_b").agg(
+        F.count("*").alias("met"), F.min("place_a").alias("place_a"), F.min("place_b").alias("place_b"))
+    return ends.where(f"""
+        {100 + percent} * least(n_a - place_a, n_b - place_b, met + ceil({percent} * greatest(n_a, n_b) / 100) - 1)
+        >= {percent} * (n_a + n_b)""").select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
 
 
 def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, key: str = "doc_id",
@@ -174,8 +182,10 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     frequent = rows.where(F.col("token") >= FREQUENT_FROM)
     frequent = frequent.join(frequent.groupBy("token").agg(leader.alias("leader"), sets_listed.alias("sets")), "token")
     listed = stored(rare.unionByName(frequent).where("sets > 1").drop("sets"), "ngram-lists")
-    led = (listed.where("id != leader.id").where(fits(percent, "n", "place", "leader.n", "leader.place"))
-           .select(F.col("leader.id").alias("a"), F.col("id").alias("b")).distinct())
+    near = f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)"
+    led = promising(listed.where("id != leader.id").select(
+        *[F.col(f"leader.{c}").alias(f"{c}_a") for c in ("id", "n", "place")],
+        *[F.col(c).alias(f"{c}_b") for c in ("id", "n", "place")]).where(near), percent)
     links = stored(similar(stored(led, "ngram-pairs"), docs, words, percent), "ngram-links")
 
     # What is connected by now has its answers; lists that hold one group only are skipped whole.
@@ -188,9 +198,8 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     smaller, larger = (entries.select("token", "block", *[F.col(c).alias(f"{c}_{side}")
                                                           for c in ("id", "n", "place", "group")]) for side in "ab")
     larger = larger.withColumn("block", F.explode(F.array(F.col("block"), F.col("block") - 1)))
-    rest = (smaller.join(larger, ["token", "block"])
-            .where("group_a != group_b and (n_a < n_b or n_a = n_b and id_a < id_b)").where(fits(percent))
-            .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct())
+    rest = promising(smaller.join(larger, ["token", "block"])
+                     .where("group_a != group_b and (n_a < n_b or n_a = n_b and id_a < id_b)").where(near), percent)
     links = links.unionByName(similar(stored(rest, "ngram-pairs"), docs, words, percent))
 
     found = (classes.join(components(links, "a", "b"), F.col("class") == F.col("node"), "left")
