@@ -174,32 +174,40 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     rows = (sets.join(classes.select(F.col("class").alias("id")), "id", "left_semi")
             .select("id", "n", block.alias("block"), F.posexplode("tokens").alias("place", "token")))
 
-    # Lists of rare n-grams are short; a frequent one's leader is found without gathering its list.
-    leader, sets_listed = F.min(F.struct("id", "n", "place", "block")), F.count("*")
-    own_list = Window.partitionBy("token")
-    rare = (rows.where(F.col("token") < FREQUENT_FROM)
-            .select("*", leader.over(own_list).alias("leader"), sets_listed.over(own_list).alias("sets")))
-    frequent = rows.where(F.col("token") >= FREQUENT_FROM)
-    frequent = frequent.join(frequent.groupBy("token").agg(leader.alias("leader"), sets_listed.alias("sets")), "token")
-    listed = stored(rare.unionByName(frequent).where("sets > 1").drop("sets"), "ngram-lists")
+    # Only lists of several sets matter.  Those of rare n-grams are short enough to count in a
+    # window; frequent n-grams stand in many documents anyway.
+    rare = rows.where(F.col("token") < FREQUENT_FROM).withColumn(
+        "sets", F.count("*").over(Window.partitionBy("token"))).where("sets > 1").drop("sets")
+    in_set = Window.partitionBy("id").orderBy("place")
+    listed = stored(rare.unionByName(rows.where(F.col("token") >= FREQUENT_FROM))
+                    .withColumn("before", F.row_number().over(in_set) - 1), "ngram-lists")
+    # A list's leader is the set with the fewest n-grams of its own: the text that others were copied from.
+    own = listed.groupBy("id", "n").agg((F.expr(f"n - ceil({percent} * n / 100) + 1") - F.count("*")).alias("own"))
+    leaders = listed.join(own.drop("n"), "id").groupBy("token").agg(
+        F.min(F.struct("own", "id", "n", "place")).alias("leader"))
     near = f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)"
-    led = promising(listed.where("id != leader.id").select(
+    # Where two sets meet, they share no more than either has listed before and than follows in either.
+    reach = (f"{100 + percent} * (least(before_a, before_b) + least(n_a - place_a, n_b - place_b)) "
+             f">= {percent} * (n_a + n_b)")
+    led = promising(listed.join(leaders, "token").where("id != leader.id").select(
         *[F.col(f"leader.{c}").alias(f"{c}_a") for c in ("id", "n", "place")],
         *[F.col(c).alias(f"{c}_b") for c in ("id", "n", "place")]).where(near), percent)
     links = stored(similar(stored(led, "ngram-pairs"), docs, words, percent), "ngram-links")
 
     # What is connected by now has its answers; lists that hold one group only are skipped whole.
     known = components(links, "a", "b").select(F.col("node").alias("id"), "component")
-    entries = (listed.drop("leader").join(known, "id", "left")
+    entries = (listed.join(known, "id", "left")
                .withColumn("group", F.coalesce("component", "id")).drop("component"))
     several = (entries.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high"))
                .where("low != high").select("token"))
     entries = stored(entries.join(several, "token", "left_semi"), "ngram-lists")
     smaller, larger = (entries.select("token", "block", *[F.col(c).alias(f"{c}_{side}")
-                                                          for c in ("id", "n", "place", "group")]) for side in "ab")
+                                                          for c in ("id", "n", "place", "before", "group")])
+                       for side in "ab")
     larger = larger.withColumn("block", F.explode(F.array(F.col("block"), F.col("block") - 1)))
     rest = promising(smaller.join(larger, ["token", "block"])
-                     .where("group_a != group_b and (n_a < n_b or n_a = n_b and id_a < id_b)").where(near), percent)
+                     .where("group_a != group_b and (n_a < n_b or n_a = n_b and id_a < id_b)")
+                     .where(near).where(reach), percent)
     links = links.unionByName(similar(stored(rest, "ngram-pairs"), docs, words, percent))
 
     found = (classes.join(components(links, "a", "b"), F.col("class") == F.col("node"), "left")
