@@ -1,0 +1,202 @@
+"""Corpus operators against brute force, round trips and odd rows.  All texts are made up for the tests."""
+
+from __future__ import annotations
+
+import base64
+import hashlib
+import itertools
+import random
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from tarmac.llm import (exact_dedup, graph, licenses, ngram_join, packing, pieces, quality, token_counts, tokens,
+                        top_k, url_filters, warc)
+
+COLUMNS = "doc_id long, text string, count int, id string, ids string"
+
+
+def documents(spark, texts):
+    """Documents with further columns whose names the operators use themselves."""
+    return spark.createDataFrame([(i, t, i, "x", "y") for i, t in enumerate(texts)], COLUMNS)
+
+
+ODD = [None, "", " ", "a", "A a", "same text", "same text", "long word " * 3000, "été\r\n\tnaïve", "<|endoftext|> </s>",
+       "x\x00y  z ", "日本語 😀"]
+
+
+@pytest.mark.parametrize("digest", [exact_dedup.sha256, lambda text: F.crc32(text) % 2])
+def test_exact_duplicates_compare_content(spark, digest):
+    texts = ODD + ["same text", "b", "c", "d"]
+    found = exact_dedup.duplicate_groups(documents(spark, texts), digest=digest).collect()
+    groups = {}
+    for i, text in enumerate(texts):
+        groups.setdefault(text or "", []).append(i)
+    expected = {i: (max(g), len(g), i == max(g)) for g in groups.values() for i in g}
+    assert {r["doc_id"]: (r["keep_id"], r["group_size"], r["kept"]) for r in found} == expected
+    assert exact_dedup.duplicate_groups(documents(spark, [])).count() == 0
+
+
+def test_plan_is_complete_and_tight():
+    random.seed(1)
+    counts = {n: random.randint(0, 40) for n in range(1, 101)}
+    plan = packing.plan_sequences(counts, 100)
+    used = {n: sum(times * content[n] for times, content in plan) for n in counts}
+    assert used == counts
+    assert all(sum(n * k for n, k in content.items()) <= 100 for _, content in plan)
+    least = max(-(-sum(n * k for n, k in counts.items()) // 100), sum(k for n, k in counts.items() if n > 50))
+    assert sum(times for times, _ in plan) <= least + 2
+
+
+def test_packed_pieces_hold_every_text(spark):
+    vocabulary = tokens.vocabulary_file()
+    rows = packing.training_sequences(documents(spark, ODD), vocabulary, 64).collect()
+    encode, places = tokens.encoder(vocabulary), {}
+    for i, text in enumerate(ODD):
+        own = sorted((r for r in rows if r["doc_id"] == i), key=lambda r: r["piece"])
+        assert b"".join(r["ids"] for r in own) == np.array([*encode(text or ""), 0], "<u4").tobytes()
+        assert all(r["length"] == 64 for r in own[1:])
+        for r in own:
+            places.setdefault(r["sequence_id"], []).append((r["offset"], r["length"]))
+    for found in places.values():
+        ends = list(itertools.accumulate(length for _, length in sorted(found)))
+        assert [offset for offset, _ in sorted(found)] == [0, *ends[:-1]] and ends[-1] <= 64
+    assert packing.training_sequences(documents(spark, []), vocabulary).count() == 0
+
+
+def test_pieces_equal_the_library(spark):
+    encoder = pieces.encoder(pieces.model_file())
+    random.seed(2)
+    texts = ODD[1:] + ["▁", "a▁ b", "  two  spaces "] + [
+        "".join(random.choice("abeinorst  \n,é") for _ in range(random.randint(0, 60))) for _ in range(500)]
+    for text in texts:
+        assert encoder.encode(text) == np.array(encoder.model.encode(text), "int32").tobytes(), text
+    rows = pieces.decode(pieces.encode(documents(spark, ODD), pieces.model_file()), pieces.model_file()).collect()
+    for r in rows:
+        assert r["decoded"] == encoder.model.decode(encoder.model.encode(ODD[r["doc_id"]] or ""))
+
+
+def test_edited_counts_equal_a_new_count(spark, monkeypatch):
+    encode = tokens.encoder(tokens.vocabulary_file())
+    random.seed(3)
+    draw = lambda most: "".join(random.choice("ab  \n's1.,é") for _ in range(random.randint(0, most)))
+    for _ in range(500):
+        monkeypatch.setattr(token_counts, "LEAF_CHARS", random.choice([1, 5, 20]))
+        text = draw(120)
+        cut = token_counts.parts(text)
+        counted = token_counts.CountedText(text, token_counts.SumTree.of([len(p) for p in cut]),
+                                           token_counts.SumTree.of([len(encode(p)) for p in cut]))
+        for at in sorted(random.choices(range(len(text) + 1), k=3), reverse=True):
+            removed, inserted = random.randint(0, 30), draw(9)
+            counted.edit(at, removed, inserted)
+            text = text[:at] + inserted + text[at + removed:]
+        counted.count(encode)
+        assert ("".join(counted.parts), counted.tokens[1]) == (text, len(encode(text)))
+    trees = token_counts.count_tokens(documents(spark, ODD), tokens.vocabulary_file())
+    edits = spark.createDataFrame([(0, 5, None, "new"), (7, 50, 9, None), (99, 1, 1, "no such"), (3, None, 1, "")],
+                                  "id long, position int, removed int, inserted string")
+    for r in token_counts.apply_edits(trees, edits, tokens.vocabulary_file()).collect():
+        assert r["tokens"][1] == len(encode(r["text"])) and r["edits"] == (r["id"] in (0, 7))
+
+
+def test_components(spark):
+    edges = [(5, 4), (4, 3), (9, 8), (8, 9), (7, 7), (None, 1), *((i + 1, i) for i in range(20, 60)), (3, 5)]
+    found = graph.components(spark.createDataFrame(edges, "source long, target long"))
+    assert {tuple(r) for r in found.collect()} == {
+        (3, 3), (4, 3), (5, 3), (8, 8), (9, 8), (7, 7), *((i, 20) for i in range(20, 61))}
+
+
+def test_near_duplicates_equal_brute_force(spark):
+    random.seed(4)
+    base = [[random.choice("abcdefghijklmnopqrstuvwxyz") + str(random.randint(0, 99)) for _ in range(60)] for _ in range(4)]
+    texts = list(ODD)
+    for words in base * 15:
+        copy = list(words)
+        for _ in range(random.randint(0, 4)):
+            copy[random.randrange(60)] = "new" + str(random.randint(0, 999))
+        texts.append(" ".join(copy))
+
+    def grams(text):
+        words = "".join(c.lower() if c.isascii() else c for c in text or "").split()
+        return {tuple(words[i:i + 4]) for i in range(max(1, len(words) - 3))} if words else set()
+    sets = [grams(t) for t in texts]
+    group = list(range(len(texts)))
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+    found = ngram_join.near_duplicates(documents(spark, texts)).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == {
+        i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group))}
+    assert ngram_join.near_duplicates(documents(spark, [])).count() == 0
+
+
+def test_url_verdicts(spark):
+    urls = ["http://www.EXAMPLE.com/en/1", "http://a.example.com/en/1", "http://x.net/es/", "http://x.org/", "nothing", None,
+            "http://y.com", "http://z.org/?q", "http://x.net/es/"]
+    link = '<LINK href="http://x.net/fr/9" rel=canonical>'
+    pages = spark.createDataFrame([(i, u, link if i == 7 else None, "h") for i, u in enumerate(urls)],
+                                  "page_id long, url string, html string, host string")
+    redirects = spark.createDataFrame([("http://x.org/", "http://x.net/es/"), ("http://www.EXAMPLE.com/en/1", "http://x.org/")],
+                                      "source string, target string")
+    found = {r["page_id"]: (r["host"], r["path"], r["rule"], r["verdict"])
+             for r in url_filters.filter_urls(pages, redirects).collect()}
+    assert found == {
+        0: ("www.example.com", "/en/1", "www.example.com/en/", "allow"), 1: ("a.example.com", "/en/1", "example.com/en/", "block"),
+        2: ("x.net", "/es/", "net/es/", "block"), 3: ("x.org", "/", None, "block"), 4: ("", "", None, "allow"),
+        5: ("", "", None, "allow"), 6: ("y.com", "", None, "allow"), 7: ("z.org", "/", None, "block"),
+        8: ("x.net", "/es/", "net/es/", "block")}
+
+
+def test_licence_notices(spark):
+    filler = [" ".join(random.choice(["sun", "rain", "wind", "snow", "fog"]) for _ in range(12)) for _ in range(80)]
+    docs = documents(spark, filler + ["one\nReleased under the MIT license", None, "", "a license to fish"])
+    model, threshold = licenses.train(docs)
+    found = licenses.find_licenses(docs, model, threshold).collect()
+    assert [(r["doc_id"], r["paragraph"], r["family"]) for r in found] == [(80, 1, "MIT")]
+
+
+def test_nearest_equals_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(top_k, "CELL", 40)
+    monkeypatch.setattr(top_k, "BLOCK", 30)
+    monkeypatch.setattr(top_k, "SAMPLE", 50)
+    x = np.random.default_rng(5).normal(size=(300, 4)).round(1)
+    x[100:200] = x[100]  # a vector that a third of the rows repeat
+    odd = [(900, None), (901, [1.0, None, 0.0, 0.0]), (902, [float("nan")] * 4), (903, [float("inf")] * 4)]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)] + odd, "vec_id long, embedding array<float>")
+    vectors = top_k.whole_numbers(table, "vec_id", "embedding")
+    found = top_k.nearest(vectors, vectors.where("id % 20 = 0"), 7).collect()
+    whole = np.floor(64 * x.astype("float32").astype(float)).astype(int)
+    expected = set()
+    for q in range(0, 300, 20):
+        scores = whole @ whole[q]
+        order = sorted((i for i in range(300) if i != q), key=lambda i: (-scores[i], i))[:7]
+        expected |= {(q, rank, i, int(scores[i])) for rank, i in enumerate(order, 1)}
+    assert {tuple(r) for r in found} == expected
+    assert top_k.nearest(vectors.limit(0), vectors.limit(0)).count() == 0
+
+
+def test_archives_round_trip(spark, tmp_path):
+    pages = spark.createDataFrame([(i - 3, None if i == 2 else f"http://x/{i}\r\n", t) for i, t in enumerate(ODD + ["WARC/1.1\r\n\r\n"])],
+                                  "page_id long, url string, html string")
+    path = str(tmp_path / "archives")
+    warc.write_archives(pages, path)
+    records = warc.read_archives(spark, path)
+    found = {r["record_id"]: r for r in warc.with_payloads(records).collect()}
+    for row in pages.collect():
+        payload, record = (row["html"] or "").encode(), found[row["page_id"]]
+        assert bytes(record["payload"]) == payload and record["payload_bytes"] == len(payload)
+        assert record["payload_digest"] == base64.b32encode(hashlib.sha1(payload).digest()).decode()
+    assert {i: r["refers_to"] for i, r in found.items() if r["record_type"] == "revisit"} == {-3: -2, 2: 3}
+
+
+def test_quality_on_held_out_documents(spark, sf):
+    docs, labels = (spark.read.parquet(f"{sf}/{name}.parquet") for name in ("documents", "labels"))
+    model = quality.train(docs, labels)
+    rows = quality.score(docs, model).join(labels, "doc_id").where(quality.held_out()).select("score", "quality").collect()
+    right = [(r["score"] >= quality.THRESHOLD) == (r["quality"] == 1) for r in rows]
+    assert sum(right) >= 0.85 * len(right)
+    scores = [r["score"] for r in quality.score(documents(spark, ODD), model).collect()]
+    assert len(scores) == len(ODD) and all(0 <= s <= 1 for s in scores)
+    assert quality.train(docs.limit(0), labels.limit(0)).scores([""]).tolist() == [0.5]
