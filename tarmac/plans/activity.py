@@ -144,8 +144,12 @@ def turn_status_card(ta: DataFrame, visit_set: str = "turnaround", vote: str = "
     rows = activity_deadline_status(ta).join(selected_visits(ta, visit_set), "flight_pk", "left_semi")
     if vote == "rows":
         return status_share(rows, ["airport", "day", "side"], "status", count_name="visits")
-    votes = adjacent_pair_vote(rows, ["airport", "day", "flight_pk", "side"], vote_order(), "status", "status")
-    return status_share(votes, ["airport", "day", "side"], "status", count_name="visits")
+    # A visit votes once, on the earliest airport and day among its rows of that side.
+    votes = adjacent_pair_vote(rows, ["flight_pk", "side"], vote_order(), "status", "status")
+    place = (rows.groupBy("flight_pk", "side").agg(F.min(F.struct("day", "airport")).alias("_place"))
+             .select("flight_pk", "side", "_place.day", "_place.airport"))
+    return status_share(votes.join(place, ["flight_pk", "side"]), ["airport", "day", "side"], "status",
+                        count_name="visits")
 
 
 def turn_status_breakdown(ta: DataFrame, visit_set: str = "turnaround", level: str = "airline") -> DataFrame:

@@ -228,7 +228,7 @@ def staff_certifications(certifications: DataFrame, staff: DataFrame, entity: in
         s = s.where(F.col("airport") == F.lit(int(airport)))
     c = certifications
     if hi is not None:
-        c = c.where(F.col("valid_from") <= F.lit(str(hi)).cast("timestamp_ntz") + F.expr("INTERVAL 1 DAY"))
+        c = c.where(F.col("valid_from") < F.lit(str(hi)).cast("timestamp_ntz") + F.expr("INTERVAL 1 DAY"))
     if lo is not None:
         c = c.where(F.col("valid_to") >= F.lit(str(lo)).cast("timestamp_ntz"))
     return (s.join(c, ["operator_id", "airport"], "left")

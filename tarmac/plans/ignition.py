@@ -104,14 +104,12 @@ def ignition_state_hours(equip_logs: DataFrame, equipment: DataFrame, as_of) ->
     latest = rows.groupBy("dev_id").agg(F.max_by("log_id", F.struct("f_log_date", "log_id")).alias("log_id"))
     latest = latest.withColumn("_latest", F.lit(True))
     as_of_ts = F.lit(str(as_of)).cast("timestamp_ntz")
-    first_day = rows.agg(F.min(F.to_date("f_log_date"))).first()[0]
     rows = rows.join(latest, ["dev_id", "log_id"], "left")
     end = F.when(F.col("_latest").eqNullSafe(True) & (F.col("activity_completed") == 0), as_of_ts) \
         .otherwise(F.col("t_log_date"))
     rows = rows.withColumn("_end", end).where(F.col("_end").isNotNull() & (F.col("_end") > F.col("f_log_date")))
     last_day = F.to_date(as_of_ts)
-    days = F.sequence(F.greatest(F.to_date("f_log_date"), F.lit(first_day).cast("date")),
-                      F.least(F.to_date("_end"), last_day))
+    days = F.sequence(F.to_date("f_log_date"), F.least(F.to_date("_end"), last_day))
     rows = rows.where(F.to_date("f_log_date") <= last_day).withColumn("day", F.explode(days))
     ds = day_start("day")
     de = F.timestamp_add("SECOND", F.lit(DAY_LAST_SECOND), ds)
@@ -127,18 +125,20 @@ def ignition_state_hours(equip_logs: DataFrame, equipment: DataFrame, as_of) ->
 def ignition_state_summary(state: DataFrame, equipment: DataFrame, level: str = "type",
                            min_hours: float = 0.01) -> DataFrame:
     """On/off hours by ownership and category per equipment type (with a
-    device count) or per device, keeping figures above ``min_hours``."""
+    device count) or per device.  A figure of ``min_hours`` or less is NULL, and
+    rows without a figure are left out."""
     master = equipment_master(equipment).select(
         "dev_id", "equipment", code_label("ownership_category", OWNERSHIP_LABELS).alias("ownership"),
         code_label("equipment_category", CATEGORY_LABELS).alias("category"))
     df = state.join(bounded_broadcast(master), "dev_id", "left")
-    keep = (F.col("on_hours") > min_hours) | (F.col("off_hours") > min_hours)
+    figures = {c: F.when(F.col(c) > min_hours, F.col(c)) for c in ("on_hours", "off_hours")}
+    keep = F.col("on_hours").isNotNull() | F.col("off_hours").isNotNull()
     if level == "device":
-        return df.where(keep).select("airport", "day", "dev_id", "equipment", "ownership", "category",
+        return df.withColumns(figures).where(keep).select("airport", "day", "dev_id", "equipment", "ownership", "category",
                                      "on_hours", "off_hours")
     return (df.groupBy("airport", "day", "equipment", "ownership", "category")
             .agg(F.count(F.lit(1)).alias("devices"), F.sum("on_hours").alias("on_hours"),
-                 F.sum("off_hours").alias("off_hours")).where(keep))
+                 F.sum("off_hours").alias("off_hours")).withColumns(figures).where(keep))
 
 
 def ignition_top(state: DataFrame, k: int = 5, measure: str = "mean") -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -25,10 +26,12 @@ def write_partitions(df: DataFrame, path: str, partition_cols: list[str],
 
 def stored_partitions(spark: SparkSession, path: str, schema: StructType,
                       partition_cols: list[str]) -> list[dict]:
-    """Partition values currently stored under ``path`` (empty if none)."""
+    """Partition values currently stored under ``path`` (empty if it does not exist)."""
     try:
         df = read_partitioned(spark, path, schema)
-    except Exception:
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
     return [r.asDict() for r in df.select(*partition_cols).distinct().collect()]
 
@@ -103,6 +106,8 @@ def period_filter(ts_col: str, year: int, month: int | None = None, day: int | N
 def _in_range(values: dict, lo, hi, day_col: str) -> bool:
     import datetime as _dt
     d = values[day_col]
+    if lo is None and hi is None:
+        return True
     lo_d = _dt.date.fromisoformat(str(lo)) if lo is not None else None
     hi_d = _dt.date.fromisoformat(str(hi)) if hi is not None else None
     return (lo_d is None or d >= lo_d) and (hi_d is None or d <= hi_d)
@@ -112,9 +117,9 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: list[str],
                        lo=None, hi=None, day_col: str = "day") -> DataFrame:
     """Replace the partitions of a stored table with the rows of ``df``.
 
-    Partitions that ``df`` has rows for are overwritten; when a day range
-    ``[lo, hi]`` is given, stored partitions inside it that ``df`` has no
-    rows for are emptied, so the range afterwards holds exactly ``df``.
+    Partitions that ``df`` has rows for are overwritten.  Stored partitions
+    in the day range ``[lo, hi]`` that ``df`` has no rows for are emptied, so the
+    range afterwards holds exactly ``df``; without a range that is the whole table.
     Partitions outside the range are never touched, and running the same
     rebuild twice leaves the same table.
 
@@ -129,8 +134,7 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: list[str],
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         new_parts = {tuple(r) for r in df.select(*partition_cols).distinct().collect()}
-        before = (stored_partitions(spark, path, schema, partition_cols)
-                  if lo is not None or hi is not None else [])
+        before = stored_partitions(spark, path, schema, partition_cols)
         write_partitions(df, path, partition_cols)
     finally:
         df.unpersist()
@@ -139,9 +143,6 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: list[str],
              and tuple(p[c] for c in partition_cols) not in new_parts]
     if stale:
         clear_partitions(spark, path, schema, stale)
-    if lo is None and hi is None and new_parts:
-        days = [dict(zip(partition_cols, p))[day_col] for p in new_parts]
-        lo, hi = min(days), max(days)
     published = read_partitioned(spark, path, schema)
     if lo is not None:
         published = published.where(F.col(day_col) >= F.lit(str(lo)).cast("date"))

@@ -1,36 +1,30 @@
 """Structured Streaming jobs over telemetry and the violation feed.
 
-Sources are folders of Parquet files read with the declared schema, in
-arrival order.  Every job keeps a checkpoint, so stopping and restarting
-it neither loses nor repeats rows:
-
-* re-sent rows are dropped with ``dropDuplicatesWithinWatermark`` on their
-  id; copies are identical, so they share the arrival time the watermark
-  runs on, and the dedupe state is evicted once arrival time has moved on;
-* daily totals are keyed by the *activity* day (``f_log_date`` or
-  ``start_time``), not the arrival time, so a row that arrives days late
-  still lands in its own day.  Their state holds one small row per device
-  and day;
-* updated totals are merged into a day-partitioned Parquet table by a
-  ``foreachBatch`` sink that replaces only the days a batch touched.
-  Replaying a batch after a failure writes the same totals again, so the
-  table stays exact.
+Sources are folders of Parquet files read with the declared schema.  Every
+job keeps a checkpoint, so stopping and restarting it neither loses nor
+repeats rows:
+
+* each batch is reduced to the rows whose id the clean table does not hold
+  yet and appended to it.  Copies of a row share its activity day, so only the
+  stored rows of the batch's days are compared, and a copy counts once however late
+  it comes.  No row is too late: there is no watermark;
+* a batch that is replayed after a failure adds only what is still missing;
+* daily totals are computed anew from the clean table for the days a batch
+  touched, and replace those days.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..functions.columns import device_type, fuel_type, norm_type
 from ..plans.violations import device_labels
 from ..sources.schemas import EQUIP_LOGS, VIOLATIONS
 from ..sources.sinks import write_partitions
 
-# How far arrival time may run ahead before re-sent copies of a row are no
-# longer recognised (copies arrive together, so this is generous).
-DEDUP_DELAY = "1 hour"
-
 INGEST_COLUMNS = [f.name for f in EQUIP_LOGS.fields] + ["day"]
 
 
@@ -46,18 +40,9 @@ def clean_zone(c: str):
     return F.when(z.isin("None", ""), F.lit(None).cast("string")).otherwise(z)
 
 
-def drop_resent(stream: DataFrame, arrival: str, key: str) -> DataFrame:
-    """Keep the first copy of each ``key``; the watermark runs on the arrival
-    time (as a zoned timestamp, which event-time watermarks require)."""
-    return (stream.withColumn("_arrival", F.col(arrival).cast("timestamp"))
-            .withWatermark("_arrival", DEDUP_DELAY)
-            .dropDuplicatesWithinWatermark([key]).drop("_arrival"))
-
-
-def normalize_telemetry(stream: DataFrame) -> DataFrame:
-    """Drop re-sent rows and normalise type, zones and activity day."""
-    deduped = drop_resent(stream, "s_log_date", "log_id")
-    return deduped.withColumns({
+def normalize_telemetry(rows: DataFrame) -> DataFrame:
+    """Normalise type, zones and activity day."""
+    return rows.withColumns({
         "type": norm_type("type"),
         "f_ref_id": clean_zone("f_ref_id"),
         "t_ref_id": clean_zone("t_ref_id"),
@@ -65,6 +50,31 @@ def normalize_telemetry(stream: DataFrame) -> DataFrame:
     }).select(*INGEST_COLUMNS)
 
 
+def read_days(spark: SparkSession, table: str, schema: StructType, days: list) -> DataFrame:
+    """Stored rows of the given days; none if the table does not exist yet."""
+    try:
+        stored = spark.read.schema(schema).parquet(table)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+    return stored.where(F.col("day").isin(days))
+
+
+def append_new(batch: DataFrame, table: str, key: str) -> list:
+    """Append the rows of ``batch`` whose ``key`` is not stored; returns the batch's days."""
+    batch = batch.dropDuplicates([key]).persist()
+    try:
+        days = [row[0] for row in batch.select("day").distinct().collect()]
+        if days:
+            stored = read_days(batch.sparkSession, table, batch.schema, days)
+            (batch.join(stored.select(key), key, "left_anti").select(*batch.columns)
+             .write.mode("append").partitionBy("day").parquet(table))
+        return days
+    finally:
+        batch.unpersist()
+
+
 def _run(query_builder, checkpoint: str, available_now: bool = True):
     writer = query_builder.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -77,41 +87,26 @@ def _run(query_builder, checkpoint: str, available_now: bool = True):
 def ingest_telemetry_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
                             max_files_per_trigger: int | None = None,
                             available_now: bool = True):
-    """Stream telemetry into a clean activity table partitioned by activity day.
-
-    The file sink commits each batch atomically through its metadata log,
-    so readers of ``out`` never see a partial or repeated batch.
-    """
+    """Stream telemetry into a clean activity table partitioned by activity day."""
     clean = normalize_telemetry(read_stream(spark, source, EQUIP_LOGS, max_files_per_trigger))
-    builder = (clean.writeStream.format("parquet").outputMode("append")
-               .partitionBy("day").option("path", out))
-    return _run(builder, checkpoint, available_now)
 
+    def ingest(batch: DataFrame, batch_id: int) -> None:
+        append_new(batch, out, "log_id")
+    return _run(clean.writeStream.foreachBatch(ingest), checkpoint, available_now)
 
-def merge_daily_totals(keys: list[str], table: str):
-    """A ``foreachBatch`` function that merges updated totals into ``table``.
 
-    For the days present in the batch, stored rows whose key was not
-    updated are kept, updated keys take their new totals, and those day
-    partitions are replaced.  The merged rows are checkpointed (to the
-    shared checkpoint folder) before writing, so the write does not read
-    the partitions it replaces.
-    """
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.checkpoint(eager=True)
-        days = batch.select("day").distinct()
-        try:
-            stored = spark.read.schema(batch.schema).parquet(table)
-            kept = (stored.join(F.broadcast(days), "day", "left_semi")
-                    .join(batch.select(*keys), keys, "left_anti"))
-            merged = kept.unionByName(batch).checkpoint(eager=True)
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-                raise
-            merged = batch
-        write_partitions(merged, table, ["day"])
-    return merge
+def ignition_hours(rows: DataFrame) -> DataFrame:
+    """Daily engine-on hours per device of clean telemetry."""
+    totals = (rows.where((F.col("type") == "ig_on") & F.col("duration").isNotNull())
+              .groupBy(F.col("operation_unit").alias("airport"), "day", "dev_id")
+              .agg(F.sum("duration").alias("seconds")))
+    return totals.select("airport", "day", "dev_id", device_type("dev_id").alias("device_type"),
+                         fuel_type("dev_id").alias("fuel"), (F.col("seconds") / 3600.0).alias("hours"))
+
+
+def clean_rows(out: str) -> str:
+    """Where a job that keeps daily totals in ``out`` keeps the rows behind them."""
+    return out.rstrip("/") + "-rows"
 
 
 def ignition_hours_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
@@ -119,14 +114,12 @@ def ignition_hours_stream(spark: SparkSession, source: str, out: str, checkpoint
                           available_now: bool = True):
     """Running daily engine-on hours per device from streamed telemetry."""
     clean = normalize_telemetry(read_stream(spark, source, EQUIP_LOGS, max_files_per_trigger))
-    totals = (clean.where((F.col("type") == "ig_on") & F.col("duration").isNotNull())
-              .groupBy(F.col("operation_unit").alias("airport"), "day", "dev_id")
-              .agg(F.sum("duration").alias("seconds")))
-    rows = totals.select("airport", "day", "dev_id", device_type("dev_id").alias("device_type"),
-                         fuel_type("dev_id").alias("fuel"), (F.col("seconds") / 3600.0).alias("hours"))
-    keys = ["airport", "day", "dev_id"]
-    builder = rows.writeStream.outputMode("update").foreachBatch(merge_daily_totals(keys, out))
-    return _run(builder, checkpoint, available_now)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        days = append_new(batch, clean_rows(out), "log_id")
+        write_partitions(ignition_hours(read_days(batch.sparkSession, clean_rows(out), batch.schema, days)),
+                         out, ["day"])
+    return _run(clean.writeStream.foreachBatch(update), checkpoint, available_now)
 
 
 def overspeed_counts_stream(spark: SparkSession, source: str, equipment: DataFrame, out: str,
@@ -136,23 +129,20 @@ def overspeed_counts_stream(spark: SparkSession, source: str, equipment: DataFra
 
     Events count on the day of ``start_time`` however late they are logged;
     a violation delivered twice counts once.  Device labels come from the
-    static device master, joined to each batch's updated counts in the sink.
+    static device master.
     """
-    feed = drop_resent(read_stream(spark, source, VIOLATIONS, max_files_per_trigger),
-                       "log_date", "violation_id")
-    counts = (feed.where(norm_type("type") == "overspeed")
-              .groupBy("airport", F.to_date("start_time").alias("day"), "dev_id")
-              .agg(F.count(F.lit(1)).alias("events")))
-    labels = F.broadcast(device_labels(equipment))
-    keys = ["airport", "day", "dev_id"]
-    merge = merge_daily_totals(keys, out)
-
-    def labelled(batch: DataFrame, batch_id: int) -> None:
-        merge(batch.join(labels, "dev_id", "left")
-              .select("airport", "day", "dev_id", "equipment", "ownership", "category", "events"),
-              batch_id)
-    builder = counts.writeStream.outputMode("update").foreachBatch(labelled)
-    return _run(builder, checkpoint, available_now)
+    feed = read_stream(spark, source, VIOLATIONS, max_files_per_trigger)
+    events = feed.withColumn("day", F.to_date("start_time")).where(norm_type("type") == "overspeed")
+    labels = device_labels(equipment)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        days = append_new(batch, clean_rows(out), "violation_id")
+        counts = (read_days(batch.sparkSession, clean_rows(out), batch.schema, days)
+                  .groupBy("airport", "day", "dev_id").agg(F.count(F.lit(1)).alias("events")))
+        write_partitions(counts.join(labels, "dev_id", "left")
+                         .select("airport", "day", "dev_id", "equipment", "ownership", "category", "events"),
+                         out, ["day"])
+    return _run(events.writeStream.foreachBatch(update), checkpoint, available_now)
 
 
 # ---------------------------------------------------------------- readers

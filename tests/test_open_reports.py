@@ -107,6 +107,7 @@ def test_state_summary_matches_brute_force(spark):
         brute[key][0] += 1
         brute[key][1] += on
         brute[key][2] += off
-    expected = {k: (v[0], pytest.approx(v[1]), pytest.approx(v[2])) for k, v in brute.items()
+    figure = lambda hours: pytest.approx(hours) if hours > 0.01 else None
+    expected = {k: (v[0], figure(v[1]), figure(v[2])) for k, v in brute.items()
                 if v[1] > 0.01 or v[2] > 0.01}
     assert got == expected

@@ -8,9 +8,10 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from tarmac.plans import extracts, ignition, marts, violations
+from tarmac.plans import activity, extracts, ignition, marts, violations
 from tarmac.sources import ingest
-from tarmac.sources.schemas import FLIGHTS
+from tarmac.sources.schemas import EQUIP_LOGS, FLIGHTS
+from tarmac.sources.sinks import replace_partitions
 from tarmac.sources.tables import Tables, read_table
 from tarmac.streaming import telemetry as st
 
@@ -154,3 +155,41 @@ def test_stream_counts_each_violation_once(spark, sf):
     st.overspeed_counts_stream(spark, feed, eq, folder + "/counts", folder + "/ckpt", max_files_per_trigger=1)
     got = st.read_overspeed_counts(spark, folder + "/counts")
     assert rows_of(got) == rows_of(violations.overspeed_events(v, eq).select(*got.columns))
+
+
+def test_late_first_delivery_is_kept_and_late_copy_counts_once(spark):
+    # made-up telemetry: row 2 first arrives days behind row 1, whose copy comes last
+    base = {f.name: None for f in EQUIP_LOGS.fields}
+    def row(log_id, day, arrived):
+        return dict(base, log_id=log_id, dev_id="GH_AP_XBFL_0001", operation_unit=4, type="Ig_ON ", duration=3600,
+                    f_log_date=dt.datetime(2024, 3, day, 8), s_log_date=dt.datetime(2024, 3, arrived, 9),
+                    assigned=0, activity_completed=1)
+    folder = scratch()
+    for rows in ([row(1, 5, 5)], [row(2, 2, 2)], [row(1, 5, 5), row(3, 5, 9)]):
+        spark.createDataFrame(rows, EQUIP_LOGS).write.mode("append").parquet(folder + "/feed")
+        st.ignition_hours_stream(spark, folder + "/feed", folder + "/hours", folder + "/ckpt")
+    got = {(r["day"].day, r["hours"]) for r in st.read_ignition_hours(spark, folder + "/hours").collect()}
+    assert got == {(2, 1.0), (5, 2.0)}
+
+
+def test_quarantine_keeps_other_days(spark):
+    base = {f.name: None for f in FLIGHTS.fields}
+    folder = scratch()
+    for day in (1, 2):  # made-up visits at an unknown airport
+        bad = dict(base, log_id=day, operation_unit=99, airline="Test Air", sta=dt.datetime(2024, 3, day, 9))
+        ingest.ingest_flights(spark.createDataFrame([bad], FLIGHTS), folder + "/clean", folder + "/quarantine")
+    assert {r["log_id"] for r in spark.read.parquet(folder + "/quarantine").collect()} == {1, 2}
+
+
+def test_full_rebuild_empties_days_that_lost_their_rows(spark):
+    out = scratch() + "/table"
+    rows = spark.createDataFrame([(1, dt.date(2024, 3, 1)), (2, dt.date(2024, 3, 9))], "v int, day date")
+    replace_partitions(rows, out, ["day"])
+    assert [r["v"] for r in replace_partitions(rows.where("v = 1"), out, ["day"]).collect()] == [1]
+
+
+def test_every_visit_side_votes_once(spark):
+    ta = Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd")).turn_activity
+    rows = activity.activity_deadline_status(ta).join(activity.turnaround_visits(ta), "flight_pk", "left_semi")
+    votes = activity.turn_status_card(ta).agg(F.sum("visits")).first()[0]
+    assert votes == rows.select("flight_pk", "side").distinct().count()
