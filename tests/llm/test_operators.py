@@ -45,8 +45,14 @@ def test_plan_is_complete_and_tight():
     used = {n: sum(times * content[n] for times, content in plan) for n in counts}
     assert used == counts
     assert all(sum(n * k for n, k in content.items()) <= 100 for _, content in plan)
-    least = max(-(-sum(n * k for n, k in counts.items()) // 100), sum(k for n, k in counts.items() if n > 50))
-    assert sum(times for times, _ in plan) <= least + 2
+    room = []  # what first fit, longest first, leaves free in each sequence
+    for n in sorted(itertools.chain(*([n] * k for n, k in counts.items())), reverse=True):
+        at = next((i for i, free in enumerate(room) if free >= n), None)
+        if at is None:
+            room.append(100 - n)
+        else:
+            room[at] -= n
+    assert sum(times for times, _ in plan) <= len(room)
 
 
 def test_packed_pieces_hold_every_text(spark):
