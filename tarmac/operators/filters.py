@@ -7,6 +7,7 @@ Parquet scan; empty or missing arguments leave a filter out.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,28 +57,33 @@ def _ts(value) -> Column:
     return F.lit(str(value)).cast("timestamp_ntz")
 
 
+def in_range(name: str, lo, hi) -> Column:
+    """The column lies in the half-open range ``[lo, hi)``; a None bound is open.
+    NULL for a missing time."""
+    above = F.col(name) >= _ts(lo) if lo is not None else F.col(name).isNotNull()
+    return above & (F.col(name) < _ts(hi)) if hi is not None else above
+
+
 def any_in_range(cols: list[str], lo, hi) -> Column:
-    """Any of ``cols`` lies in the half-open range ``[lo, hi)``."""
-    cond = None
-    for c in cols:
-        term = (F.col(c) >= _ts(lo)) & (F.col(c) < _ts(hi))
-        cond = term if cond is None else cond | term
-    return F.coalesce(cond, F.lit(False))
+    """Any of ``cols`` lies in the half-open range ``[lo, hi)``.  Made of plain
+    comparisons, which reach the file scan."""
+    return reduce(Column.__or__, [in_range(c, lo, hi) for c in cols])
 
 
 def all_in_range(cols: list[str], lo, hi) -> Column:
     """All of ``cols`` lie in the half-open range ``[lo, hi)``."""
-    cond = None
-    for c in cols:
-        term = (F.col(c) >= _ts(lo)) & (F.col(c) < _ts(hi))
-        cond = term if cond is None else cond & term
-    return F.coalesce(cond, F.lit(False))
+    return reduce(Column.__and__, [in_range(c, lo, hi) for c in cols])
 
 
 def filter_date_range(df: DataFrame, cols: list[str], lo, hi, mode: str = "any") -> DataFrame:
-    """Rows with any (or all) listed timestamps within the inclusive days ``[lo, hi]``."""
-    lo_d = dt.date.fromisoformat(str(lo))
-    hi_d = dt.date.fromisoformat(str(hi)) + dt.timedelta(days=1)
+    """Rows with any (or all) listed timestamps within the inclusive days ``[lo, hi]``.
+
+    A None bound is open; without bounds every row stays.
+    """
+    if lo is None and hi is None:
+        return df
+    lo_d = None if lo is None else dt.date.fromisoformat(str(lo))
+    hi_d = None if hi is None else dt.date.fromisoformat(str(hi)) + dt.timedelta(days=1)
     test = any_in_range if mode == "any" else all_in_range
     return df.where(test(cols, lo_d, hi_d))
 

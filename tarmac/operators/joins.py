@@ -1,7 +1,7 @@
 """Lookups against dimension tables.
 
-Dimensions are broadcast only after their row count has been checked
-against a bound; a dimension above the bound is joined with an ordinary
+Dimensions are broadcast only after their size has been checked
+against bounds; a dimension above them is joined with an ordinary
 shuffle join (and AQE may still convert it at run time).
 """
 
@@ -14,27 +14,20 @@ from ..functions.columns import REGISTRATION_AIRPORT, col
 
 # Largest dimension we are willing to ship to every executor.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 
 
-# Outcome of earlier size checks, per session, plan and input files.
-_SIZE_CHECKS: dict[tuple, bool] = {}
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                      max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only if it is within both bounds.
 
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it is cheap for small
-    dimensions and stops early for large ones, which then stay shuffle-joined.
-    Its outcome is remembered for the same plan over the same input files in
-    the same session, so a dimension used by several lookups is counted once;
-    new or rewritten files change the key and are counted again.
+    Rows and their size as text are added up in one parallel pass each time, so a
+    dimension that has grown since the last call is noticed.  Larger ones stay
+    shuffle-joined.
     """
-    key = (id(df.sparkSession), df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
-    small = _SIZE_CHECKS.get(key)
-    if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        _SIZE_CHECKS[key] = small
-    return F.broadcast(df) if small else df
+    size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
+    rows, size = df.agg(F.count(F.lit(1)), F.coalesce(size, F.lit(0))).first()
+    return F.broadcast(df) if rows <= max_rows and size <= max_bytes else df
 
 
 def aircraft_keys(aircraft: DataFrame) -> DataFrame:

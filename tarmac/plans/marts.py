@@ -194,7 +194,7 @@ def mart_backfill_job(spark: SparkSession, path: str, out: str | None = None,
 
 def pts_daily_marts_job(spark: SparkSession, path: str, out: str | None = None,
                         lo=None, hi=None) -> DataFrame:
-    status = pts_plans.build_status(Tables(spark, path))
+    status = pts_plans.build_status(Tables(spark, path), lo, hi)
     return pts_daily_marts(status, _mart_dir(spark, "pts", out), lo, hi)
 
 

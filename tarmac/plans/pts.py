@@ -15,6 +15,7 @@ from pyspark.sql.types import DoubleType, MapType, StringType, StructField, Stru
 from ..functions.columns import (add_minutes, minutes_between, normalize_body_type,
                                  reporting_flight_type, route_class, round_even)
 from ..operators.aggregates import status_share
+from ..operators.filters import filter_date_range
 from ..operators.joins import (active_handler_airlines, bounded_broadcast, join_aircraft,
                                join_bay_type)
 from ..sources.tables import Tables
@@ -156,10 +157,14 @@ def service_status(spans: DataFrame, polarity: str = "legacy") -> DataFrame:
     })
 
 
-def build_status(t: Tables) -> DataFrame:
-    """The judged services of all visits, with their visit dimensions."""
-    visits = schedule_visits(t.flights, t.aircraft, t.bays)
-    spans = service_spans(visits, service_rows(t.equip_logs), pts_templates(t.pts_config))
+def build_status(t: Tables, lo=None, hi=None) -> DataFrame:
+    """The judged services of all visits, with their visit dimensions; with
+    ``lo``/``hi`` of visits that came on block on those days (inclusive)."""
+    flights, logs = filter_date_range(t.flights, ["on_block_time"], lo, hi), t.equip_logs
+    if lo is not None or hi is not None:  # telemetry of other visits is dropped before any shuffle
+        chosen = flights.select(F.col("log_id").alias("flight_pk")).distinct()
+        logs = logs.join(bounded_broadcast(chosen), "flight_pk", "left_semi")
+    spans = service_spans(schedule_visits(flights, t.aircraft, t.bays), service_rows(logs), pts_templates(t.pts_config))
     return service_status(spans)
 
 

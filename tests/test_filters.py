@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
 from pyspark.sql import Row
 
 from tarmac.functions.columns import handler_id
-from tarmac.operators import filters
+from tarmac.operators import filters, joins
 
 
 def test_filter_scope_and_patterns(spark):
@@ -88,3 +89,16 @@ def test_scan_partitions_padded_or_not(spark, tmp_path):
     assert ids(scan_partitions(spark, base, 2024, "03")) == [1, 2, 3]
     assert ids(scan_partitions(spark, base, "2024", 3, "2")) == [3]
     assert ids(scan_partitions(spark, base, 2024)) == [1, 2, 3, 4]
+
+
+def test_grown_dimension_is_no_longer_broadcast(spark, tmp_path, capsys):
+    file = str(tmp_path / "dimension.parquet")
+
+    def hinted(rows, **bounds):
+        pd.DataFrame({"code": range(rows), "name": "x" * 50}).to_parquet(file)
+        joins.bounded_broadcast(spark.read.parquet(file), **bounds).explain(True)
+        return "strategy=broadcast" in capsys.readouterr().out
+    assert hinted(5, max_rows=10)
+    assert not hinted(1000, max_rows=10)
+    assert not hinted(1000, max_bytes=50_000)
+    assert hinted(0)

@@ -193,3 +193,15 @@ def test_every_visit_side_votes_once(spark):
     rows = activity.activity_deadline_status(ta).join(activity.turnaround_visits(ta), "flight_pk", "left_semi")
     votes = activity.turn_status_card(ta).agg(F.sum("visits")).first()[0]
     assert votes == rows.select("flight_pk", "side").distinct().count()
+
+
+def test_day_rebuilds_read_only_their_days(spark, sf, capsys):
+    t, lo, hi = Tables(spark, sf), "2024-03-05", "2024-03-06"
+    turnaround = marts.ta_plans.turnaround_visits_daily
+    cases = [(turnaround(t.flights, t.aircraft, t.bays, lo, hi), turnaround(t.flights, t.aircraft, t.bays), "day"),
+             (marts.pts_plans.build_status(t, lo, hi), marts.pts_plans.build_status(t), "on_block_time")]
+    for some, everything, day in cases:
+        expected = rows_of(everything.where(F.to_date(day).between(lo, hi)))
+        assert expected and rows_of(some) == expected
+        some.explain("formatted")
+        assert "GreaterThanOrEqual(on_block_time,2024-03-05" in capsys.readouterr().out
