@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tarmac.llm.common import filled, table
 
 SPACE = "▁"
-# Encoded words that a Python worker keeps, 60 MB or so.
+# Encoded parts that a Python worker keeps, 60 MB or so.
 WORDS_KEPT = 500_000
 NEVER = 1 << 62
 
@@ -33,9 +33,9 @@ def model_file() -> str:
 
 
 class PieceEncoder(dict):
-    """Token ids of words by the pieces and scores of a SentencePiece BPE model.
+    """Token ids of texts by the pieces and scores of a SentencePiece BPE model.
 
-    As a dictionary it maps a word, with the space before it, to its ids as 32-bit numbers.
+    As a dictionary it maps a part of a text, with the spaces before it, to its ids as 32-bit numbers.
     """
 
     def __init__(self, model: str):
@@ -51,6 +51,12 @@ class PieceEncoder(dict):
         ranked = sorted((i for i in ids if len(self.piece[i]) > 1), key=lambda i: (-m.get_score(i), i))
         self.rank = {self.piece[i]: r for r, i in enumerate(ranked, 1)}
         self.characters = {p for p in self.piece.values() if len(p) == 1}
+        # Letters and other characters are encoded apart, each with the spaces before them,
+        # unless the model has pieces that mix the two.
+        letters = re.escape("".join(sorted(filter(str.isalpha, self.characters))))
+        parts = re.compile(f" *(?:[{letters}]+|[^ {letters}]+)| +")
+        apart = all(parts.fullmatch(p.replace(SPACE, " ")) for p in self.piece.values())
+        self.split = (parts if apart else re.compile(" +[^ ]*")).findall
         self.unknown = re.compile("([^%s]+)" % re.escape("".join(sorted(self.characters))))
         self.parts: dict[str, tuple[str, str]] = {}
         self.automaton = ahocorasick.Automaton()
@@ -111,31 +117,25 @@ class PieceEncoder(dict):
         out.reverse()
         return out
 
-    def __missing__(self, word: str) -> bytes:
-        text = word.replace(" ", SPACE)
+    def __missing__(self, part: str) -> bytes:
+        text = part.replace(" ", SPACE)
         if self.characters.issuperset(text):
             ids = self.encode_known(text)
         else:  # characters outside the vocabulary are spelt as bytes
             ids = []
-            for i, part in enumerate(self.unknown.split(text)):
-                ids += [self.bytes[b] for b in part.encode()] if i % 2 else self.encode_known(part)
+            for i, run in enumerate(self.unknown.split(text)):
+                ids += [self.bytes[b] for b in run.encode()] if i % 2 else self.encode_known(run)
         found = array("i", ids).tobytes()
         if len(self) >= WORDS_KEPT:
             self.clear()
         if len(self.follows) > 2 * WORDS_KEPT:
             self.follows.clear()
-        self[word] = found
+        self[part] = found
         return found
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text as 32-bit numbers, without an end id."""
-        if not text:
-            return b""
-        if "  " in text or text[0] == " " or text[-1] == " " or SPACE in text:
-            words = re.findall(r" +[^ ]*", " " + text.replace(SPACE, " "))
-        else:
-            words = [" " + word for word in text.split(" ")]
-        return b"".join(map(self.__getitem__, words))
+        return b"".join(map(self.__getitem__, self.split(" " + text.replace(SPACE, " ")))) if text else b""
 
 
 @functools.cache
