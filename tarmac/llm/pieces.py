@@ -16,6 +16,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ from tarmac.llm.common import filled, table
 SPACE = "▁"
 # Encoded parts that a Python worker keeps, 60 MB or so.
 WORDS_KEPT = 500_000
+# Documents whose ids are held at a time.
+ROWS = 200
 NEVER = 1 << 62
 
 
@@ -32,6 +36,12 @@ def model_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+@functools.cache
+def library(model: str) -> sentencepiece.SentencePieceProcessor:
+    """The sentencepiece library's own view of a model file."""
+    return sentencepiece.SentencePieceProcessor(model_file=model)
+
+
 class PieceEncoder(dict):
     """Token ids of texts by the pieces and scores of a SentencePiece BPE model.
 
@@ -40,9 +50,7 @@ class PieceEncoder(dict):
 
     def __init__(self, model: str):
         import ahocorasick
-        import sentencepiece
-        self.model = sentencepiece.SentencePieceProcessor(model_file=model)
-        m = self.model
+        m = self.model = library(model)
         ids = [i for i in range(m.get_piece_size())
                if not (m.is_control(i) or m.is_unknown(i) or m.is_byte(i) or m.is_unused(i))]
         self.piece = {i: m.id_to_piece(i) for i in ids}
@@ -144,29 +152,37 @@ def encoder(model: str) -> PieceEncoder:
     return PieceEncoder(model)
 
 
-def encode(docs: DataFrame, model: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+def encode(docs: DataFrame, model: str, key: str = "doc_id", text: str = "text", decoded: bool = False) -> DataFrame:
     """Each document's ``key`` and ``ids``, closed by the model's end id.
 
     Equal to the sentencepiece library's own encoding.  Null and empty texts have
-    the end id alone.
+    the end id alone.  ``decoded`` adds the text that the library decodes from the ids,
+    which saves sending them to Python again.
     """
-    def encoded(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = encoder(model)
         end = array("i", [pieces.model.eos_id()]).tobytes()
-        for frame in frames:
-            yield pd.DataFrame({"id": frame["id"],
-                                "ids": [np.frombuffer(pieces.encode(t) + end, "int32") for t in frame["content"]]})
+        for batch in batches:
+            for start in range(0, len(batch), ROWS):
+                rows = batch.slice(start, ROWS)
+                found = [np.frombuffer(pieces.encode(t) + end, "int32") for t in rows["content"].to_pylist()]
+                ends = np.cumsum([0, *map(len, found)], dtype="int32")
+                out = {"id": rows["id"], "ids": pa.ListArray.from_arrays(ends, np.concatenate(found))}
+                if decoded:
+                    out["decoded"] = pa.array([pieces.model.decode(ids.tolist()) for ids in found], "string")
+                yield pa.RecordBatch.from_pydict(out)
 
     kind = docs.schema[key].dataType.simpleString()
     return (docs.select(F.col(key).alias("id"), filled(text).alias("content"))
-            .mapInPandas(encoded, f"id {kind}, ids array<int>").withColumnRenamed("id", key))
+            .mapInArrow(encoded, f"id {kind}, ids array<int>" + ", decoded string" * decoded)
+            .withColumnRenamed("id", key))
 
 
 def decode(encoded: DataFrame, model: str, ids: str = "ids") -> DataFrame:
     """Add ``decoded``, the text that the ids stand for."""
     @F.pandas_udf("string")
     def text(rows: pd.Series) -> pd.Series:
-        decode_ids = encoder(model).model.decode
+        decode_ids = library(model).decode
         return pd.Series([decode_ids(row.tolist()) for row in rows])
 
     return encoded.withColumn("decoded", text(ids))
@@ -174,8 +190,7 @@ def decode(encoded: DataFrame, model: str, ids: str = "ids") -> DataFrame:
 
 def piece_digests(spark: SparkSession, path: str) -> DataFrame:
     """Number and digest of every document's ids, and digest of the text decoded from them."""
-    model = model_file()
-    return decode(encode(table(spark, path, "documents"), model), model).select(
+    return encode(table(spark, path, "documents"), model_file(), decoded=True).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -78,9 +78,13 @@ def test_pieces_equal_the_library(spark):
         "".join(random.choice("abeinorst  \n,é") for _ in range(random.randint(0, 60))) for _ in range(500)]
     for text in texts:
         assert encoder.encode(text) == np.array(encoder.model.encode(text), "int32").tobytes(), text
-    rows = pieces.decode(pieces.encode(documents(spark, ODD), pieces.model_file()), pieces.model_file()).collect()
+    encoded = pieces.encode(documents(spark, ODD), pieces.model_file(), decoded=True)
+    rows = pieces.decode(encoded.withColumnRenamed("decoded", "at_once"), pieces.model_file()).collect()
+    assert len(rows) == len(ODD)
     for r in rows:
-        assert r["decoded"] == encoder.model.decode(encoder.model.encode(ODD[r["doc_id"]] or ""))
+        expected = encoder.model.encode(ODD[r["doc_id"]] or "")
+        assert r["ids"] == [*expected, encoder.model.eos_id()]
+        assert r["decoded"] == r["at_once"] == encoder.model.decode(expected)
 
 
 def test_edited_counts_equal_a_new_count(spark, monkeypatch):
