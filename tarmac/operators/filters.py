@@ -7,6 +7,7 @@ Parquet scan; empty or missing arguments leave a filter out.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -95,6 +96,32 @@ def filter_operating_day(df: DataFrame, cols: list[str], as_of, days_back: int =
     return df.where(any_in_range(cols, day - dt.timedelta(days=days_back), day + dt.timedelta(days=1)))
 
 
+@dataclass(frozen=True)
+class Scope:
+    """What a report covers: one airport, some airlines, flights and devices whose names
+    match a regular expression, and the days from ``lo`` to ``hi``.  Unset parts cover all."""
+
+    airport: int | None = None
+    airlines: tuple[str, ...] = ()
+    flight: str | None = None
+    device: str | None = None
+    lo: str | dt.date | None = None
+    hi: str | dt.date | None = None
+
+    def visits(self, flights: DataFrame, time: str = "on_block_time") -> DataFrame:
+        """The visits in scope; ``time`` tells their day.  Devices play no part."""
+        rows = filter_scope(flights, self.airport, "operation_unit", list(self.airlines), flight_pattern=self.flight)
+        return filter_date_range(rows, [time], self.lo, self.hi)
+
+    def events(self, violations: DataFrame) -> DataFrame:
+        """The device events in scope, by their start.  Airlines and flights play no part."""
+        rows = filter_scope(violations, self.airport, device_pattern=self.device)
+        return filter_date_range(rows, ["start_time"], self.lo, self.hi)
+
+
+EVERYTHING = Scope()
+
+
 # Activity selections used by the equipment and service-schedule reports.
 SERVICE_PRESETS = ("pts", "served", "served_strict", "assigned")
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import (carrier, clean_text_columns, normalize_body_type,
                                  route_class, round_even, terminal)
+from ..operators.filters import EVERYTHING, Scope
 from ..operators.joins import join_aircraft
 from ..sources.tables import Tables
 
@@ -225,41 +226,42 @@ def otp_stage(flights: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs
 
-def otp_flags_job(spark: SparkSession, path: str) -> DataFrame:
-    return otp_flags(Tables(spark, path).flights)
+def otp_flags_job(spark: SparkSession, path: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return otp_flags(scope.visits(Tables(spark, path).flights))
 
 
-def otp_by_airline_job(spark: SparkSession, path: str) -> DataFrame:
-    return otp_by_airline(Tables(spark, path).flights)
+def otp_by_airline_job(spark: SparkSession, path: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return otp_by_airline(scope.visits(Tables(spark, path).flights))
 
 
-def otp_airport_average_job(spark: SparkSession, path: str) -> DataFrame:
-    return otp_airport_average(Tables(spark, path).flights)
+def otp_airport_average_job(spark: SparkSession, path: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return otp_airport_average(scope.visits(Tables(spark, path).flights))
 
 
-def otp_by_body_type_job(spark: SparkSession, path: str) -> DataFrame:
+def otp_by_body_type_job(spark: SparkSession, path: str, scope: Scope = EVERYTHING) -> DataFrame:
     t = Tables(spark, path)
-    return otp_by_body_type(t.flights, t.aircraft)
+    return otp_by_body_type(scope.visits(t.flights), t.aircraft)
 
 
-def otp_by_route_class_job(spark: SparkSession, path: str) -> DataFrame:
-    return otp_by_route_class(Tables(spark, path).flights)
+def otp_by_route_class_job(spark: SparkSession, path: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return otp_by_route_class(scope.visits(Tables(spark, path).flights))
 
 
-def otp_by_route_pair_job(spark: SparkSession, path: str) -> DataFrame:
-    return otp_by_route_pair(Tables(spark, path).flights)
+def otp_by_route_pair_job(spark: SparkSession, path: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return otp_by_route_pair(scope.visits(Tables(spark, path).flights))
 
 
-def otp_by_block_hour_job(spark: SparkSession, path: str) -> DataFrame:
-    return otp_by_block_hour(Tables(spark, path).flights)
+def otp_by_block_hour_job(spark: SparkSession, path: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return otp_by_block_hour(scope.visits(Tables(spark, path).flights))
 
 
-def otp_by_movement_hour_job(spark: SparkSession, path: str) -> DataFrame:
-    return otp_by_movement_hour(Tables(spark, path).flights)
+def otp_by_movement_hour_job(spark: SparkSession, path: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return otp_by_movement_hour(scope.visits(with_runway_times(Tables(spark, path).flights), "arr"))
 
 
-def otp_by_flight_job(spark: SparkSession, path: str, carrier_prefix: str | None = None) -> DataFrame:
-    return otp_by_flight(Tables(spark, path).flights, carrier_prefix)
+def otp_by_flight_job(spark: SparkSession, path: str, carrier_prefix: str | None = None,
+                      scope: Scope = EVERYTHING) -> DataFrame:
+    return otp_by_flight(scope.visits(with_runway_times(Tables(spark, path).flights), "arr"), carrier_prefix)
 
 
 def otp_flight_daily_job(spark: SparkSession, path: str, airline: str | None = None,
@@ -278,6 +280,6 @@ def otp_flight_daily_job(spark: SparkSession, path: str, airline: str | None = N
     return otp_flight_daily(flights, airline, lo, hi)
 
 
-def otp_delay_detail_job(spark: SparkSession, path: str) -> DataFrame:
+def otp_delay_detail_job(spark: SparkSession, path: str, scope: Scope = EVERYTHING) -> DataFrame:
     t = Tables(spark, path)
-    return otp_delay_detail(t.flights, t.aircraft)
+    return otp_delay_detail(scope.visits(t.flights), t.aircraft)

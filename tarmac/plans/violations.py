@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import CATEGORY_LABELS, OWNERSHIP_LABELS, code_label, device_type, norm_type
 from ..operators.aggregates import top_k
+from ..operators.filters import EVERYTHING, Scope
 from ..operators.joins import bounded_broadcast, equipment_master
 from ..sources.tables import Tables
 
@@ -62,19 +63,19 @@ def overspeed_top(events: DataFrame, k: int = 5) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs
 
-def overspeed_devices_job(spark: SparkSession, path: str) -> DataFrame:
-    return overspeed_devices(Tables(spark, path).violations)
+def overspeed_devices_job(spark: SparkSession, path: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return overspeed_devices(scope.events(Tables(spark, path).violations))
 
 
-def overspeed_by_hour_job(spark: SparkSession, path: str) -> DataFrame:
-    return overspeed_by_hour(Tables(spark, path).violations)
+def overspeed_by_hour_job(spark: SparkSession, path: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return overspeed_by_hour(scope.events(Tables(spark, path).violations))
 
 
-def overspeed_events_job(spark: SparkSession, path: str) -> DataFrame:
+def overspeed_events_job(spark: SparkSession, path: str, scope: Scope = EVERYTHING) -> DataFrame:
     t = Tables(spark, path)
-    return overspeed_events(t.violations, t.equipment)
+    return overspeed_events(scope.events(t.violations), t.equipment)
 
 
-def overspeed_top_job(spark: SparkSession, path: str) -> DataFrame:
+def overspeed_top_job(spark: SparkSession, path: str, scope: Scope = EVERYTHING) -> DataFrame:
     t = Tables(spark, path)
-    return overspeed_top(overspeed_events(t.violations, t.equipment))
+    return overspeed_top(overspeed_events(scope.events(t.violations), t.equipment))
