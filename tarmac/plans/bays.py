@@ -25,6 +25,9 @@ PARKING_MIN = 240
 
 STAY_COLUMNS = ["log_id", "day", "airport", "bay", "terminal", "flight_type", "body_type",
                 "stay_start", "stay_end", "stay_min"]
+# What the timeline shows of a visit beside its stay.
+VISIT_COLUMNS = ["airline", "flight_number_arrival", "flight_number_departure", "from_airport_iata_code",
+                 "to_airport_iata_code"]
 
 
 def _split_days(df: DataFrame, start: str, end: str) -> DataFrame:
@@ -45,11 +48,12 @@ def _visit_dims(df: DataFrame, aircraft: DataFrame) -> DataFrame:
     return df.withColumns({"airport": F.col("operation_unit"), "terminal": terminal("terminal_arrival")})
 
 
-def bay_actual_stays(flights: DataFrame, aircraft: DataFrame) -> DataFrame:
+def bay_actual_stays(flights: DataFrame, aircraft: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Stays by block times; ``keep`` names further columns of ``flights`` that stay with them."""
     df = clean_text_columns(flights).where(F.col("bay").isNotNull())
     df = repair_block_times(df, "bay", "_on", "_off")
     df = df.where(F.col("_on").isNotNull() & F.col("_off").isNotNull())
-    return _split_days(_visit_dims(df, aircraft), "_on", "_off").select(*STAY_COLUMNS)
+    return _split_days(_visit_dims(df, aircraft), "_on", "_off").select(*STAY_COLUMNS, *keep)
 
 
 def planned_bays(flights: DataFrame, bay_plans: DataFrame) -> DataFrame:
@@ -94,14 +98,15 @@ def bay_resolved_stays(buffered: DataFrame) -> DataFrame:
     df = buffered.withColumn("stay_end", F.when(nxt < F.col("stay_end"), nxt).otherwise(F.col("stay_end")))
     df = df.where(F.col("stay_end") > F.col("stay_start"))
     df = df.where(~((F.col("airport") == REGISTRATION_AIRPORT) & F.col("terminal").isin("F", "X", "Z")))
-    return df.withColumn("stay_min", minutes_between("stay_start", "stay_end")).select(*STAY_COLUMNS)
+    return df.withColumn("stay_min", minutes_between("stay_start", "stay_end")).drop("buffer_min", "tail_min")
 
 
-def bay_timeline(resolved: DataFrame, flights: DataFrame, airports: DataFrame, bays: DataFrame) -> DataFrame:
-    visit = flights.select("log_id", "airline", "flight_number_arrival", "flight_number_departure",
-                           "from_airport_iata_code", "to_airport_iata_code")
-    df = join_route_cities(resolved.where(F.col("body_type").isNotNull()).join(visit, "log_id", "inner"),
-                           airports)
+def bay_timeline(flights: DataFrame, aircraft: DataFrame, airports: DataFrame, bays: DataFrame) -> DataFrame:
+    """Resolved stays with flight numbers, cities and bay type; flights are read once."""
+    flights = flights.withColumn("visit", F.struct(*VISIT_COLUMNS))  # as recorded, before texts are cleaned
+    resolved = bay_resolved_stays(bay_buffers(bay_actual_stays(flights, aircraft, keep=("visit",))))
+    df = resolved.where(F.col("body_type").isNotNull()).select(*STAY_COLUMNS, "visit.*")
+    df = join_route_cities(df, airports)
     df = join_bay_type(df, bays)
     return df.select("log_id", "day", "airport", "bay", "bay_type", "terminal", "airline",
                      "flight_number_arrival", "flight_number_departure", "body_type", "from_city",
@@ -197,7 +202,7 @@ def bay_resolved_stays_job(spark: SparkSession, path: str) -> DataFrame:
 
 def bay_timeline_job(spark: SparkSession, path: str) -> DataFrame:
     t = Tables(spark, path)
-    return bay_timeline(_resolved(t), t.flights, t.airports, t.bays)
+    return bay_timeline(t.flights, t.aircraft, t.airports, t.bays)
 
 
 def bay_utilization_job(spark: SparkSession, path: str) -> DataFrame:
