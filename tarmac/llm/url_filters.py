@@ -1,6 +1,7 @@
 """Allow and block rules for pages, extended to all addresses of a page.
 
-Addresses joined by redirects or canonical links name the same page.  Where no rule
+Addresses joined by redirects or canonical links name the same page, and so do those that
+differ only in scheme, query, fragment, a leading ``www.`` or ``m.`` or a final ``/`` or ``.html``.  Where no rule
 speaks for an address itself, it is blocked if any address of its page is.  A rule of
 its own always decides, so an explicit allow outweighs a block taken over from an alias.
 """
@@ -58,15 +59,33 @@ def declared_links(pages: DataFrame, url: str = "url", html: str = "html") -> Da
             .where("source is not null and target like '%://%'"))
 
 
-def filter_urls(pages: DataFrame, redirects: DataFrame, rules: list[tuple[str, str, str]] = RULES,
+def same_page(addresses: DataFrame, url: str = "url") -> DataFrame:
+    """Links from each address to the smallest one that names the same page: (source, target).
+
+    Scheme, query, fragment, a leading ``www.`` or ``m.`` and a final ``/`` or ``.html`` make no other page.
+    """
+    host, path = parts(F.col(url))
+    page = F.concat(F.regexp_replace(host, r"^(www|m)\.", ""), F.regexp_replace(path, r"(/+|\.html)$", ""))
+    named = addresses.where(host != "").select(F.col(url).alias("source"), page.alias("page")).distinct()
+    first = named.groupBy("page").agg(F.min("source").alias("target"), F.max("source").alias("last"))
+    return named.join(first.where("target != last"), "page").where("source != target").select("source", "target")
+
+
+def filter_urls(pages: DataFrame, redirects: DataFrame | None = None, rules: list[tuple[str, str, str]] = RULES,
                 url: str = "url", html: str = "html") -> DataFrame:
     """Judge every page's address: adds ``host``, ``path``, ``rule`` and ``verdict``.
 
-    ``redirects`` (source, target) is the crawl's redirect log; links that the pages
-    declare are added.  ``verdict`` is the rule's, else block if an address joined by
-    links is blocked by a rule, else allow.  Null addresses fit no rule, have no alias and are allowed.
+    ``redirects`` (source, target) is the crawl's redirect log, if there is one; links that the
+    pages declare and those between addresses of one page are added.  ``verdict`` is the rule's, else block if an
+    address joined by links is blocked by a rule, else allow.  Null addresses fit no rule, have no alias and are allowed.
     """
-    links = redirects.select("source", "target").unionByName(declared_links(pages, url, html))
+    links = declared_links(pages, url, html)
+    if redirects is not None:
+        links = links.unionByName(redirects.select("source", "target"))
+    links = stored(links, "url-links")
+    addresses = (pages.select(F.col(url).alias("url"))
+                 .union(links.select("source")).union(links.select("target")))
+    links = stored(links.unionByName(same_page(addresses)), "url-links")
     groups = stored(components(links).where("component is not null"), "url-groups")
     blocked = judged(groups, rules, "node").where("ruling = 'block'").select("component").distinct()
     aliases = groups.join(blocked, "component").select(F.col("node").alias("__node"), F.lit("block").alias("__taken"))

@@ -159,6 +159,17 @@ def test_url_verdicts(spark):
         8: ("x.net", "/es/", "net/es/", "block")}
 
 
+def test_addresses_of_one_page_share_a_verdict(spark):
+    urls = ["http://x.org/a?id=1", "https://www.x.org/a#top", "http://m.x.org/a.html", "http://x.org/b", "http://y.org", "http://y.org/?q"]
+    urls += [f"http://hub.org/?visit={i}" for i in range(300)]
+    pages = spark.createDataFrame([(i, u, None) for i, u in enumerate(urls)], "page_id long, url string, html string")
+    redirects = spark.createDataFrame([("http://m.x.org/a/", "http://z.net/es/"), ("https://www.hub.org", "http://z.net/fr/")],
+                                      "source string, target string")
+    verdicts = lambda found: {r["page_id"] for r in found.where("verdict = 'block'").collect()}
+    assert verdicts(url_filters.filter_urls(pages, redirects)) == {0, 1, 2, *range(6, 306)}
+    assert verdicts(url_filters.filter_urls(pages)) == set()
+
+
 def test_licence_notices(spark):
     filler = [" ".join(random.choice(["sun", "rain", "wind", "snow", "fog"]) for _ in range(12)) for _ in range(80)]
     docs = documents(spark, filler + ["one\nReleased under the MIT license", None, "", "a license to fish"])
