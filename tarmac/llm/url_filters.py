@@ -26,6 +26,7 @@ RULES = [
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
 REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\burl\s*=\s*["']?([^"'\s>]+)"""
+BASE = r"""(?is)<base\b[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
 
 
 def parts(url: Column) -> tuple[Column, Column]:
@@ -52,11 +53,41 @@ def judged(urls: DataFrame, rules: list[tuple[str, str, str]], url: str = "url")
     return split.withColumn("best", best).select(*split.columns, "best.rule", "best.ruling")
 
 
+def resolved(target: Column, base: Column) -> Column:
+    """The absolute address that ``target`` means on a page at ``base``; null if it is no web address."""
+    plain = F.regexp_extract(base, "^[^?#]*", 0)
+    site = F.regexp_extract(base, "^[^:/?#]+://[^/?#]*", 0)
+    folder = F.when(plain == site, F.concat(site, F.lit("/"))).otherwise(F.regexp_extract(plain, "^.*/", 0))
+    whole = (F.when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), target)
+             .when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*:") | (site == ""), None)
+             .when(target.startswith("//"), F.concat(F.regexp_extract(site, "^[^:]+:", 0), target))
+             .when(target.startswith("/"), F.concat(site, target))
+             .when(target.startswith("?"), F.concat(plain, target))
+             .when(target.startswith("#"), F.concat(F.regexp_extract(base, "^[^#]*", 0), target))
+             .otherwise(F.concat(folder, target)))
+    # Steps to the same folder (.) or the one above (..) are taken out of the path.
+    split = r"^([^:]+://[^/?#]*)([^?#]*)(.*)$"
+    path = F.regexp_replace(F.regexp_extract(whole, split, 2), r"/(\.\.?)$", "/$1/")
+    steps = F.aggregate(F.split(path, "/"), F.array().cast("array<string>"), lambda found, step: (
+        F.when(step == "..", F.slice(found, 1, F.greatest(F.size(found) - 1, F.lit(1))))
+        .when(step == ".", found).otherwise(F.concat(found, F.array(step)))))
+    return F.when(whole.rlike(r"^[^?#]*/\.\.?(/|[?#]|$)"), F.concat(
+        F.regexp_extract(whole, split, 1), F.array_join(steps, "/"), F.regexp_extract(whole, split, 3))).otherwise(whole)
+
+
 def declared_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """Absolute canonical links and refresh redirects that pages declare: (source, target)."""
-    targets = F.array(*[F.regexp_extract(html, pattern, 1) for pattern in (CANONICAL, REFRESH)])
-    return (pages.select(F.col(url).alias("source"), F.explode(targets).alias("target"))
-            .where("source is not null and target like '%://%'"))
+    """Canonical links and refresh redirects that pages declare, as absolute addresses: (source, target).
+
+    A relative target counts from the page's ``base`` element, if it has one, else from its own address.
+    """
+    canonical, refresh, base = (F.regexp_extract(html, pattern, 1) for pattern in (CANONICAL, REFRESH, BASE))
+    found = (pages.where((canonical != "") | (refresh != ""))
+             .select(F.col(url).alias("source"), base.alias("base"), F.explode(F.array(canonical, refresh)).alias("target"))
+             .where("source is not null and target != ''"))
+    start = F.when(F.col("base") == "", F.col("source")).otherwise(
+        F.coalesce(resolved(F.col("base"), F.col("source")), "source"))
+    return (found.withColumn("base", start).select("source", resolved(F.col("target"), F.col("base")).alias("target"))
+            .where("target is not null"))
 
 
 def same_page(addresses: DataFrame, url: str = "url") -> DataFrame:

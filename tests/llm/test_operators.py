@@ -170,6 +170,20 @@ def test_addresses_of_one_page_share_a_verdict(spark):
     assert verdicts(url_filters.filter_urls(pages)) == set()
 
 
+def test_relative_links_count_from_the_page(spark):
+    page, base = "http://a.org/b/c/d?q=1#f", '<base target=x href="/z/y">'
+    cases = [("/es/1", "http://a.org/es/1"), ("e", "http://a.org/b/c/e"), ("../e/./f/..?x=/../", "http://a.org/b/e/?x=/../"),
+             ("../../../../e", "http://a.org/e"), ("//x.net/fr/", "http://x.net/fr/"), ("?p=2", "http://a.org/b/c/d?p=2"),
+             ("#top", "http://a.org/b/c/d?q=1#top"), ("https://x.net/es/", "https://x.net/es/"), ("mailto:x", None)]
+    rows = [(page, f'<link rel="canonical" href="{target}">') for target, _ in cases]
+    rows += [("http://a.org", '<meta http-equiv=refresh content="0; url=e">'), (page, base + '<link rel=canonical href=e>'),
+             ("no address", "<link rel=canonical href=/e>"), (None, "<link rel=canonical href=/e>"), (page, None)]
+    found = url_filters.declared_links(spark.createDataFrame(rows, "url string, html string").coalesce(1)).collect()
+    assert [r["target"] for r in found] == [*[t for _, t in cases if t], "http://a.org/e", "http://a.org/z/e"]
+    pages = spark.createDataFrame([("http://a.net/x", "<link rel=canonical href='/es/1'>")], "url string, html string")
+    assert [r["verdict"] for r in url_filters.filter_urls(pages).collect()] == ["block"]
+
+
 def test_licence_notices(spark):
     filler = [" ".join(random.choice(["sun", "rain", "wind", "snow", "fog"]) for _ in range(12)) for _ in range(80)]
     docs = documents(spark, filler + ["one\nReleased under the MIT license", None, "", "a license to fish"])
