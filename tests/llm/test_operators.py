@@ -192,6 +192,22 @@ def test_licence_notices(spark):
     assert [(r["doc_id"], r["paragraph"], r["family"]) for r in found] == [(80, 1, "MIT")]
 
 
+def test_licence_wordings_that_are_not_listed(spark):
+    random.seed(6)
+    prose = lambda n: " ".join(random.choice(["sun", "rain", "the", "of", "wind", "snow", "fog", "and", "work"]) for _ in range(n))
+    cases = [("SPDX-License-Identifier: LGPL-2.1-or-later", {"LGPL"}), ("This project is MIT licensed, see the file", {"MIT"}),
+             ("You can share it under the terms of the GPL v3 or later", {"GPL"}), ("Code license: Apache 2.0", {"Apache"}),
+             (f"{prose(300)} licensed under CC BY-SA 3.0 {prose(300)}", {"Creative Commons"}),
+             (f"{prose(90)} SPDX-License-Identifier: MIT {prose(90)} the GNU GPL v2 license {prose(50)}", {"MIT", "GPL"}),
+             ("Licensed under the Sunshine License", set()), ("A study of the MIT on rain", set()), (prose(500), set())]
+    docs = documents(spark, [text for text, _ in cases] + [prose(random.choice([12, 200])) for _ in range(100)])
+    model, threshold = licenses.train(docs)
+    found = {}
+    for r in licenses.find_licenses(docs, model, threshold).collect():
+        found.setdefault(r["doc_id"], set()).add(r["family"])
+    assert found == {i: families for i, (_, families) in enumerate(cases) if families}
+
+
 def test_nearest_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(top_k, "CELL", 40)
     monkeypatch.setattr(top_k, "BLOCK", 30)
