@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.common import filled, stored, table, without
+from tarmac.llm.common import filled, sized, stored, table, without
 
 SALTS = 32
 
@@ -63,8 +63,20 @@ def duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
 
 def drop_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with one row of each group of equal texts: the one with the largest key."""
-    return without(docs, duplicate_groups(docs, key, text).where("not kept").select(key), key)
+    """``docs`` with one row of each group of equal texts: the one with the largest key.
+
+    Of rows that repeat both key and text, as when a part of the table was loaded twice, one stays.
+    """
+    found = without(docs, duplicate_groups(docs, key, text).where("not kept").select(key), key)
+    repeated = stored(docs.groupBy(F.col(key).alias("__repeated")).count().where("count > 1").select("__repeated"),
+                      "repeated-keys")
+    if repeated.isEmpty():
+        return found
+    # Copies are combined within each task before the shuffle, so a row repeated very often stays cheap.
+    repeated, same = sized(repeated), F.col(key) == F.col("__repeated")
+    once = (found.join(repeated, same, "left_semi").withColumn("__content", filled(text))
+            .dropDuplicates([key, "__content"]).drop("__content"))
+    return found.join(repeated, same, "left_anti").unionByName(once)
 
 
 def exact_duplicates(spark: SparkSession, path: str) -> DataFrame:

@@ -100,16 +100,16 @@ def train(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> Quali
 
     The sample is drawn by a hash of the document's number, so it is the same for
     any layout of the tables.  Held-out documents, null labels and null texts
-    are left out.  With one label or none, all scores come out near that label or at 0.5.
+    are left out, and repeated rows count once.  With one label or none, all scores come out near that label or at 0.5.
     """
-    known = labels.where(~held_out() & F.col("quality").isin(0, 1)).select("doc_id", "quality")
+    known = labels.where(~held_out() & F.col("quality").isin(0, 1)).select("doc_id", "quality").distinct()
     sample = None
     for label in (0, 1):
         part = known.where(F.col("quality") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples)
         sample = part if sample is None else sample.unionByName(part)
     rows = (docs.where(F.col("text").isNotNull())
             .select("doc_id", F.substring("text", 1, EXAMPLE_CHARS).alias("example"))
-            .join(F.broadcast(sample), "doc_id").collect())
+            .join(F.broadcast(sample), "doc_id").dropDuplicates(["doc_id", "quality"]).collect())
     rows.sort(key=lambda row: row["doc_id"])
     model = fit([row["example"] for row in rows], [row["quality"] for row in rows])
     shares = {row["quality"]: row["count"] for row in known.groupBy("quality").count().collect()}

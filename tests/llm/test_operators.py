@@ -38,6 +38,16 @@ def test_exact_duplicates_compare_content(spark, digest):
     assert exact_dedup.duplicate_groups(documents(spark, [])).count() == 0
 
 
+def test_rows_loaded_twice_are_kept_once(spark):
+    texts = ODD + ["same text", "b"]
+    docs = documents(spark, texts)
+    expected = {max(i for i, t in enumerate(texts) if (t or "") == text) for text in {t or "" for t in texts}}
+    for rows in (docs, docs.union(docs), docs.union(docs.where("doc_id > 3")).union(docs.where("doc_id = 13"))):
+        found = exact_dedup.drop_duplicates(rows)
+        assert found.columns == docs.columns
+        assert sorted(r["doc_id"] for r in found.collect()) == sorted(expected)
+
+
 def test_plan_is_complete_and_tight():
     random.seed(1)
     counts = {n: random.randint(0, 40) for n in range(1, 101)}
