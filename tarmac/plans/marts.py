@@ -75,9 +75,6 @@ def turnaround_daily_marts(flights: DataFrame, aircraft: DataFrame, bays: DataFr
     """
     visits = ta_plans.turnaround_visits_daily(flights, aircraft, bays, lo, hi)
     stored = replace_partitions(visits, f"{out}/visits", PARTITIONS, lo, hi)
-    if lo is None and hi is None:
-        bounds = stored.agg(F.min("day"), F.max("day")).first()
-        lo, hi = bounds[0], bounds[1]
     replace_partitions(ta_plans.turnaround_body_flight(stored), f"{out}/body_flight",
                        PARTITIONS, lo, hi)
     replace_partitions(ta_plans.turnaround_by_body_type(stored), f"{out}/by_body_type",
@@ -120,9 +117,6 @@ def pts_daily_marts(status: DataFrame, out: str, lo=None, hi=None) -> DataFrame:
     judged = status.withColumn("day", F.to_date("on_block_time"))
     judged = _day_range(judged, lo, hi)
     judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
-    if lo is None and hi is None:
-        bounds = judged.agg(F.min("day"), F.max("day")).first()
-        lo, hi = bounds[0], bounds[1]
     overall = replace_partitions(pts_plans.pts_overall_share(judged), f"{out}/overall_share",
                                  PARTITIONS, lo, hi)
     replace_partitions(pts_plans.pts_operation_share(judged), f"{out}/operation_share",

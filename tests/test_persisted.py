@@ -188,6 +188,26 @@ def test_full_rebuild_empties_days_that_lost_their_rows(spark):
     assert [r["v"] for r in replace_partitions(rows.where("v = 1"), out, ["day"]).collect()] == [1]
 
 
+def test_full_mart_rebuilds_empty_the_first_and_last_day(spark, sf):
+    t, out = Tables(spark, sf), scratch()
+    status = marts.pts_plans.build_status(t).withColumn("day", F.to_date("on_block_time"))
+    visits = marts.ta_plans.turnaround_visits_daily(t.flights, t.aircraft, t.bays)
+    days = [r["day"] for r in visits.select("day").distinct().orderBy("day").collect()]
+    served = [r["day"] for r in status.where("day is not null").select("day").distinct().orderBy("day").collect()]
+    inner = lambda name, ends: ~F.coalesce(F.to_date(name).isin(ends[0], ends[-1]), F.lit(False))
+    flights = t.flights.where(inner("on_block_time", days) & inner("off_block_time", days))
+    for some in (t.flights, flights):
+        marts.turnaround_daily_marts(some, t.aircraft, t.bays, out + "/turnaround")
+    for some in (status, status.where(inner("on_block_time", served))):
+        marts.pts_daily_marts(some.drop("day"), out + "/pts")
+    tables = {"turnaround": (days, ["visits", "body_flight", "by_body_type", "by_flight"]),
+              "pts": (served, ["overall_share", "operation_share", "airline_timing", "flight_timing"])}
+    for mart, (ends, names) in tables.items():
+        for name in names:
+            rows = spark.read.parquet(f"{out}/{mart}/{name}")
+            assert rows.count() and rows.where(F.col("day").isin(ends[0], ends[-1])).count() == 0, name
+
+
 def test_every_visit_side_votes_once(spark):
     ta = Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd")).turn_activity
     rows = activity.activity_deadline_status(ta).join(activity.turnaround_visits(ta), "flight_pk", "left_semi")
