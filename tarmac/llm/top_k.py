@@ -1,133 +1,162 @@
-"""Exact nearest neighbours by inner product, solved cell by cell.
+"""Exact nearest neighbours by inner product, as a join of Voronoi cells.
 
-A few vectors serve as pivots and every vector belongs to the cell of its nearest
-pivot.  A cell's summary, its pivot and radius, bounds what any of its vectors can score.
-A sample of vectors that all tasks hold gives each query a score that its answers
-must reach; cells that cannot reach it are never sent to the query.
+A few vectors serve as pivots, and queries and data alike belong to the cell of their
+nearest pivot.  Summaries of the queries' cells (radius, longest query, the least score
+that an answer must reach) and a data vector's distance from its own pivot bound what it can score with
+a group of queries.  It is sent only to the groups where it may be an answer, and each
+group is solved by itself.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.llm.common import stored, table
+from tarmac.llm.vectors import AT_ONCE, BLOCK, highest, matrix, whole_numbers
 
 K = 20
 SCALE = 64
-# Vectors to a cell on average, as long as there are no more than CELLS_MOST cells.
-CELL = 8_192
 CELLS_MOST = 1_024
 # Vectors that every task holds to find each query's least score: 2 MB for 64 dimensions.
 SAMPLE = 4_096
-# Vectors of a cell, and queries, that one task compares at a time.
-BLOCK = 8_192
 
 
-def whole_numbers(vectors: DataFrame, key: str, embedding: str, scale: int = SCALE) -> DataFrame:
-    """(id, vector) with every component x as floor(scale * x).
+@dataclass
+class Cells:
+    """Pivots, the query group of each pivot's cell, and which data each group needs.
 
-    Null and empty vectors and those with a null or non-finite component are left out.
+    A vector of cell ``c`` can be an answer in group ``g`` only if it is at least
+    ``needed[g, c]`` away from its pivot.  Group ``g`` is dealt over ``parts[g]`` parts of its queries
+    and ``blocks[g]`` blocks of its data.
     """
-    finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
-    return (vectors.where(F.forall(embedding, finite) & (F.size(embedding) > 0))
-            .select(F.col(key).alias("id"),
-                    F.transform(embedding, lambda x: F.floor(x.cast("double") * scale)).alias("vector")))
 
+    pivots: np.ndarray
+    group: np.ndarray
+    needed: np.ndarray | None = None
+    parts: np.ndarray | None = None
+    blocks: np.ndarray | None = None
 
-def matrix(vectors: pd.Series) -> np.ndarray:
-    """Vectors as the rows of a matrix of doubles, which hold whole numbers exactly below 2 ** 53."""
-    return np.stack(vectors.to_list()).astype("float64")
 
+def nearest_pivot(x: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nearest pivot of each vector, and its distance."""
+    cell = ((pivots ** 2).sum(1) - 2 * x @ pivots.T).argmin(1)
+    return cell, np.sqrt(((x - pivots[cell]) ** 2).sum(1))
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = K) -> DataFrame:
-    """Each query's ``k`` highest inner products: (query_id, rank, id, score).
 
-    Both tables have ``id`` and ``vector``, whole numbers of one dimension.  A query
-    is no candidate of its own; ties go to the smaller id.  Fewer candidates than ``k``
-    are all returned, and an empty table gives an empty result.  Rows with equal ids
-    count as the same vector.
-    """
-    sample = vectors.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).toPandas()
-    if sample.empty:
-        return queries.limit(0).select(F.col("id").alias("query_id"), F.lit(0).alias("rank"), "id",
-                                       F.lit(0).cast("long").alias("score"))
-    spark = vectors.sparkSession
-    size = vectors.count()
-    known = matrix(sample["vector"])
-    pivots = np.unique(known[:min(CELLS_MOST, -(-size // CELL))], axis=0)
-    shipped = spark.sparkContext.broadcast((sample["id"].to_numpy(), known, pivots))
+def in_cells(vectors: DataFrame, pivots: np.ndarray, known: pd.DataFrame | None = None, k: int = K) -> DataFrame:
+    """Add ``cell`` and ``distance``; with ``known`` vectors also ``least``, each one's k-th best score among them."""
+    shipped = vectors.sparkSession.sparkContext.broadcast(
+        (pivots, None if known is None else (known["id"].to_numpy(), matrix(known["vector"]))))
 
     def assign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pivots = shipped.value[2]
-        for frame in frames:
-            if len(frame):
-                x = matrix(frame["vector"])
-                apart = (pivots ** 2).sum(1) - 2 * x @ pivots.T
-                cell = apart.argmin(1)
-                distance = np.sqrt(((x - pivots[cell]) ** 2).sum(1))
-                yield frame.assign(cell=cell.astype("int32"), distance=distance)
-
-    cells = stored(vectors.mapInPandas(assign, "id long, vector array<long>, cell int, distance double"), "cells")
-    summary = cells.groupBy("cell").agg(F.max("distance").alias("radius"), F.count("*").alias("n")).toPandas()
-    blocks = np.maximum(1, -(-summary["n"].to_numpy() // BLOCK))
-    bounds = spark.sparkContext.broadcast((summary["cell"].to_numpy(), summary["radius"].to_numpy(), blocks))
-    groups = max(1, -(-queries.count() // BLOCK))
-
-    def visits(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids, known, pivots = shipped.value
-        cell, radius, blocks = bounds.value
+        pivots, known = shipped.value
         for frame in frames:
             for start in range(0, len(frame), 1_024):
                 part = frame.iloc[start:start + 1_024]
                 x = matrix(part["vector"])
-                scores = x @ known.T
-                scores[part["id"].to_numpy()[:, None] == ids] = -np.inf
-                least = np.sort(scores, axis=1)[:, -k] if scores.shape[1] >= k else np.full(len(x), -np.inf)
-                most = x @ pivots[cell].T + np.sqrt((x ** 2).sum(1))[:, None] * radius
-                query, at = np.nonzero(most >= least[:, None] - 1e-6 * np.abs(most) - 1e-6)
-                query, at = np.repeat(query, blocks[at]), np.repeat(at, blocks[at])
-                block = np.arange(len(at)) - np.maximum.accumulate(
-                    np.where(np.r_[True, (query[1:] != query[:-1]) | (at[1:] != at[:-1])], np.arange(len(at)), 0)
-                ) if len(at) else at
-                yield part.iloc[query].assign(least=least[query], cell=cell[at].astype("int32"),
-                                              block=block.astype("int32"))
+                cell, distance = nearest_pivot(x, pivots)
+                part = part.assign(cell=cell.astype("int32"), distance=distance)
+                if known:
+                    scores = x @ known[1].T
+                    scores[part["id"].to_numpy()[:, None] == known[0]] = -np.inf
+                    part["least"] = np.partition(scores, -k, axis=1)[:, -k] if scores.shape[1] >= k else -np.inf
+                    part["length"] = np.sqrt((x ** 2).sum(1))
+                yield part
+
+    more = ", least double, length double" if known is not None else ""
+    return vectors.mapInPandas(assign, f"id long, vector array<long>, cell int, distance double{more}")
+
+
+def bounded(cells: Cells, asked: pd.DataFrame, data: pd.DataFrame, block: int) -> Cells:
+    """Fill in what each group needs, from one summary row for each cell of queries and of data."""
+    pivots, groups = cells.pivots, int(cells.group.max()) + 1
+    own = pivots[asked["cell"]]
+    # An answer x in cell c scores at most own.c + radius * |c| + length * |x - c| with any query of a cell.
+    reach = own @ pivots.T + asked["radius"].to_numpy()[:, None] * np.sqrt((pivots ** 2).sum(1))
+    needed = (asked["least"].to_numpy()[:, None] - reach) / np.maximum(asked["length"].to_numpy(), 1e-9)[:, None]
+    needed -= 1e-6 * (1 + np.abs(np.where(np.isfinite(needed), needed, 0)))
+    cells.needed = np.full((groups, len(pivots)), np.inf)
+    np.minimum.at(cells.needed, cells.group[asked["cell"]], needed)
+    queries = np.bincount(cells.group[asked["cell"]], asked["n"], groups)
+    sent = (cells.needed[:, data["cell"]] <= data["radius"].to_numpy()) @ data["n"].to_numpy()
+    cells.parts, cells.blocks = (np.maximum(1, -(-n // block)).astype(int) for n in (queries, sent))
+    return cells
+
+
+def visits(data: DataFrame, cells: Cells) -> DataFrame:
+    """A row of (id, vector, group) for each group of queries that needs a vector of ``data``."""
+    shipped = data.sparkSession.sparkContext.broadcast(cells.needed)
+
+    def route(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for start in range(0, len(frame), 1_024):
+                part = frame.iloc[start:start + 1_024]
+                at, group = np.nonzero(part["distance"].to_numpy()[:, None] >= shipped.value[:, part["cell"]].T)
+                yield part.iloc[at][["id", "vector"]].assign(group=group.astype("int32"))
+
+    return data.mapInPandas(route, "id long, vector array<long>, group int")
+
+
+def of_group(numbers: np.ndarray) -> Column:
+    """The number that belongs to a row's ``group``."""
+    return F.get(F.array(*[F.lit(int(n)) for n in numbers]), F.col("group"))
+
+
+def dealt(rows: DataFrame, own: str, many: np.ndarray, other: str, copies: np.ndarray) -> DataFrame:
+    """Deal a group's rows over ``many`` values of ``own``, each with a copy for every value of ``other``."""
+    return (rows.withColumn(own, F.pmod(F.xxhash64("id"), of_group(many)).cast("int"))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), of_group(copies) - 1))))
+
+
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = K, block: int = BLOCK) -> DataFrame:
+    """Each query's ``k`` highest inner products: (query_id, rank, id, score).
+
+    Both tables have ``id`` and ``vector``, whole numbers of one dimension; other
+    dimensions than the first vector's raise an error.  A query is no candidate of its own; ties go
+    to the smaller id.  Fewer candidates than ``k`` are all returned, and an empty table gives
+    an empty result.  Rows with equal ids count as the same vector.
+    """
+    sample = vectors.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("id", "vector").toPandas()
+    number, size = queries.count(), vectors.count()
+    if sample.empty or not number:
+        return queries.limit(0).select(F.col("id").alias("query_id"), F.lit(0).alias("rank"), "id",
+                                       F.lit(0).cast("long").alias("score"))
+    pivots = np.unique(matrix(sample["vector"])[:min(CELLS_MOST, int(np.ceil(np.sqrt(size))))], axis=0)
+    pivots = np.random.default_rng(0).permutation(pivots)
+    # Neighbouring cells share a group, so that a group has about as many queries as a task compares.
+    cells = Cells(pivots, nearest_pivot(pivots, pivots[:-(-number // block)])[0])
+    data = stored(in_cells(vectors.select("id", "vector"), pivots), "cells")
+    asked = stored(in_cells(queries.select("id", "vector"), pivots, sample, k), "queries")
+    radius = (F.max("distance").alias("radius"), F.count("*").alias("n"))
+    cells = bounded(cells, asked.groupBy("cell").agg(*radius, F.min("least").alias("least"),
+                                                     F.max("length").alias("length")).toPandas(),
+                    data.groupBy("cell").agg(*radius).toPandas(), block)
 
     def solve(key: tuple, data: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         if data.empty or asked.empty:
             return pd.DataFrame({"query_id": [], "id": [], "score": []})
         data = data.sort_values("id", ignore_index=True)
         y, ids, found = matrix(data["vector"]), data["id"].to_numpy(), []
-        for start in range(0, len(asked), 512):
-            part = asked.iloc[start:start + 512]
+        for start in range(0, len(asked), AT_ONCE):
+            part = asked.iloc[start:start + AT_ONCE]
             scores = matrix(part["vector"]) @ y.T
             scores[part["id"].to_numpy()[:, None] == ids] = -np.inf
-            if len(ids) > k:  # what ties with the last place stays until ids decide
-                last = np.partition(scores, len(ids) - k, axis=1)[:, len(ids) - k]
-            else:
-                last = np.full(len(part), -np.inf)
-            good = (scores >= np.maximum(last, part["least"].to_numpy())[:, None]) & np.isfinite(scores)
-            good &= (scores > last[:, None]) | (np.cumsum(good & (scores == last[:, None]), axis=1) <= k)
-            query, at = np.nonzero(good)
+            query, at = np.nonzero(highest(scores, k, part["least"].to_numpy()))
             found.append(pd.DataFrame({"query_id": part["id"].to_numpy()[query], "id": ids[at],
                                        "score": scores[query, at].astype("int64")}))
         return pd.concat(found)
 
-    # A cell's vectors are dealt over its blocks, and each block goes to every group of queries once.
-    counts = np.ones(len(pivots), dtype=int)
-    counts[summary["cell"]] = blocks
-    parts = F.get(F.array(*[F.lit(int(n)) for n in counts]), F.col("cell"))
-    data = (cells.select("id", "vector", "cell", F.pmod(F.xxhash64("id"), parts).cast("int").alias("block"))
-            .withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))))
-    asked = (queries.select("id", "vector")
-             .mapInPandas(visits, "id long, vector array<long>, least double, cell int, block int")
-             .withColumn("group", F.pmod(F.xxhash64("id"), F.lit(groups)).cast("int")))
-    together = ["cell", "block", "group"]
-    answers = (data.groupBy(*together).cogroup(asked.groupBy(*together))
+    groups = F.get(F.array(*[F.lit(int(g)) for g in cells.group]), F.col("cell"))
+    together = ["group", "part", "block"]
+    answers = (dealt(visits(data, cells), "block", cells.blocks, "part", cells.parts).groupBy(*together)
+               .cogroup(dealt(asked.select("id", "vector", "least", groups.alias("group")),
+                              "part", cells.parts, "block", cells.blocks).groupBy(*together))
                .applyInPandas(solve, "query_id long, id long, score long"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (answers.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
@@ -136,6 +165,6 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = K) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, path: str) -> DataFrame:
     """The 20 best matches among all vectors for every twentieth one."""
-    vectors = whole_numbers(table(spark, path, "embeddings"), "vec_id", "embedding")
+    vectors = whole_numbers(table(spark, path, "embeddings"), "vec_id", "embedding", SCALE)
     found = nearest(vectors, vectors.where("id % 20 = 0"))
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")

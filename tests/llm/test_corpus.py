@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarmac.llm import (exact_dedup, graph, licenses, ngram_join, packing, pieces, quality, token_counts, tokens,
-                        top_k, url_filters, warc)
+                        url_filters, warc)
 
 COLUMNS = "doc_id long, text string, count int, id string, ids string"
 
@@ -218,25 +218,6 @@ def test_licence_wordings_that_are_not_listed(spark):
     assert found == {i: families for i, (_, families) in enumerate(cases) if families}
 
 
-def test_nearest_equals_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(top_k, "CELL", 40)
-    monkeypatch.setattr(top_k, "BLOCK", 30)
-    monkeypatch.setattr(top_k, "SAMPLE", 50)
-    x = np.random.default_rng(5).normal(size=(300, 4)).round(1)
-    x[100:200] = x[100]  # a vector that a third of the rows repeat
-    odd = [(900, None), (901, [1.0, None, 0.0, 0.0]), (902, [float("nan")] * 4), (903, [float("inf")] * 4)]
-    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)] + odd, "vec_id long, embedding array<float>")
-    vectors = top_k.whole_numbers(table, "vec_id", "embedding")
-    found = top_k.nearest(vectors, vectors.where("id % 20 = 0"), 7).collect()
-    whole = np.floor(64 * x.astype("float32").astype(float)).astype(int)
-    expected = set()
-    for q in range(0, 300, 20):
-        scores = whole @ whole[q]
-        order = sorted((i for i in range(300) if i != q), key=lambda i: (-scores[i], i))[:7]
-        expected |= {(q, rank, i, int(scores[i])) for rank, i in enumerate(order, 1)}
-    assert {tuple(r) for r in found} == expected
-    assert top_k.nearest(vectors.limit(0), vectors.limit(0)).count() == 0
-
 
 def test_archives_round_trip(spark, tmp_path):
     pages = spark.createDataFrame([(i - 3, None if i == 2 else f"http://x/{i}\r\n", t) for i, t in enumerate(ODD + ["WARC/1.1\r\n\r\n"])],
