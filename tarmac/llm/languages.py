@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm.common import table
@@ -117,17 +117,20 @@ def proportions(words: np.ndarray) -> np.ndarray:
     return out
 
 
-def train(docs: DataFrame, text: str = "text", language: str = "lang", examples: int = EXAMPLES) -> LanguageModel:
-    """Fit a model on up to ``examples`` texts of each language.
+def train(docs: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang",
+          examples: int = EXAMPLES) -> LanguageModel:
+    """Fit a model on about ``examples`` texts of each language, or all of a rarer one.
 
-    The sample is drawn by a hash of the text, so it is the same for any layout of the
-    table.  Rows with a null text or language are left out.  Trigrams are
-    counted where the rows are; one array for each language and partition is summed.
+    The sample is drawn by a hash of the key, so it is the same for any layout of the table.  Rows
+    with a null text or language are left out.  Trigrams are counted where the rows
+    are, and only counts are shuffled.
     """
-    drawn = Window.partitionBy("language").orderBy(F.xxhash64("content"), "content")
-    sample = (docs.select(F.col(language).alias("language"), F.col(text).alias("content")).dropna()
-              .withColumn("place", F.row_number().over(drawn)).where(F.col("place") <= examples)
-              .repartition("language", F.col("place") % 16))
+    rows = docs.select(F.xxhash64(key).alias("key"), F.col(language).alias("language"), F.col(text).alias("content"))
+    sizes = rows.where("language is not null").groupBy("language").count().collect()
+    drawn = F.lit(False)
+    for name, size in sizes:
+        drawn |= (F.col("language") == name) & (F.pmod("key", F.lit(1 << 40)) < int(examples / size * (1 << 40)))
+    sample = rows.where(drawn).select("language", "content").dropna()
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = {}
@@ -140,7 +143,7 @@ def train(docs: DataFrame, text: str = "text", language: str = "lang", examples:
             at = np.flatnonzero(own)
             yield pd.DataFrame({"language": name, "hash": at, "n": own[at]})
 
-    rows = (sample.select("language", "content").mapInPandas(count, "language string, hash long, n long")
+    rows = (sample.mapInPandas(count, "language string, hash long, n long")
             .groupBy("language", "hash").agg(F.sum("n").alias("n"))
             .groupBy("language").agg(F.collect_list("hash").alias("hash"), F.collect_list("n").alias("n"))
             .orderBy("language").toPandas())
@@ -188,6 +191,6 @@ def held_out(key: str = "doc_id"):
 def document_languages(spark: SparkSession, path: str) -> DataFrame:
     """The main language of every document, its mixture, and whether its label was held out."""
     docs = table(spark, path, "documents")
-    model = train(docs.where(~held_out()).select("text", "lang"))
+    model = train(docs.where(~held_out()))
     return identify(docs.select("doc_id", "text"), model).select(
         "doc_id", held_out().alias("held_out"), "lang_pred", "score", "languages")

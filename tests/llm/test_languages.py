@@ -21,7 +21,7 @@ def text(language: str, words: int, seed: int) -> str:
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(text(name, 60, i), name) for name in SYLLABLES for i in range(40)] + [(None, "aa"), ("the", None), ("", "aa")]
-    return languages.train(spark.createDataFrame(rows, "text string, lang string"))
+    return languages.train(spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id int, text string, lang string"))
 
 
 def test_unseen_texts_and_their_mixtures(spark, model):
@@ -46,7 +46,7 @@ def test_odd_texts(spark, model):
 
 
 def test_without_any_label(spark):
-    table = spark.createDataFrame([("the", None)], "text string, lang string")
+    table = spark.createDataFrame([(1, "the", None)], "doc_id int, text string, lang string")
     model = languages.train(table)
     assert model.languages == []
     assert [r["lang_pred"] for r in languages.identify(table, model).collect()] == ["und"]
