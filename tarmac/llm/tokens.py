@@ -15,22 +15,35 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 SPLIT_SINGLE_SPACES = SPLIT.replace(r"|\s+(?!\S)", "")
 
 ADJACENT_SPACES = re.compile(r"\s\s")
+# Runs of white space that long exceed what the faster encoder's pattern can match.
+LONG_SPACES = re.compile(r"\s{10000}")
 
 
 def vocabulary_file() -> str:
-    """The default vocabulary: ``byte_bpe_50k.tiktoken`` in the folder TOKENIZER_DIR."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    """The default vocabulary: ``byte_bpe_50k.json`` in the folder TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 @functools.cache
 def encoder(vocabulary: str) -> Callable[[str], list[int]]:
-    """A function from a text to its token ids; special tokens' names are ordinary text."""
+    """A function from a text to its token ids, those that the tokenizers library gives.
+
+    ``vocabulary`` is a byte-level BPE file of that library; the same vocabulary as ranks lies beside it with the ending
+    ``tiktoken``.  A faster encoder reads the ranks.  Texts with the name of a special token or
+    with very long white space go to the library itself.
+    """
     import tiktoken
-    with open(vocabulary, "rb") as lines:
+    import tokenizers
+    library = tokenizers.Tokenizer.from_file(vocabulary)
+    special = [re.escape(token.content) for token in library.get_added_tokens_decoder().values()]
+    slow = re.compile("|".join([*special, LONG_SPACES.pattern]))
+    with open(os.path.splitext(vocabulary)[0] + ".tiktoken", "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     exact, fast = (tiktoken.Encoding(os.path.basename(vocabulary), pat_str=pattern, mergeable_ranks=ranks,
                                      special_tokens={}) for pattern in (SPLIT, SPLIT_SINGLE_SPACES))
 
     def encode(text: str) -> list[int]:
+        if slow.search(text):
+            return library.encode(text, add_special_tokens=False).ids
         return (exact if ADJACENT_SPACES.search(text) else fast).encode_ordinary(text)
     return encode

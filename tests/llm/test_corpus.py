@@ -65,6 +65,14 @@ def test_plan_is_complete_and_tight():
     assert sum(times for times, _ in plan) <= len(room)
 
 
+def test_token_ids_are_the_library_s():
+    import tokenizers
+    library = tokenizers.Tokenizer.from_file(tokens.vocabulary_file())
+    encode = tokens.encoder(tokens.vocabulary_file())
+    for text in [t for t in ODD if t] + [" " * 1_000_000, "a <|endoftext|>b", "\n" * 9_999 + "x", "it's  3½ \u00a0\u00a0x"]:
+        assert encode(text) == library.encode(text, add_special_tokens=False).ids
+
+
 def test_packed_pieces_hold_every_text(spark):
     vocabulary = tokens.vocabulary_file()
     rows = packing.training_sequences(documents(spark, ODD), vocabulary, 64).collect()
