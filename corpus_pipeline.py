@@ -16,7 +16,8 @@ from tarmac.llm.tokens import vocabulary_file
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier, trained on the folder's labels, doesn't reject."""
     model = quality.train(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"))
-    return quality.score(docs, model).where(f"score >= {quality.THRESHOLD}").drop("score")
+    scored = quality.score(docs, model, name="__score")
+    return scored.where(f"__score >= {quality.THRESHOLD}").drop("__score")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ of a good text.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,15 +17,15 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.common import filled, table
+from tarmac.llm.common import filled, stored, table
 
 LEVEL = 3
 DICTIONARY_BYTES = 110_000
 BLOCK_BYTES = 4_000
-# Bounds of the sample that a model is fitted on: labelled texts of either
-# label, and characters of a single text.  Scoring always reads whole texts.
+# Bounds of the sample that a model is fitted on: whole labelled texts of either label,
+# and blocks of them for either dictionary.
 EXAMPLES = 4_000
-EXAMPLE_CHARS = 20_000
+BLOCKS = 4_000
 THRESHOLD = 0.3
 
 
@@ -60,24 +61,17 @@ def calibrated(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(features @ weights[:-1] + weights[-1], -30, 30)))
 
 
-def fit(texts: list[str], labels: list[int]) -> QualityModel:
-    """Train both dictionaries and the calibration on labelled texts (1 good, 0 bad).
-
-    Every other text trains the dictionaries and the rest the calibration, so that
-    no size is measured on a text that its dictionary has seen.
-    """
+def dictionary(blocks: list[bytes]) -> bytes:
+    """A dictionary trained on blocks of texts; too few blocks to train on are the dictionary themselves."""
     import zstandard
+    try:
+        return zstandard.train_dictionary(DICTIONARY_BYTES, blocks).as_bytes()
+    except zstandard.ZstdError:
+        return b"".join(blocks)[-DICTIONARY_BYTES:]
 
-    def dictionary(label: int) -> bytes:
-        data = [t.encode("utf-8", "surrogatepass") for t, y in zip(texts[::2], labels[::2]) if y == label]
-        blocks = [d[i:i + BLOCK_BYTES] for d in data for i in range(0, len(d), BLOCK_BYTES)]
-        try:
-            return zstandard.train_dictionary(DICTIONARY_BYTES, blocks).as_bytes()
-        except zstandard.ZstdError:  # too few examples to train on: they are the dictionary themselves
-            return b"".join(blocks)[-DICTIONARY_BYTES:]
 
-    dictionaries = dictionary(0), dictionary(1)
-    x, y = compressed_sizes(texts[1::2], dictionaries), np.array(labels[1::2], dtype=float)
+def calibrate(dictionaries: tuple[bytes, bytes], x: np.ndarray, y: np.ndarray) -> QualityModel:
+    """Fit the calibration on the sizes ``x`` of texts labelled ``y`` (1 good, 0 bad)."""
     if not len(y):
         return QualityModel(dictionaries, np.zeros(3), np.ones(3), np.zeros(4))
     centre, spread = x.mean(axis=0), x.std(axis=0) + 1e-9
@@ -99,35 +93,63 @@ def train(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> Quali
     """Fit a model on up to ``examples`` labelled documents of either label.
 
     The sample is drawn by a hash of the document's number, so it is the same for
-    any layout of the tables.  Held-out documents, null labels and null texts
-    are left out, and repeated rows count once.  With one label or none, all scores come out near that label or at 0.5.
+    any layout of the tables.  Half of it trains the dictionaries and the rest the calibration, so that no size
+    is measured on a text that its dictionary has seen.  Texts are cut and compressed where they are; only blocks
+    for the dictionaries and sizes come together.  Held-out documents, null labels and null
+    texts are left out, and repeated rows count once.  With one label or none, all scores come out
+    near that label or at 0.5.
     """
     known = labels.where(~held_out() & F.col("quality").isin(0, 1)).select("doc_id", "quality").distinct()
     sample = None
     for label in (0, 1):
         part = known.where(F.col("quality") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples)
         sample = part if sample is None else sample.unionByName(part)
-    rows = (docs.where(F.col("text").isNotNull())
-            .select("doc_id", F.substring("text", 1, EXAMPLE_CHARS).alias("example"))
-            .join(F.broadcast(sample), "doc_id").dropDuplicates(["doc_id", "quality"]).collect())
-    rows.sort(key=lambda row: row["doc_id"])
-    model = fit([row["example"] for row in rows], [row["quality"] for row in rows])
+    texts = stored(docs.where(F.col("text").isNotNull()).select("doc_id", "text").join(F.broadcast(sample), "doc_id"),
+                   "labelled-texts").dropDuplicates(["doc_id", "quality"])
+    odd = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2)) == 1
+
+    def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for doc, text, label in zip(frame["doc_id"], frame["text"], frame["quality"]):
+                data = text.encode("utf-8", "surrogatepass")
+                starts = range(0, len(data), BLOCK_BYTES)
+                yield pd.DataFrame({"doc_id": doc, "start": starts, "quality": label,
+                                    "block": [data[i:i + BLOCK_BYTES] for i in starts]})
+
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    blocks = texts.where(~odd).mapInPandas(cut, f"doc_id {kind}, start long, quality int, block binary")
+    dictionaries = tuple(
+        dictionary([bytes(row["block"]) for row in blocks.where(F.col("quality") == label)
+                    .orderBy(F.xxhash64("doc_id", "start"), "doc_id", "start").limit(BLOCKS).collect()])
+        for label in (0, 1))
+    shipped = docs.sparkSession.sparkContext.broadcast(dictionaries)
+
+    @F.pandas_udf("array<double>")
+    def sizes(texts: pd.Series) -> pd.Series:
+        return pd.Series(list(compressed_sizes(texts.tolist(), shipped.value)))
+
+    rows = sorted(texts.where(odd).select("doc_id", "quality", sizes("text").alias("sizes")).collect())
+    drawn = np.array([row["quality"] for row in rows], dtype=float)
+    model = calibrate(dictionaries, np.array([row["sizes"] for row in rows]), drawn)
     shares = {row["quality"]: row["count"] for row in known.groupBy("quality").count().collect()}
-    drawn = [sum(row["quality"] == label for row in rows) for label in (0, 1)]
-    if all(drawn) and len(shares) == 2:  # the sample holds more of the rarer label than the corpus does
-        model.weights[-1] += np.log(shares[1] / shares[0] * drawn[0] / drawn[1])
+    good, bad = (drawn == 1).sum(), (drawn == 0).sum()
+    if good and bad:  # the sample holds more of the rarer label than the corpus does
+        model.weights[-1] += np.log(shares[1] / shares[0] * bad / good)
     return model
 
 
-def score(docs: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:
-    """Add ``score``, the chance that a row's whole text is good; null texts count as empty."""
+def score(docs: DataFrame, model: QualityModel, text: str = "text", name: str = "score") -> DataFrame:
+    """Add ``name``, the chance that a row's whole text is good; null texts count as empty.
+
+    A column of that name in ``docs`` is replaced.
+    """
     shipped = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
     def scored(texts: pd.Series) -> pd.Series:
         return pd.Series(shipped.value.scores(texts.tolist()))
 
-    return docs.withColumn("score", scored(filled(text)))
+    return docs.withColumn(name, scored(filled(text)))
 
 
 def quality_scores(spark: SparkSession, path: str) -> DataFrame:
