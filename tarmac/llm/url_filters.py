@@ -1,17 +1,17 @@
 """Allow and block rules for pages, extended to all addresses of a page.
 
 Addresses joined by redirects or canonical links name the same page, and so do those that
-differ only in scheme, query, fragment, a leading ``www.`` or ``m.`` or a final ``/`` or ``.html``.  Where no rule
+differ only in scheme, fragment, tracking parameters, a leading ``www.`` or ``m.`` or a final ``/`` or ``.html``.  Where no rule
 speaks for an address itself, it is blocked if any address of its page is.  A rule of
 its own always decides, so an explicit allow outweighs a block taken over from an alias.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.common import stored
+from tarmac.llm.common import stored, table
 from tarmac.llm.graph import components
 
 # Verdict, host and path of each rule.
@@ -29,6 +29,10 @@ REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\burl\s
 BASE = r"""(?is)<base\b[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
 
 
+# Query parameters that follow a visitor and don't choose a page's content.
+TRACKING = r"^(utm_\w+|gclid|fbclid|msclkid|dclid|yclid|mc_cid|mc_eid)(=|$)|^$"
+
+
 def parts(url: Column) -> tuple[Column, Column]:
     """Host, in lower case, and path of an address; both empty without ``://``."""
     at = F.instr(url, "://")
@@ -50,7 +54,7 @@ def judged(urls: DataFrame, rules: list[tuple[str, str, str]], url: str = "url")
                for v, h, p in rules]
     none = F.lit(None).cast("struct<size:int,rule:string,ruling:string>")
     best = F.greatest(none, none, *fitting)
-    return split.withColumn("best", best).select(*split.columns, "best.rule", "best.ruling")
+    return split.withColumn("__best", best).select(*split.columns, "__best.rule", "__best.ruling")
 
 
 def resolved(target: Column, base: Column) -> Column:
@@ -93,10 +97,13 @@ def declared_links(pages: DataFrame, url: str = "url", html: str = "html") -> Da
 def same_page(addresses: DataFrame, url: str = "url") -> DataFrame:
     """Links from each address to the smallest one that names the same page: (source, target).
 
-    Scheme, query, fragment, a leading ``www.`` or ``m.`` and a final ``/`` or ``.html`` make no other page.
+    Scheme, fragment, tracking parameters, the order of others, a leading ``www.`` or ``m.`` and a
+    final ``/`` or ``.html`` make no other page.
     """
     host, path = parts(F.col(url))
-    page = F.concat(F.regexp_replace(host, r"^(www|m)\.", ""), F.regexp_replace(path, r"(/+|\.html)$", ""))
+    query = F.filter(F.split(F.regexp_extract(url, r"^[^?#]*\?([^#]*)", 1), "&"), lambda part: ~part.rlike(TRACKING))
+    page = F.concat(F.regexp_replace(host, r"^(www|m)\.", ""), F.regexp_replace(path, r"(/+|\.html)$", ""),
+                    F.lit("?"), F.array_join(F.array_sort(query), "&"))
     named = addresses.where(host != "").select(F.col(url).alias("source"), page.alias("page")).distinct()
     first = named.groupBy("page").agg(F.min("source").alias("target"), F.max("source").alias("last"))
     return named.join(first.where("target != last"), "page").where("source != target").select("source", "target")
@@ -123,3 +130,8 @@ def filter_urls(pages: DataFrame, redirects: DataFrame | None = None, rules: lis
     found = judged(pages.drop("host", "path", "rule", "ruling", "verdict"), rules, url)
     return (found.join(aliases, F.col(url) == F.col("__node"), "left")
             .withColumn("verdict", F.coalesce("ruling", "__taken", F.lit("allow"))).drop("ruling", "__node", "__taken"))
+
+
+def page_verdicts(spark: SparkSession, path: str) -> DataFrame:
+    """Rule and verdict of every page, by the links that addresses and their HTML give."""
+    return filter_urls(table(spark, path, "pages")).select("page_id", "host", "path", "rule", "verdict")

@@ -178,16 +178,40 @@ def test_url_verdicts(spark):
 
 
 def test_addresses_of_one_page_share_a_verdict(spark):
-    urls = ["http://x.org/a?id=1", "https://www.x.org/a#top", "http://m.x.org/a.html", "http://x.org/b", "http://y.org", "http://y.org/?q"]
-    urls += [f"http://hub.org/?visit={i}" for i in range(300)]
+    urls = ["http://x.org/a?utm_source=z", "https://www.x.org/a#top", "http://m.x.org/a.html", "http://x.org/b", "http://y.org", "http://y.org/?q"]
+    urls += [f"http://hub.org/?gclid={i}" for i in range(300)]
+    urls += ["http://x.org/a?id=1", "http://x.org/view?id=1&lang=e", "http://www.x.org/view?lang=e&fbclid=3&id=1"]
     pages = spark.createDataFrame([(i, u, None) for i, u in enumerate(urls)], "page_id long, url string, html string")
-    redirects = spark.createDataFrame([("http://m.x.org/a/", "http://z.net/es/"), ("https://www.hub.org", "http://z.net/fr/")],
+    redirects = spark.createDataFrame([("http://m.x.org/a/", "http://z.net/es/"), ("https://www.hub.org", "http://z.net/fr/"),
+                                       ("http://x.org/view?id=1&lang=e", "http://z.net/fr/")],
                                       "source string, target string")
     verdicts = lambda found: {r["page_id"] for r in found.where("verdict = 'block'").collect()}
-    assert verdicts(url_filters.filter_urls(pages, redirects)) == {0, 1, 2, *range(6, 306)}
+    assert verdicts(url_filters.filter_urls(pages, redirects)) == {0, 1, 2, *range(6, 306), 307, 308}
     assert verdicts(url_filters.filter_urls(pages)) == set()
 
 
+def test_verdicts_equal_brute_force(spark):
+    draw = random.Random(8)
+    urls = sorted({f"http://{draw.choice(['a', 'b'])}.{draw.choice(['com', 'net', 'org', 'example.com', 'www.example.com'])}"
+                   f"/{draw.choice(['en', 'es', 'it'])}/{i}" for i in range(80)})
+    links = {u: draw.choice(urls) for u in urls if draw.random() < 0.5}
+    rows = [(i, u, f'<link rel="canonical" href="{links[u]}">' if u in links else "", "best") for i, u in enumerate(urls)]
+
+    def ruling(url):
+        host, path = url[7:].split("/", 1)
+        return max(((len(h + p), v) for v, h, p in url_filters.RULES
+                    if f".{host}".endswith(f".{h}") and f"/{path}".startswith(p)), default=(0, None))[1]
+    group = {u: u for u in urls}
+    for a, b in links.items():
+        group = {u: group[b] if g == group[a] else g for u, g in group.items()}
+    blocked = {group[u] for u in urls if ruling(u) == "block"}
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, best string")
+    found = url_filters.filter_urls(pages.union(pages)).collect()
+    assert sorted((r["page_id"], r["verdict"], r["best"]) for r in found) == sorted(
+        (i, ruling(u) or ("block" if group[u] in blocked else "allow"), "best") for i, u in enumerate(urls) for _ in range(2))
+    assert url_filters.filter_urls(pages.limit(0)).count() == 0
+
+
 def test_relative_links_count_from_the_page(spark):
     page, base = "http://a.org/b/c/d?q=1#f", '<base target=x href="/z/y">'
     cases = [("/es/1", "http://a.org/es/1"), ("e", "http://a.org/b/c/e"), ("../e/./f/..?x=/../", "http://a.org/b/e/?x=/../"),
@@ -208,6 +232,8 @@ def test_licence_notices(spark):
     model, threshold = licenses.train(docs)
     found = licenses.find_licenses(docs, model, threshold).collect()
     assert [(r["doc_id"], r["paragraph"], r["family"]) for r in found] == [(80, 1, "MIT")]
+    assert licenses.find_licenses(docs.union(docs), model, threshold).count() == 1
+    assert licenses.find_licenses(docs.limit(0), model, threshold).count() == 0
 
 
 def test_licence_wordings_that_are_not_listed(spark):
@@ -217,6 +243,8 @@ def test_licence_wordings_that_are_not_listed(spark):
              ("You can share it under the terms of the GPL v3 or later", {"GPL"}), ("Code license: Apache 2.0", {"Apache"}),
              (f"{prose(300)} licensed under CC BY-SA 3.0 {prose(300)}", {"Creative Commons"}),
              (f"{prose(90)} SPDX-License-Identifier: MIT {prose(90)} the GNU GPL v2 license {prose(50)}", {"MIT", "GPL"}),
+             ("Apache License, Version 2.0 or MIT license", {"Apache", "MIT"}), ("MIT and GPL-2.0", {"MIT", "GPL"}),
+             ("SPDX: Apache-2.0 OR MIT", {"Apache", "MIT"}), ("License: MIT OR Apache-2.0", {"Apache", "MIT"}),
              ("Licensed under the Sunshine License", set()), ("A study of the MIT on rain", set()), (prose(500), set())]
     docs = documents(spark, [text for text, _ in cases] + [prose(random.choice([12, 200])) for _ in range(100)])
     model, threshold = licenses.train(docs)
