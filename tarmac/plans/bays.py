@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import (REGISTRATION_AIRPORT, clean_text_columns, day_window_end,
                                  day_window_start, minutes_between, round_even, terminal)
 from ..operators.filters import repair_block_times
+from ..operators.intervals import peak_overlap
 from ..operators.joins import join_aircraft, join_bay_type, join_route_cities
 from ..sources.tables import Tables
 
@@ -113,6 +114,12 @@ def bay_timeline(flights: DataFrame, aircraft: DataFrame, airports: DataFrame, b
                      "to_city", "stay_start", "stay_end")
 
 
+def bay_peak_occupancy(stays: DataFrame) -> DataFrame:
+    """The greatest number of aircraft on stand at once, per terminal and for the airport (``All``)."""
+    rows = stays.withColumn("terminal", F.explode(F.array("terminal", F.lit("All"))))
+    return peak_overlap(rows, ["airport", "day", "terminal"], "stay_start", "stay_end")
+
+
 def bay_utilization(resolved: DataFrame, bays: DataFrame) -> DataFrame:
     keys = ["airport", "day", "bay", "bay_type", "body_type", "flight_type", "terminal"]
     return (join_bay_type(resolved, bays).groupBy(*keys)
@@ -176,6 +183,11 @@ def bay_flight_counts(resolved: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs
 
+def bay_peak_occupancy_job(spark: SparkSession, path: str) -> DataFrame:
+    t = Tables(spark, path)
+    return bay_peak_occupancy(bay_actual_stays(t.flights, t.aircraft))
+
+
 def _resolved(t: Tables) -> DataFrame:
     return bay_resolved_stays(bay_buffers(bay_actual_stays(t.flights, t.aircraft)))
 

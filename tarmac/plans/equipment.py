@@ -6,11 +6,12 @@ de-duplication; sums and row counts de-duplicate on ``log_id`` first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import device_type, round_even
+from ..functions.columns import device_type, minutes_between, norm_type, round_even
 from ..operators.aggregates import per_day_average
+from ..operators.intervals import HOUR_MICROS, cut_by_day, merge_overlaps, micros
 from ..operators.joins import equipment_master
 from ..operators.windows import running_total
 from ..sources.tables import Tables
@@ -202,8 +203,34 @@ def silent_devices(equipment: DataFrame, equip_logs: DataFrame) -> DataFrame:
         "day", "dev_id", "airport", "device_type", "equipment")
 
 
+def activity_intervals(equip_logs: DataFrame) -> DataFrame:
+    """Services and movements of real devices (copies not removed)."""
+    return equip_logs.where(norm_type("type").isin("service", "movement") & (F.col("dev_id") != "BLOCK")
+                            & (F.col("t_log_date") > F.col("f_log_date")))
+
+
+def equipment_busy_hours(equip_logs: DataFrame) -> DataFrame:
+    """Hours each device was at work on a day, overlapping telemetry counted once.
+
+    A spell over midnight counts on both days.  Copies of a row cover the same time, so they
+    need not be removed.
+    """
+    rows = activity_intervals(equip_logs).select("dev_id", F.col("f_log_date").alias("start"),
+                                                 F.col("t_log_date").alias("end"))
+    spells = merge_overlaps(cut_by_day(rows, "start", "end"), ["day", "dev_id"], "start", "end")
+    before = F.lag("end").over(Window.partitionBy("day", "dev_id").orderBy("start"))
+    return (spells.withColumn("idle", minutes_between(before, F.col("start"))).groupBy("day", "dev_id")
+            .agg((F.sum(micros("end") - micros("start")) / float(HOUR_MICROS)).alias("busy_hours"),
+                 F.count(F.lit(1)).alias("spells"), F.max("idle").alias("longest_idle_min"))
+            .select("day", "dev_id", device_type().alias("device_type"), "busy_hours", "spells", "longest_idle_min"))
+
+
 # ---------------------------------------------------------------- jobs
 
+def equipment_busy_hours_job(spark: SparkSession, path: str) -> DataFrame:
+    return equipment_busy_hours(Tables(spark, path).equip_logs)
+
+
 def equipment_flights_served_job(spark: SparkSession, path: str) -> DataFrame:
     t = Tables(spark, path)
     return equipment_flights_served(t.equip_logs, t.flights, t.equipment)

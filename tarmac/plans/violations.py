@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import CATEGORY_LABELS, OWNERSHIP_LABELS, code_label, device_type, norm_type
 from ..operators.aggregates import top_k
 from ..operators.filters import EVERYTHING, Scope
+from ..operators.intervals import points_within
 from ..operators.joins import bounded_broadcast, equipment_master
 from ..sources.tables import Tables
 
@@ -61,8 +62,40 @@ def overspeed_top(events: DataFrame, k: int = 5) -> DataFrame:
         "airport", "day", F.col("rank").cast("int"), "equipment", "events")
 
 
+def known_text(c: str):
+    """A text, or NULL where it is empty or only says that there is none."""
+    return F.when(~F.lower(F.col(c)).isin("", "none", "nan"), F.col(c))
+
+
+def overspeed_context(violations: DataFrame, equip_logs: DataFrame) -> DataFrame:
+    """What each speeding device was doing: the last service or movement begun that was not over yet.
+
+    It fills in the flight and the operation that an event lacks.  Copies of a telemetry row don't change
+    which one is the last, so they stay.
+    """
+    events = overspeed_rows(violations)
+    activities = (equip_logs.where(norm_type("type").isin("service", "movement"))
+                  .select("dev_id", "f_log_date", "t_log_date", F.struct(
+                      "f_log_date", "log_id", norm_type("type").alias("type"), "flight_pk", "flight_no",
+                      "operation_name").alias("activity")))
+    event = ["violation_id", "dev_id", "start_time"]
+    found = (points_within(events.select(*event).distinct(), activities, ["dev_id"], "start_time", "f_log_date", "t_log_date")
+             .groupBy(*event).agg(F.max("activity").alias("activity")))
+    return events.join(found, event, "left").select(
+        "violation_id", "dev_id", "airport", "start_time",
+        (F.col("actual_speed") - F.col("speed_limit")).alias("over_kmh"),
+        F.col("activity.log_id").alias("activity_log_id"), F.col("activity.type").alias("activity_type"),
+        "activity.flight_pk", F.coalesce(known_text("flight_no"), "activity.flight_no").alias("flight_no"),
+        F.coalesce(known_text("operation_name"), "activity.operation_name").alias("operation_name"))
+
+
 # ---------------------------------------------------------------- jobs
 
+def overspeed_context_job(spark: SparkSession, path: str) -> DataFrame:
+    t = Tables(spark, path)
+    return overspeed_context(t.violations, t.equip_logs)
+
+
 def overspeed_devices_job(spark: SparkSession, path: str, scope: Scope = EVERYTHING) -> DataFrame:
     return overspeed_devices(scope.events(Tables(spark, path).violations))
 
