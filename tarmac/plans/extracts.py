@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import (CATEGORY_LABELS, OWNERSHIP_LABELS, SERVICEABILITY_LABELS,
                                  carrier, clean_text_columns, code_label, title_case_first)
+from ..operators.filters import EVERYTHING, Scope, filter_date_range, filter_scope
 from ..operators.joins import active_handler_airlines, bounded_broadcast, equipment_master
 from ..session import work_path
 from ..sources.sinks import export_json, period_filter, read_json_records
@@ -155,82 +156,119 @@ def equipment_status_extract_job(spark: SparkSession, path: str,
 # ------------------------------------------------------ rosters and audits
 
 SHIFT_COLUMNS = [
-    "shift_id", "airport", "day", "member_id", "member_name", "shift_start", "shift_end",
-    "flight_pk", "flight_number_arrival", "flight_number_departure", "sta", "std", "devid", "mode",
-    "operation_code", "scheduled_start", "scheduled_end", "actual_start_time", "actual_end_time"]
-
-
-def shift_allocation(members: DataFrame, team_flights: DataFrame, flights: DataFrame,
-                     allocations: DataFrame, services: DataFrame) -> DataFrame:
-    """Per shift member and day: the roster left-joined to the member's
-    assigned flights, the equipment allocated to the shift and the services
-    performed with it.
-
-    Equipment allocated in ``common`` mode goes with every flight of the
-    shift; other allocations only with their own flight.  The match is an
-    equi-join on the shift with that condition as a residual, so each shift
-    only meets its own allocations.  Scheduled times come from the service,
-    else from the allocation; the shift end is the planned end.
+    "member_id", "shift_team_id", "airport", "entity", "day", "shift_title", "shift_start_time", "shift_end_time",
+    "actual_start_time", "employee_id", "member_name", "position", "assignment_id", "flight_pk", "airline",
+    "flight_number_arrival", "flight_number_departure", "from_airport_iata_code", "to_airport_iata_code", "bay",
+    "sta", "std", "on_block_time", "off_block_time", "allocation_id", "allocation_mode", "dev_id", "equipment", "ownership",
+    "category", "logid", "activity_name", "scheduled_start", "scheduled_end", "service_start", "service_end"]
+# Over how many tasks the members of one team are dealt.
+TEAM_PARTS = 16
+
+
+def shift_allocation(members: DataFrame, assignments: DataFrame, flights: DataFrame,
+                     services: DataFrame) -> DataFrame:
+    """Each shift member with the team's flights, the devices allocated to the member and their services.
+
+    A device allocated for one flight goes with that flight, a ``common`` one with every flight of the shift, also if it
+    names a flight; each kind has a join of its own, so no device is listed twice for a flight.  Members without
+    flights, flights without devices and devices without services stay, with NULLs; a team without flights still lists
+    its members' common devices.  Scheduled times come from the service, else from the allocation.  A
+    team's flights are copied to ``TEAM_PARTS`` parts of its members, so a very large team
+    is no single task.
     """
-    f = flights.select(F.col("log_id").alias("flight_pk"), "flight_number_arrival",
-                       "flight_number_departure", "sta", "std")
-    a = allocations.select(F.col("shift_id").alias("_a_shift"), F.col("flight_pk").alias("_a_flight"),
-                           "devid", "mode", "alloc_start", "alloc_end")
-    s = services.select(F.col("flight_pk").alias("_s_flight"), F.col("devid").alias("_s_dev"),
-                        F.col("operator_id").alias("_s_operator"), "operation_code",
-                        "schedule_start_time", "schedule_end_time", "actual_start_time", "actual_end_time")
-    df = (members.join(team_flights, "shift_id", "left").join(f, "flight_pk", "left"))
-    df = df.join(a, (df["shift_id"] == a["_a_shift"])
-                 & ((a["_a_flight"] == df["flight_pk"]) | (a["mode"] == F.lit("common"))), "left")
-    df = df.join(s, (df["flight_pk"] == s["_s_flight"]) & (df["devid"] == s["_s_dev"])
-                 & (df["member_id"] == s["_s_operator"]), "left")
-    return df.withColumns({
-        "scheduled_start": F.coalesce("schedule_start_time", "alloc_start"),
-        "scheduled_end": F.coalesce("schedule_end_time", "alloc_end"),
-    }).select(*SHIFT_COLUMNS)
-
-
-# Maintenance audit actions and their labels.
-AUDIT_ACTION_LABELS = {"service": "Serviced", "commission": "Commissioned", "inspect": "Inspected"}
-
-
-def equipment_service_history(audit: DataFrame, equipment: DataFrame,
-                              action: str = "service") -> DataFrame:
-    """Audit rows of one action with the device's master data and labels.
-
-    The audit keeps every dated action per device; the master is counted
-    once per device and broadcast after a size check.
+    part = F.pmod(F.xxhash64("member_id"), F.lit(TEAM_PARTS))
+    team_flights = (assignments.where("kind = 'flight'").select("shift_team_id", "assignment_id", "flight_pk")
+                    .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(TEAM_PARTS - 1)))))
+    visits = clean_text_columns(flights).select(
+        F.col("log_id").alias("flight_pk"), "airline", "flight_number_arrival", "flight_number_departure",
+        "from_airport_iata_code", "to_airport_iata_code", "bay", "sta", "std", "on_block_time", "off_block_time")
+    shifts = (members.withColumns({"day": F.to_date("shift_start_time"), "part": part})
+              .join(team_flights, ["shift_team_id", "part"], "left").join(visits, "flight_pk", "left"))
+
+    devices = assignments.where("kind = 'equipment'").select(
+        "member_id", "team_flight_id", F.struct(
+            F.col("assignment_id").alias("allocation_id"), "allocation_mode", "dev_id", "equipment",
+            code_label("ownership_category", OWNERSHIP_LABELS).alias("ownership"),
+            code_label("equipment_category", CATEGORY_LABELS).alias("category"),
+            "equipment_sta", "equipment_std").alias("device"))
+    common = F.col("device.allocation_mode").eqNullSafe("common")
+    # One member's common devices are few, so they wait in a list; null stands for none of them.
+    shared = devices.where(common).groupBy("member_id").agg(F.collect_list("device").alias("shared"))
+    own = (devices.where(~common).groupBy("member_id", F.col("team_flight_id").alias("assignment_id"))
+           .agg(F.collect_list("device").alias("own")))
+    none = F.array().cast(shared.schema["shared"].dataType)
+    allocated = (shifts.join(shared, "member_id", "left").join(own, ["member_id", "assignment_id"], "left")
+                 .withColumn("device", F.explode_outer(F.concat(F.coalesce("own", none), F.coalesce("shared", none))))
+                 .select("*", "device.*"))
+    done = services.select("flight_pk", F.col("devid").alias("dev_id"), "logid", "activity_name", "schedule_start_time",
+                           "schedule_end_time", F.col("actual_start_time").alias("service_start"),
+                           F.col("actual_end_time").alias("service_end"))
+    return (allocated.join(done, ["flight_pk", "dev_id"], "left")
+            .withColumns({"scheduled_start": F.coalesce("schedule_start_time", "equipment_sta"),
+                          "scheduled_end": F.coalesce("schedule_end_time", "equipment_std")}).select(*SHIFT_COLUMNS))
+
+
+SERVICE_COLUMNS = [
+    "audit_id", "dev_id", "airport", "short_dev_name", "iata_code", "equipment", "category", "ownership", "asset_tag_no",
+    "specification", "created", "action", "reason", "comments", "last_maintenance_done", "next_maintenance_due",
+    "date_of_completion", "user_id", "user_name", "role_name"]
+
+
+def equipment_service_history(audit: DataFrame, equipment: DataFrame) -> DataFrame:
+    """Service actions of the maintenance audit with the device's master data.
+
+    ``action`` tells whether the device was taken out of service or put back.  Devices that the master
+    lacks stay, with NULLs; repeated master rows count once.
     """
     master = bounded_broadcast(equipment_master(equipment).select(
-        "dev_id", "short_dev_name", "equipment", F.col("operation_unit").alias("airport"), "entity",
-        code_label("equipment_category", CATEGORY_LABELS).alias("category"),
-        code_label("ownership_category", OWNERSHIP_LABELS).alias("ownership"),
-        code_label("serviceable", SERVICEABILITY_LABELS).alias("serviceability"),
-        "next_maintenance_due"))
-    labels = F.create_map(*[F.lit(x) for kv in AUDIT_ACTION_LABELS.items() for x in kv])
-    return (audit.where(F.col("action") == F.lit(action)).join(master, "dev_id", "inner")
-            .withColumn("action_label", F.coalesce(F.element_at(labels, F.col("action")), F.col("action")))
-            .select("dev_id", "short_dev_name", "equipment", "airport", "entity", "action", "action_label",
-                    "action_date", "next_maintenance_due", "category", "ownership", "serviceability"))
-
-
-def staff_certifications(certifications: DataFrame, staff: DataFrame, entity: int | None,
-                         airport: int | None, lo=None, hi=None) -> DataFrame:
-    """Certifications valid in ``[lo, hi]`` of the staff of one entity and airport.
-
-    A certification counts when its validity overlaps the range; staff
-    without one in range are listed with NULL certification columns.
+        "dev_id", "short_dev_name", "iata_code", "equipment", "asset_tag_no", "last_maintenance_done",
+        "next_maintenance_due", "date_of_completion", code_label("equipment_category", CATEGORY_LABELS).alias("category"),
+        code_label("ownership_category", OWNERSHIP_LABELS).alias("ownership")))
+    actions = clean_text_columns(audit.where("category = 'service'").drop("category"))
+    return (actions.join(master, "dev_id", "left")
+            .withColumns({"action": code_label("status", SERVICEABILITY_LABELS), "reason": F.col("unserviceable_for")})
+            .select(*SERVICE_COLUMNS))
+
+
+STAFF_COLUMNS = [
+    "record_id", "record", "employee_id", "name", "entity", "airport", "created", "department_code", "role", "is_deleted",
+    "certification_level", "attended", "valid_till", "is_active"]
+
+
+def staff_certifications(records: DataFrame, entity: int | None = None, airport: int | None = None,
+                         lo=None, hi=None) -> DataFrame:
+    """Staff and certification records of one entity and airport, created on the days from ``lo`` to ``hi``.
+
+    A certification shows the department and role of its employee's latest staff record,
+    wherever and whenever that was created.  Unset arguments don't filter.
     """
-    s = staff
-    if entity is not None:
-        s = s.where(F.col("entity") == F.lit(int(entity)))
-    if airport is not None:
-        s = s.where(F.col("airport") == F.lit(int(airport)))
-    c = certifications
-    if hi is not None:
-        c = c.where(F.col("valid_from") < F.lit(str(hi)).cast("timestamp_ntz") + F.expr("INTERVAL 1 DAY"))
-    if lo is not None:
-        c = c.where(F.col("valid_to") >= F.lit(str(lo)).cast("timestamp_ntz"))
-    return (s.join(c, ["operator_id", "airport"], "left")
-            .select("operator_id", "operator_name", "entity", "airport", "operation_code",
-                    "valid_from", "valid_to", "services"))
+    records = clean_text_columns(records)
+    latest = (records.where("record = 'staff'").groupBy("employee_id")
+              .agg(F.max(F.struct("created", "record_id", "department_code", "role", "is_deleted")).alias("staff")))
+    scoped = filter_date_range(records, ["created"], lo, hi)
+    for column, value in (("entity", entity), ("airport", airport)):
+        if value is not None:
+            scoped = scoped.where(F.col(column) == value)
+    certified = F.col("record") == "certification"
+    return (scoped.join(latest, "employee_id", "left")
+            .withColumns({c: F.when(certified, F.col(f"staff.{c}")).otherwise(F.col(c))
+                          for c in ("department_code", "role", "is_deleted")}).select(*STAFF_COLUMNS))
+
+
+def shift_allocation_extract_job(spark: SparkSession, path: str, scope: Scope = EVERYTHING) -> DataFrame:
+    """``scope`` takes an airport and the days on which shifts start."""
+    t = Tables(spark, path)
+    members = filter_date_range(filter_scope(t.shift_members, scope.airport), ["shift_start_time"], scope.lo, scope.hi)
+    return shift_allocation(members, t.shift_assignments, t.flights, t.turn_operations)
+
+
+def equipment_service_history_job(spark: SparkSession, path: str, scope: Scope = EVERYTHING) -> DataFrame:
+    """``scope`` takes an airport, devices and the days of the actions."""
+    t = Tables(spark, path)
+    audit = filter_scope(t.equipment_audit, scope.airport, device_pattern=scope.device)
+    return equipment_service_history(filter_date_range(audit, ["created"], scope.lo, scope.hi), t.equipment)
+
+
+def staff_certification_extract_job(spark: SparkSession, path: str, entity: int | None = None, airport: int | None = None,
+                                    lo=None, hi=None) -> DataFrame:
+    return staff_certifications(Tables(spark, path).staff_records, entity, airport, lo, hi)

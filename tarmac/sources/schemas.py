@@ -84,6 +84,27 @@ AIRLINE_HANDLERS = _schema(
     "mapping_id long, airline_id int, airline_name string, flight_code string, "
     "entity_id int, airport_id int, status int, is_deleted int, airline_deleted int")
 
+SHIFT_MEMBERS = _schema(
+    "member_id long, shift_team_id long, airport int, entity int, shift_title string, "
+    "shift_start_time ts, shift_end_time ts, actual_start_time ts, employee_id string, "
+    "member_name string, position string")
+
+SHIFT_ASSIGNMENTS = _schema(
+    "assignment_id long, shift_team_id long, kind string, flight_pk long, member_id long, "
+    "team_flight_id long, allocation_mode string, dev_id string, equipment string, "
+    "ownership_category int, equipment_category int, equipment_sta ts, equipment_std ts")
+
+EQUIPMENT_AUDIT = _schema(
+    "audit_id long, dev_id string, airport int, category string, specification string, "
+    "created ts, status int, unserviceable_for string, comments string, user_id string, "
+    "user_name string, role_name string")
+
+STAFF_RECORDS = _schema(
+    "record_id long, record string, employee_id string, name string, first_name string, "
+    "last_name string, department_code string, role string, entity int, airport int, "
+    "is_deleted int, created ts, certification_level string, attended ts, valid_till ts, "
+    "is_active int")
+
 SCHEMAS = {
     "flights": FLIGHTS,
     "equip_logs": EQUIP_LOGS,
@@ -97,4 +118,8 @@ SCHEMAS = {
     "bays": BAYS,
     "airports": AIRPORTS,
     "airline_handlers": AIRLINE_HANDLERS,
+    "shift_members": SHIFT_MEMBERS,
+    "shift_assignments": SHIFT_ASSIGNMENTS,
+    "equipment_audit": EQUIPMENT_AUDIT,
+    "staff_records": STAFF_RECORDS,
 }

@@ -8,87 +8,85 @@ import datetime as dt
 from collections import defaultdict
 
 import pytest
-from pyspark.sql import Row
 
 from tarmac.plans import extracts, ignition
+from tarmac.sources.schemas import SCHEMAS
 
 T = dt.datetime
 
 
+def table(spark, name, *rows):
+    """Rows of a given table from a few of their columns; the others are NULL."""
+    return spark.createDataFrame([tuple(row.get(f.name) for f in SCHEMAS[name].fields) for row in rows], SCHEMAS[name])
+
+
 def test_shift_allocation_matches_brute_force(spark):
-    members = [Row(shift_id="s1", airport=4, day=dt.date(2024, 3, 1), member_id="E1", member_name="Ana",
-                   shift_start=T(2024, 3, 1, 6), shift_end=T(2024, 3, 1, 14)),
-               Row(shift_id="s2", airport=4, day=dt.date(2024, 3, 1), member_id="E2", member_name="Ben",
-                   shift_start=T(2024, 3, 1, 6), shift_end=T(2024, 3, 1, 14))]
-    team = [Row(shift_id="s1", flight_pk=10), Row(shift_id="s1", flight_pk=11)]   # s2 has no flights
-    flights = [Row(log_id=10, flight_number_arrival="QK 1", flight_number_departure="QK 2",
-                   sta=T(2024, 3, 1, 7), std=T(2024, 3, 1, 8)),
-               Row(log_id=11, flight_number_arrival="QK 3", flight_number_departure="QK 4",
-                   sta=T(2024, 3, 1, 9), std=T(2024, 3, 1, 10))]
-    allocs = [Row(shift_id="s1", flight_pk=10, devid="D1", mode="flight",
-                  alloc_start=T(2024, 3, 1, 7), alloc_end=T(2024, 3, 1, 8)),
-              Row(shift_id="s1", flight_pk=None, devid="D2", mode="common",
-                  alloc_start=T(2024, 3, 1, 6), alloc_end=T(2024, 3, 1, 14))]
-    services = [Row(flight_pk=10, devid="D1", operator_id="E1", operation_code="FLE",
-                    schedule_start_time=None, schedule_end_time=None,
-                    actual_start_time=T(2024, 3, 1, 7, 5), actual_end_time=T(2024, 3, 1, 7, 25))]
-    df = extracts.shift_allocation(
-        spark.createDataFrame(members), spark.createDataFrame(team), spark.createDataFrame(flights),
-        spark.createDataFrame(allocs, "shift_id string, flight_pk long, devid string, mode string, "
-                                      "alloc_start timestamp_ntz, alloc_end timestamp_ntz"),
-        spark.createDataFrame(services, "flight_pk long, devid string, operator_id string, operation_code string, "
-                                        "schedule_start_time timestamp_ntz, schedule_end_time timestamp_ntz, "
-                                        "actual_start_time timestamp_ntz, actual_end_time timestamp_ntz"))
-    got = [(r["shift_id"], r["flight_pk"], r["devid"], r["operation_code"], r["scheduled_start"])
-           for r in df.collect()]
+    members = [dict(member_id=i, shift_team_id=team, airport=4, shift_start_time=T(2024, 3, 1, 6))
+               for i, team in ((1, 7), (2, 7), (3, 8), (4, None))]
+    given = [dict(assignment_id=10, shift_team_id=7, kind="flight", flight_pk=100),
+             dict(assignment_id=11, shift_team_id=7, kind="flight", flight_pk=101),
+             dict(assignment_id=12, shift_team_id=7, kind="flight", flight_pk=None),
+             dict(assignment_id=20, member_id=1, team_flight_id=10, allocation_mode="flight", kind="equipment", dev_id="A",
+                  equipment_sta=T(2024, 3, 1, 7)),
+             dict(assignment_id=21, member_id=1, team_flight_id=10, allocation_mode="common", kind="equipment", dev_id="B"),
+             dict(assignment_id=22, member_id=2, team_flight_id=11, allocation_mode=None, kind="equipment", dev_id="A"),
+             dict(assignment_id=23, member_id=3, allocation_mode="common", kind="equipment", dev_id="C"),
+             dict(assignment_id=24, member_id=3, allocation_mode="common", kind="equipment", dev_id=None)]
+    flights = [dict(log_id=100, airline="Q"), dict(log_id=102, airline="R")]
+    done = [dict(logid=1, flight_pk=100, devid="A", schedule_start_time=T(2024, 3, 1, 8)), dict(logid=2, flight_pk=100, devid="A"),
+            dict(logid=3, flight_pk=101, devid="B"), dict(logid=4, flight_pk=None, devid="C")]
+    df = extracts.shift_allocation(table(spark, "shift_members", *members), table(spark, "shift_assignments", *given),
+                                   table(spark, "flights", *flights), table(spark, "turn_operations", *done))
     expected = []
     for m in members:
-        mine = [t.flight_pk for t in team if t.shift_id == m.shift_id] or [None]
-        for f in mine:
-            devs = [a for a in allocs if a.shift_id == m.shift_id and (a.flight_pk == f or a.mode == "common")]
-            for a in devs or [None]:
-                svc = [s for s in services if a and s.flight_pk == f and s.devid == a.devid
-                       and s.operator_id == m.member_id]
-                s = svc[0] if svc else None
-                start = (s.schedule_start_time if s and s.schedule_start_time else (a.alloc_start if a else None))
-                expected.append((m.shift_id, f, a.devid if a else None, s.operation_code if s else None, start))
+        team = [g for g in given if g["kind"] == "flight" and g["shift_team_id"] == m["shift_team_id"]] or [{}]
+        for flight in team:
+            devices = [g for g in given if g["kind"] == "equipment" and g["member_id"] == m["member_id"] and (
+                g["allocation_mode"] == "common" or (flight and g.get("team_flight_id") == flight["assignment_id"]))] or [{}]
+            for device in devices:
+                pk, dev = flight.get("flight_pk"), device.get("dev_id")
+                services = [s for s in done if pk and dev and s["flight_pk"] == pk and s["devid"] == dev] or [{}]
+                for s in services:
+                    expected.append((m["member_id"], pk, "Q" if pk == 100 else None, device.get("assignment_id"), dev,
+                                     s.get("logid"), s.get("schedule_start_time") or device.get("equipment_sta")))
+    got = [tuple(r) for r in df.select("member_id", "flight_pk", "airline", "allocation_id", "dev_id", "logid",
+                                       "scheduled_start").collect()]
     order = lambda x: tuple((v is None, str(v)) for v in x)
     assert sorted(got, key=order) == sorted(expected, key=order)
-    assert len(expected) == 4          # two devices on flight 10, the common one on 11, s2 alone
 
 
-EQUIPMENT_SCHEMA = ("dev_id string, short_dev_name string, equipment string, operation_unit int, entity int, "
-                    "ownership_category int, equipment_category int, serviceable int, "
-                    "next_maintenance_due timestamp_ntz")
+def test_service_history_keeps_unknown_devices(spark):
+    coach = dict(dev_id="GH_AP_XCOA_0001", equipment="Coach", ownership_category=1, equipment_category=1)
+    audit = [dict(audit_id=1, dev_id=coach["dev_id"], category="service", status=0, unserviceable_for="Brakes", comments="nan"),
+             dict(audit_id=2, dev_id=coach["dev_id"], category="service", status=1, unserviceable_for=""),
+             dict(audit_id=3, dev_id=coach["dev_id"], category="allocation", status=1),
+             dict(audit_id=4, dev_id="GH_AP_XNOPE_0003", category="service", status=None)]
+    df = extracts.equipment_service_history(table(spark, "equipment_audit", *audit), table(spark, "equipment", coach, coach))
+    got = df.select("audit_id", "equipment", "category", "ownership", "action", "reason", "comments").collect()
+    assert sorted(map(tuple, got)) == [
+        (1, "Coach", "Motorized", "Own", "Unserviceable", "Brakes", None),
+        (2, "Coach", "Motorized", "Own", "Serviceable", None, None), (4, None, None, None, None, None, None)]
 
 
-def test_equipment_service_history_joins_master_once(spark):
-    eq = [("GH_AP_XCOA_0001", "COA-1", "Coach", 4, 2, 1, 1, 1, T(2024, 4, 1)),
-          ("GH_AP_XCOA_0001", "COA-1", "Coach", 4, 2, 1, 1, 1, T(2024, 4, 1)),   # repeated master row
-          ("GH_AP_XETT_0002", "ETT-2", "Tractor", 13, 9, 7, 2, 0, None)]
-    audit = [("GH_AP_XCOA_0001", "service", T(2024, 2, 1)), ("GH_AP_XCOA_0001", "commission", T(2020, 1, 1)),
-             ("GH_AP_XETT_0002", "service", T(2024, 1, 5)), ("GH_AP_XNOPE_0003", "service", T(2024, 1, 1))]
-    df = extracts.equipment_service_history(
-        spark.createDataFrame(audit, "dev_id string, action string, action_date timestamp_ntz"),
-        spark.createDataFrame(eq, EQUIPMENT_SCHEMA))
-    got = sorted((r["dev_id"], r["action_label"], r["ownership"], r["category"], r["serviceability"])
-                 for r in df.collect())
-    assert got == [("GH_AP_XCOA_0001", "Serviced", "Own", "Motorized", "Serviceable"),
-                   ("GH_AP_XETT_0002", "Serviced", "7", "Non-Motorized", "Unserviceable")]
+def test_staff_certifications_scope_and_range(spark):
+    rows = [dict(record_id=1, record="staff", employee_id="E1", entity=2, airport=13, created=T(2023, 10, 1), role="Loader"),
+            dict(record_id=2, record="staff", employee_id="E1", entity=2, airport=4, created=T(2024, 3, 10), role="Lead"),
+            dict(record_id=3, record="certification", employee_id="E1", entity=2, airport=4, created=T(2024, 3, 31, 23, 59),
+                 certification_level="nan"),
+            dict(record_id=4, record="certification", employee_id="E2", entity=2, airport=4, created=T(2024, 3, 1),
+                 certification_level="L2"),
+            dict(record_id=5, record="certification", employee_id="E2", entity=9, airport=4, created=T(2024, 3, 1)),
+            dict(record_id=6, record="certification", employee_id="E1", entity=2, airport=4, created=T(2024, 4, 1))]
+    records = table(spark, "staff_records", *rows)
+    got = extracts.staff_certifications(records, 2, 4, "2024-03-01", "2024-03-31")
+    assert sorted(map(tuple, got.select("record_id", "role", "certification_level").collect())) == [
+        (2, "Lead", None), (3, "Lead", None), (4, None, "L2")]
+    assert extracts.staff_certifications(records).count() == 6
 
 
-def test_staff_certifications_scope_and_range(spark):
-    staff = [("E1", "Ana", 2, 4), ("E2", "Ben", 9, 4), ("E3", "Cy", 2, 13)]
-    certs = [("E1", 4, "FLE", T(2024, 3, 1), T(2024, 3, 10), 5), ("E1", 4, "CHO", T(2024, 3, 20), T(2024, 3, 25), 2),
-             ("E2", 4, "FLE", T(2024, 3, 1), T(2024, 3, 2), 1)]
-    s = spark.createDataFrame(staff, "operator_id string, operator_name string, entity int, airport int")
-    c = spark.createDataFrame(certs, "operator_id string, airport int, operation_code string, "
-                                     "valid_from timestamp_ntz, valid_to timestamp_ntz, services long")
-    got = sorted((r["operator_id"], r["operation_code"])
-                 for r in extracts.staff_certifications(c, s, 2, 4, "2024-03-05", "2024-03-15").collect())
-    assert got == [("E1", "FLE")]
-    everyone = extracts.staff_certifications(c, s, None, None).collect()
-    assert len(everyone) == 4          # E3 listed without a certification
+EQUIPMENT_SCHEMA = ("dev_id string, short_dev_name string, equipment string, operation_unit int, entity int, "
+                    "ownership_category int, equipment_category int, serviceable int, "
+                    "next_maintenance_due timestamp_ntz")
 
 
 def test_state_summary_matches_brute_force(spark):
