@@ -7,8 +7,9 @@ Parquet scan; empty or missing arguments leave a filter out.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import reduce, wraps
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,15 +43,15 @@ def filter_scope(df: DataFrame, airport: int | None = None, airport_col: str = "
                  airlines: list[str] | None = None, airline_col: str = "airline",
                  flight_pattern: str | None = None, flight_col: str = "flight_number_arrival",
                  device_pattern: str | None = None, device_col: str = "dev_id") -> DataFrame:
-    """Optional airport, airline-list and unanchored regular-expression filters."""
+    """Optional airport and airline-list filters, and patterns found anywhere in the text, in any case."""
     if airport is not None:
         df = df.where(F.col(airport_col) == F.lit(airport))
     if airlines:
         df = df.where(F.col(airline_col).isin(*airlines))
     if flight_pattern:
-        df = df.where(F.col(flight_col).rlike(flight_pattern))
+        df = df.where(F.col(flight_col).rlike(f"(?i){flight_pattern}"))
     if device_pattern:
-        df = df.where(F.col(device_col).rlike(device_pattern))
+        df = df.where(F.col(device_col).rlike(f"(?i){device_pattern}"))
     return df
 
 
@@ -113,6 +114,30 @@ class Scope:
         rows = filter_scope(flights, self.airport, "operation_unit", list(self.airlines), flight_pattern=self.flight)
         return filter_date_range(rows, [time], self.lo, self.hi)
 
+    def telemetry(self, equip_logs: DataFrame) -> DataFrame:
+        """The telemetry in scope, by its activity's start.  Airlines and flights play no part."""
+        rows = filter_scope(equip_logs, self.airport, "operation_unit", device_pattern=self.device)
+        return filter_date_range(rows, ["f_log_date"], self.lo, self.hi)
+
+    def report(self, rows: DataFrame) -> DataFrame:
+        """The rows in scope of a finished report, by its own columns.
+
+        Figures stay those of the whole report.  Where the report is grouped by a column, Spark moves the
+        condition below the grouping, down to the scan.
+        """
+        given = {"airport": self.airport, "airline": self.airlines, "flight_number_arrival": self.flight,
+                 "dev_id": self.device, "day": self.lo or self.hi}
+        lacking = [c for c, value in given.items() if value and c not in rows.columns]
+        if lacking:
+            raise ValueError(f"this report can't be scoped by {', '.join(lacking)}")
+        rows = filter_scope(rows, self.airport, airlines=list(self.airlines), flight_pattern=self.flight,
+                            device_pattern=self.device)
+        for bound, day in (("lo", self.lo), ("hi", self.hi)):
+            if day is not None:
+                edge = F.lit(str(day)).cast("date")
+                rows = rows.where(F.col("day") >= edge if bound == "lo" else F.col("day") <= edge)
+        return rows
+
     def events(self, violations: DataFrame) -> DataFrame:
         """The device events in scope, by their start.  Airlines and flights play no part."""
         rows = filter_scope(violations, self.airport, device_pattern=self.device)
@@ -122,6 +147,14 @@ class Scope:
 EVERYTHING = Scope()
 
 
+def scoped(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let a report's job take a ``scope``; it then returns the report's rows in scope."""
+    @wraps(job)
+    def run(*args, scope: Scope = EVERYTHING, **kwargs) -> DataFrame:
+        return scope.report(job(*args, **kwargs))
+    return run
+
+
 # Activity selections used by the equipment and service-schedule reports.
 SERVICE_PRESETS = ("pts", "served", "served_strict", "assigned")
 

@@ -7,6 +7,8 @@ shuffle join (and AQE may still convert it at run time).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -91,12 +93,15 @@ def active_handler_airlines(handlers: DataFrame, entity=None) -> DataFrame:
     return h
 
 
-def align_metrics(left: DataFrame, right: DataFrame, keys: list[str], how: str = "full") -> DataFrame:
-    """Put two aggregates side by side on their keys (full outer or left).
+def align_metrics(frames: list[DataFrame], keys: list[str]) -> DataFrame:
+    """Put several aggregates side by side on their keys; a figure that one lacks is NULL.
 
-    Both sides should already be aggregated to one row per key, so the
-    join never multiplies rows."""
-    return left.join(right, keys, how)
+    Each frame has one row per key and figures of its own.  They are stacked and grouped once,
+    instead of one outer join after the other; NULL keys meet each other.
+    """
+    figures = [c for frame in frames for c in frame.columns if c not in keys]
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+    return stacked.groupBy(*keys).agg(*[F.max(c).alias(c) for c in figures])
 
 
 def join_route_cities(df: DataFrame, airports: DataFrame) -> DataFrame:

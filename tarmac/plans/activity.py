@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import minutes_between, whole_minutes
 from ..operators.aggregates import adjacent_pair_vote, status_share, top_k
+from ..operators.filters import scoped
 from ..sources.tables import Tables
 
 DIMS = ["flight_type", "bay_type", "body_type", "aircraft_type"]
@@ -289,54 +290,67 @@ def _ta(spark, path):
     return Tables(spark, path).turn_activity
 
 
+@scoped
 def activity_deadline_status_job(spark: SparkSession, path: str) -> DataFrame:
     return activity_deadline_status(_ta(spark, path)).select(*DEADLINE_COLUMNS)
 
 
+@scoped
 def activity_timeline_job(spark: SparkSession, path: str) -> DataFrame:
     return activity_timeline(activity_deadline_status(_ta(spark, path)))
 
 
+@scoped
 def activity_latest_job(spark: SparkSession, path: str) -> DataFrame:
     return activity_latest(activity_deadline_status(_ta(spark, path))).drop(*DIMS)
 
 
+@scoped
 def activity_status_breakdown_job(spark: SparkSession, path: str) -> DataFrame:
     return activity_status_breakdown(activity_latest(activity_deadline_status(_ta(spark, path))))
 
 
+@scoped
 def night_halt_visits_job(spark: SparkSession, path: str) -> DataFrame:
     return night_halt_visits(_ta(spark, path))
 
 
+@scoped
 def turnaround_visits_job(spark: SparkSession, path: str) -> DataFrame:
     return turnaround_visits(_ta(spark, path))
 
 
+@scoped
 def turn_status_card_job(spark: SparkSession, path: str, visit_set: str = "turnaround") -> DataFrame:
     return turn_status_card(_ta(spark, path), visit_set)
 
 
+@scoped
 def turn_status_breakdown_job(spark: SparkSession, path: str, visit_set: str = "turnaround") -> DataFrame:
     return turn_status_breakdown(_ta(spark, path), visit_set)
 
 
+@scoped
 def activity_endpoint_status_job(spark: SparkSession, path: str) -> DataFrame:
     return activity_endpoint_status(_ta(spark, path))
 
 
+@scoped
 def activity_duration_totals_job(spark: SparkSession, path: str) -> DataFrame:
     return activity_duration_totals(_ta(spark, path))
 
 
+@scoped
 def flight_delay_card_job(spark: SparkSession, path: str) -> DataFrame:
     return flight_delay_card(_ta(spark, path))
 
 
+@scoped
 def delay_reason_breakdown_job(spark: SparkSession, path: str) -> DataFrame:
     return delay_reason_breakdown(_ta(spark, path))
 
 
+@scoped
 def delay_code_activity_counts_job(spark: SparkSession, path: str) -> DataFrame:
     return delay_code_activity_counts(_ta(spark, path))
 
@@ -346,9 +360,11 @@ def delay_code_list_job(spark: SparkSession, path: str) -> DataFrame:
     return delay_code_list(t.flights, t.turn_activity)
 
 
+@scoped
 def equipment_usage_breakdown_job(spark: SparkSession, path: str) -> DataFrame:
     return equipment_usage_breakdown(_ta(spark, path))
 
 
+@scoped
 def equipment_usage_top_job(spark: SparkSession, path: str) -> DataFrame:
     return equipment_usage_top(equipment_usage_breakdown(_ta(spark, path)))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import (REGISTRATION_AIRPORT, clean_text_columns, day_window_end,
                                  day_window_start, minutes_between, round_even, terminal)
-from ..operators.filters import repair_block_times
+from ..operators.filters import repair_block_times, scoped
 from ..operators.intervals import peak_overlap
 from ..operators.joins import join_aircraft, join_bay_type, join_route_cities
 from ..sources.tables import Tables
@@ -183,6 +183,7 @@ def bay_flight_counts(resolved: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs
 
+@scoped
 def bay_peak_occupancy_job(spark: SparkSession, path: str) -> DataFrame:
     t = Tables(spark, path)
     return bay_peak_occupancy(bay_actual_stays(t.flights, t.aircraft))
@@ -192,50 +193,60 @@ def _resolved(t: Tables) -> DataFrame:
     return bay_resolved_stays(bay_buffers(bay_actual_stays(t.flights, t.aircraft)))
 
 
+@scoped
 def bay_scheduled_stays_job(spark: SparkSession, path: str) -> DataFrame:
     t = Tables(spark, path)
     return bay_scheduled_stays(t.flights, t.bay_plans, t.aircraft)
 
 
+@scoped
 def bay_actual_stays_job(spark: SparkSession, path: str) -> DataFrame:
     t = Tables(spark, path)
     return bay_actual_stays(t.flights, t.aircraft)
 
 
+@scoped
 def bay_buffers_job(spark: SparkSession, path: str) -> DataFrame:
     t = Tables(spark, path)
     return bay_buffers(bay_actual_stays(t.flights, t.aircraft)).select(
         "log_id", "day", "airport", "bay", "terminal", "stay_start", "stay_end", "buffer_min", "tail_min")
 
 
+@scoped
 def bay_resolved_stays_job(spark: SparkSession, path: str) -> DataFrame:
     return _resolved(Tables(spark, path))
 
 
+@scoped
 def bay_timeline_job(spark: SparkSession, path: str) -> DataFrame:
     t = Tables(spark, path)
     return bay_timeline(t.flights, t.aircraft, t.airports, t.bays)
 
 
+@scoped
 def bay_utilization_job(spark: SparkSession, path: str) -> DataFrame:
     t = Tables(spark, path)
     return bay_utilization(_resolved(t), t.bays)
 
 
+@scoped
 def bay_buffer_summary_job(spark: SparkSession, path: str) -> DataFrame:
     t = Tables(spark, path)
     return bay_buffer_summary(bay_buffers(bay_actual_stays(t.flights, t.aircraft)))
 
 
+@scoped
 def bay_terminal_summary_job(spark: SparkSession, path: str) -> DataFrame:
     t = Tables(spark, path)
     return bay_terminal_summary(_resolved(t), t.bays)
 
 
+@scoped
 def bay_plan_vs_actual_job(spark: SparkSession, path: str) -> DataFrame:
     t = Tables(spark, path)
     return bay_plan_vs_actual(bay_scheduled_stays(t.flights, t.bay_plans, t.aircraft), _resolved(t))
 
 
+@scoped
 def bay_flight_counts_job(spark: SparkSession, path: str) -> DataFrame:
     return bay_flight_counts(_resolved(Tables(spark, path)))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import (SENSOR_RUNWAY_AIRPORTS, clean_text_columns, floor_minutes,
                                  quarter_slot, round_even, terminal, whole_minutes)
+from ..operators.filters import scoped
 from ..operators.stats import histogram_from_min, impute_group_mean, trim_sigma
 from ..sources.tables import Tables
 
@@ -25,7 +26,8 @@ TAXI_BIN_MIN = 2
 TAXI_EXCLUDED_TERMINALS = ("F", "X", "Z")
 
 
-def belt_sla(flights: DataFrame) -> DataFrame:
+def belt_sla(flights: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Bag times of each arriving visit and whether they met the limits; ``keep`` names further columns."""
     df = clean_text_columns(flights).where(
         F.col("on_block_time").isNotNull() & F.col("belt_first_bag").isNotNull()
         & F.col("belt_last_bag").isNotNull() & F.col("belt").isNotNull()
@@ -39,7 +41,7 @@ def belt_sla(flights: DataFrame) -> DataFrame:
         "log_id", F.col("operation_unit").alias("airport"), F.to_date("on_block_time").alias("day"),
         "terminal_arrival", "belt", "flight_number_arrival", "flight_type", "first_bag_min", "last_bag_min",
         label(met(FLAT_LIMITS)).alias("sla_flat"),
-        label(F.when(domestic, met(DOMESTIC_LIMITS)).otherwise(met(OTHER_LIMITS))).alias("sla_by_type"))
+        label(F.when(domestic, met(DOMESTIC_LIMITS)).otherwise(met(OTHER_LIMITS))).alias("sla_by_type"), *keep)
 
 
 def belt_sla_by_flight(sla: DataFrame) -> DataFrame:
@@ -124,18 +126,22 @@ def taxi_distribution(taxi: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs
 
+@scoped
 def belt_sla_job(spark: SparkSession, path: str) -> DataFrame:
     return belt_sla(Tables(spark, path).flights)
 
 
+@scoped
 def belt_sla_by_flight_job(spark: SparkSession, path: str) -> DataFrame:
     return belt_sla_by_flight(belt_sla(Tables(spark, path).flights))
 
 
+@scoped
 def belt_heatmap_job(spark: SparkSession, path: str) -> DataFrame:
     return belt_heatmap(Tables(spark, path).flights)
 
 
+@scoped
 def belt_heatmap_daily_average_job(spark: SparkSession, path: str, lo=None, hi=None) -> DataFrame:
     """Without dates: the whole span of days that have belt data."""
     heat = belt_heatmap(Tables(spark, path).flights)
@@ -146,13 +152,16 @@ def belt_heatmap_daily_average_job(spark: SparkSession, path: str, lo=None, hi=N
     return belt_heatmap_daily_average(heat, lo, hi)
 
 
+@scoped
 def taxi_times_job(spark: SparkSession, path: str) -> DataFrame:
     return taxi_times(Tables(spark, path).flights)
 
 
+@scoped
 def taxi_by_bay_job(spark: SparkSession, path: str) -> DataFrame:
     return taxi_by_bay(taxi_times(Tables(spark, path).flights))
 
 
+@scoped
 def taxi_distribution_job(spark: SparkSession, path: str) -> DataFrame:
     return taxi_distribution(taxi_times(Tables(spark, path).flights))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import device_type, minutes_between, norm_type, round_even
 from ..operators.aggregates import per_day_average
+from ..operators.filters import scoped
 from ..operators.intervals import HOUR_MICROS, cut_by_day, merge_overlaps, micros
 from ..operators.joins import equipment_master
 from ..operators.windows import running_total
@@ -170,11 +171,15 @@ def equipment_cumulative_movements(equip_logs: DataFrame) -> DataFrame:
     return running_total(hourly, ["airport", "day", "dev_id"], "hour", "movements", "cumulative_movements")
 
 
-def equipment_distance(equip_logs: DataFrame) -> DataFrame:
+def device_metres(equip_logs: DataFrame) -> DataFrame:
+    """Metres that each device moved on a day, without GPS outliers."""
     rows = with_activity_columns(dedupe_logs(equip_logs, (*ACTIVITY_SOURCE, "leg_size"))).where(
         (F.col("ntype") == "movement") & F.col("leg_size").isNotNull() & (F.col("leg_size") < MAX_LEG_M))
-    per_dev = rows.groupBy("airport", "day", "dev_id", "device_type").agg(
-        F.sum("leg_size").alias("metres")).withColumn("km", F.col("metres") / 1000.0)
+    return rows.groupBy("airport", "day", "dev_id", "device_type").agg(F.sum("leg_size").alias("metres"))
+
+
+def equipment_distance(equip_logs: DataFrame) -> DataFrame:
+    per_dev = device_metres(equip_logs).withColumn("km", F.col("metres") / 1000.0)
     # the fleet mean divides the exact integer total, so it does not depend
     # on the order rows are summed in
     fleet = per_dev.groupBy("airport", "day").agg(
@@ -227,64 +232,78 @@ def equipment_busy_hours(equip_logs: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs
 
+@scoped
 def equipment_busy_hours_job(spark: SparkSession, path: str) -> DataFrame:
     return equipment_busy_hours(Tables(spark, path).equip_logs)
 
 
+@scoped
 def equipment_flights_served_job(spark: SparkSession, path: str) -> DataFrame:
     t = Tables(spark, path)
     return equipment_flights_served(t.equip_logs, t.flights, t.equipment)
 
 
+@scoped
 def equipment_type_flights_job(spark: SparkSession, path: str) -> DataFrame:
     t = Tables(spark, path)
     return equipment_type_flights(t.equip_logs, t.flights)
 
 
+@scoped
 def equipment_type_flights_approx_job(spark: SparkSession, path: str) -> DataFrame:
     t = Tables(spark, path)
     return equipment_type_flights_approx(t.equip_logs, t.flights)
 
 
+@scoped
 def equipment_average_flights_job(spark: SparkSession, path: str) -> DataFrame:
     t = Tables(spark, path)
     return equipment_average_flights(equipment_flights_served(t.equip_logs, t.flights, t.equipment))
 
 
+@scoped
 def hourly_flight_movements_job(spark: SparkSession, path: str) -> DataFrame:
     return hourly_flight_movements(Tables(spark, path).flights)
 
 
+@scoped
 def equipment_hourly_demand_job(spark: SparkSession, path: str) -> DataFrame:
     t = Tables(spark, path)
     return equipment_hourly_demand(t.equip_logs, t.flights)
 
 
+@scoped
 def equipment_cumulative_flights_job(spark: SparkSession, path: str) -> DataFrame:
     t = Tables(spark, path)
     return equipment_cumulative_flights(t.equip_logs, t.flights)
 
 
+@scoped
 def equipment_fleet_tracked_job(spark: SparkSession, path: str) -> DataFrame:
     return equipment_fleet_tracked(Tables(spark, path).equip_logs)
 
 
+@scoped
 def equipment_trips_job(spark: SparkSession, path: str) -> DataFrame:
     return equipment_trips(Tables(spark, path).equip_logs)
 
 
+@scoped
 def equipment_movement_heatmap_job(spark: SparkSession, path: str) -> DataFrame:
     return equipment_movement_heatmap(Tables(spark, path).equip_logs)
 
 
+@scoped
 def equipment_cumulative_movements_job(spark: SparkSession, path: str) -> DataFrame:
     return equipment_cumulative_movements(Tables(spark, path).equip_logs)
 
 
+@scoped
 def equipment_distance_job(spark: SparkSession, path: str) -> DataFrame:
     return equipment_distance(Tables(spark, path).equip_logs)
 
 
+@scoped
 def silent_devices_job(spark: SparkSession, path: str) -> DataFrame:
     t = Tables(spark, path)
     return silent_devices(t.equipment, t.equip_logs)

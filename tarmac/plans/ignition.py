@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import (CATEGORY_LABELS, OWNERSHIP_LABELS, code_label, day_start,
                                  device_type, fuel_type, round_even)
 from ..operators.aggregates import top_k
+from ..operators.filters import scoped
 from ..operators.joins import bounded_broadcast, equipment_master
 from ..operators.windows import running_total
 from ..sources.tables import Tables
@@ -155,38 +156,46 @@ def ignition_top(state: DataFrame, k: int = 5, measure: str = "mean") -> DataFra
 
 # ---------------------------------------------------------------- jobs
 
+@scoped
 def ignition_hours_job(spark: SparkSession, path: str) -> DataFrame:
     return ignition_hours(Tables(spark, path).equip_logs)
 
 
+@scoped
 def ignition_fleet_average_job(spark: SparkSession, path: str) -> DataFrame:
     return ignition_fleet_average(ignition_seconds(Tables(spark, path).equip_logs))
 
 
+@scoped
 def ignition_movement_ratio_job(spark: SparkSession, path: str) -> DataFrame:
     return ignition_movement_ratio(Tables(spark, path).equip_logs)
 
 
+@scoped
 def ignition_heatmap_job(spark: SparkSession, path: str) -> DataFrame:
     return ignition_heatmap(Tables(spark, path).equip_logs)
 
 
+@scoped
 def ignition_cumulative_job(spark: SparkSession, path: str) -> DataFrame:
     return ignition_cumulative(Tables(spark, path).equip_logs)
 
 
+@scoped
 def ignition_state_hours_job(spark: SparkSession, path: str, as_of=None) -> DataFrame:
     t = Tables(spark, path)
     logs = t.equip_logs
     return ignition_state_hours(logs, t.equipment, as_of if as_of is not None else default_as_of(logs))
 
 
+@scoped
 def ignition_state_summary_job(spark: SparkSession, path: str, level: str = "type") -> DataFrame:
     t = Tables(spark, path)
     state = ignition_state_hours(t.equip_logs, t.equipment, default_as_of(t.equip_logs))
     return ignition_state_summary(state, t.equipment, level)
 
 
+@scoped
 def ignition_top_job(spark: SparkSession, path: str) -> DataFrame:
     t = Tables(spark, path)
     return ignition_top(ignition_state_hours(t.equip_logs, t.equipment, default_as_of(t.equip_logs)))

@@ -15,7 +15,7 @@ from pyspark.sql.types import DoubleType, MapType, StringType, StructField, Stru
 from ..functions.columns import (add_minutes, minutes_between, normalize_body_type,
                                  reporting_flight_type, route_class, round_even)
 from ..operators.aggregates import status_share
-from ..operators.filters import filter_date_range
+from ..operators.filters import filter_date_range, scoped
 from ..operators.joins import (active_handler_airlines, bounded_broadcast, join_aircraft,
                                join_bay_type)
 from ..sources.tables import Tables
@@ -288,6 +288,7 @@ def pts_service_spans_job(spark: SparkSession, path: str) -> DataFrame:
     return spans.select(*SPAN_COLUMNS)
 
 
+@scoped
 def pts_service_status_job(spark: SparkSession, path: str) -> DataFrame:
     return build_status(Tables(spark, path)).select(*STATUS_COLUMNS)
 
@@ -299,21 +300,26 @@ def pts_rule_lookup_job(spark: SparkSession, path: str) -> DataFrame:
     return pts_rule_lookup(spans, pts_templates(t.pts_config), t.airline_handlers)
 
 
+@scoped
 def pts_operation_share_job(spark: SparkSession, path: str) -> DataFrame:
     return pts_operation_share(build_status(Tables(spark, path)))
 
 
+@scoped
 def pts_airline_timing_job(spark: SparkSession, path: str) -> DataFrame:
     return pts_airline_timing(build_status(Tables(spark, path)))
 
 
+@scoped
 def pts_flight_timing_job(spark: SparkSession, path: str, vendor: str | None = "fuel") -> DataFrame:
     return pts_flight_timing(build_status(Tables(spark, path)), vendor_operations(vendor))
 
 
+@scoped
 def pts_overnight_score_job(spark: SparkSession, path: str) -> DataFrame:
     return pts_overnight_score(build_status(Tables(spark, path)))
 
 
+@scoped
 def pts_overnight_timeline_job(spark: SparkSession, path: str) -> DataFrame:
     return pts_overnight_timeline(build_status(Tables(spark, path)))

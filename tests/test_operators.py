@@ -45,8 +45,9 @@ def test_partition_metrics_and_alignment(spark):
     assert got == [(1, 5, 2), (2, 2, 1), (4, 5, 2), (5, 5, 2), (7, 7, 1)]
     left = spark.createDataFrame([Row(k="a", l=1), Row(k="b", l=2)])
     right = spark.createDataFrame([Row(k="b", r=3), Row(k="c", r=4)])
-    assert joins.align_metrics(left, right, ["k"]).count() == 3
-    assert joins.align_metrics(left, right, ["k"], "left").count() == 2
+    third = spark.createDataFrame([(None, 5), ("a", None)], "k string, t int")
+    assert sorted(map(tuple, joins.align_metrics([left, right, third], ["k"]).collect()), key=str) == [
+        ("a", 1, None, None), ("b", 2, 3, None), ("c", None, 4, None), (None, None, None, 5)]
 
 
 def test_interval_gaps(spark):
