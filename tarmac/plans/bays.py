@@ -8,14 +8,19 @@ window holds only one stand's stays of one day.
 
 from __future__ import annotations
 
+import heapq
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ..functions.columns import (REGISTRATION_AIRPORT, clean_text_columns, day_window_end,
                                  day_window_start, minutes_between, round_even, terminal)
 from ..operators.filters import repair_block_times, scoped
 from ..operators.intervals import peak_overlap
-from ..operators.joins import join_aircraft, join_bay_type, join_route_cities
+from ..operators.joins import bounded_broadcast, join_aircraft, join_bay_type, join_route_cities
 from ..sources.tables import Tables
 
 # A scheduled stay of this many hours or more ends at the sensor departure.
@@ -120,6 +125,41 @@ def bay_peak_occupancy(stays: DataFrame) -> DataFrame:
     return peak_overlap(rows, ["airport", "day", "terminal"], "stay_start", "stay_end")
 
 
+def free_stands(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Give each arrival the lowest free stand; visits come by airport, terminal and arrival."""
+    current, taken, free, last = None, [], [], 0
+    for frame in frames:
+        stands = []
+        for group, on, off in zip(zip(frame["airport"], frame["terminal"]), frame["on_block_time"], frame["off_block_time"]):
+            if group != current:
+                current, taken, free, last = group, [], [], 0
+            while taken and taken[0][0] <= on:
+                heapq.heappush(free, heapq.heappop(taken)[1])
+            if not free:
+                last += 1
+                free = [last]
+            stands.append(heapq.heappop(free))
+            heapq.heappush(taken, (off, stands[-1]))
+        yield frame.assign(stand=stands)
+
+
+def stand_plan(flights: DataFrame) -> DataFrame:
+    """A stand for every visit without double bookings, with the fewest stands that each terminal needs.
+
+    Arrivals take the lowest free stand in order of time.  That order can't be split, so a terminal's visits
+    pass through one task, but only the occupied stands are held there.
+    """
+    keys = ["airport", "terminal"]
+    visits = clean_text_columns(flights).where(F.col("off_block_time") > F.col("on_block_time")).select(
+        "log_id", F.col("operation_unit").alias("airport"), terminal("terminal_arrival").alias("terminal"),
+        "on_block_time", "off_block_time")
+    planned = (visits.repartition(*keys).sortWithinPartitions(*keys, "on_block_time", "log_id")
+               .mapInPandas(free_stands, StructType(visits.schema.fields + [StructField("stand", LongType())])))
+    needed = peak_overlap(visits, keys, "on_block_time", "off_block_time").select(*keys, F.col("peak").alias("stands_needed"))
+    return planned.join(bounded_broadcast(needed), keys).select(
+        "log_id", "airport", "terminal", "on_block_time", "off_block_time", "stand", "stands_needed")
+
+
 def bay_utilization(resolved: DataFrame, bays: DataFrame) -> DataFrame:
     keys = ["airport", "day", "bay", "bay_type", "body_type", "flight_type", "terminal"]
     return (join_bay_type(resolved, bays).groupBy(*keys)
@@ -183,6 +223,11 @@ def bay_flight_counts(resolved: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs
 
+@scoped
+def stand_plan_job(spark: SparkSession, path: str) -> DataFrame:
+    return stand_plan(Tables(spark, path).flights)
+
+
 @scoped
 def bay_peak_occupancy_job(spark: SparkSession, path: str) -> DataFrame:
     t = Tables(spark, path)

@@ -4,26 +4,28 @@ Sources are folders of Parquet files read with the declared schema.  Every
 job keeps a checkpoint, so stopping and restarting it neither loses nor
 repeats rows:
 
-* each batch is reduced to the rows whose id the clean table does not hold
-  yet and appended to it.  Copies of a row share its activity day, so only the
-  stored rows of the batch's days are compared, and a copy counts once however late
-  it comes.  No row is too late: there is no watermark;
-* a batch that is replayed after a failure adds only what is still missing;
-* daily totals are computed anew from the clean table for the days a batch
-  touched, and replace those days.
+* each batch is reduced to the rows whose id earlier batches have not stored
+  yet.  Copies of a row share its activity day, so only the ids stored for the
+  batch's days are compared, and a copy counts once however late it comes.  No row is
+  too late: there is no watermark;
+* rows lie under the number of their batch, so a batch that is replayed after a failure
+  finds the same new rows and replaces its own;
+* daily totals are kept as each batch's own sums, which are added up when they are
+  read.  No batch reads older rows to add them up again.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ..functions.columns import device_type, fuel_type, norm_type
-from ..plans.violations import device_labels
+from ..plans.violations import label_events
 from ..sources.schemas import EQUIP_LOGS, VIOLATIONS
-from ..sources.sinks import write_partitions
 
 INGEST_COLUMNS = [f.name for f in EQUIP_LOGS.fields] + ["day"]
 
@@ -50,29 +52,58 @@ def normalize_telemetry(rows: DataFrame) -> DataFrame:
     }).select(*INGEST_COLUMNS)
 
 
-def read_days(spark: SparkSession, table: str, schema: StructType, days: list) -> DataFrame:
-    """Stored rows of the given days; none if the table does not exist yet."""
+def stored_rows(spark: SparkSession, table: str, schema: StructType | str) -> DataFrame:
+    """The rows of a table under its declared schema; none if it does not exist yet."""
     try:
-        stored = spark.read.schema(schema).parquet(table)
+        return spark.read.schema(schema).parquet(table)
     except AnalysisException as err:
         if err.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)
-    return stored.where(F.col("day").isin(days))
 
 
-def append_new(batch: DataFrame, table: str, key: str) -> list:
-    """Append the rows of ``batch`` whose ``key`` is not stored; returns the batch's days."""
-    batch = batch.dropDuplicates([key]).persist()
+def append_new(rows: DataFrame, batch: int, table: str, key: str) -> DataFrame:
+    """Store the rows whose ``key`` no earlier batch has stored, and return them.
+
+    ``table`` is partitioned by ``day`` and ``batch``; a repeated batch replaces its own rows.
+    """
+    spark, schema = rows.sparkSession, StructType(rows.schema.fields + [StructField("batch", LongType())])
+    rows = rows.dropDuplicates([key]).persist()
     try:
-        days = [row[0] for row in batch.select("day").distinct().collect()]
+        days = [row[0] for row in rows.select("day").distinct().collect()]
+        before = stored_rows(spark, table, schema).where(F.col("day").isin(days) & (F.col("batch") < batch))
         if days:
-            stored = read_days(batch.sparkSession, table, batch.schema, days)
-            (batch.join(stored.select(key), key, "left_anti").select(*batch.columns)
-             .write.mode("append").partitionBy("day").parquet(table))
-        return days
+            (rows.join(before.select(key), key, "left_anti").select(*rows.columns, F.lit(batch).alias("batch"))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(table))
     finally:
-        batch.unpersist()
+        rows.unpersist()
+    return stored_rows(spark, table, schema).where(F.col("day").isin(days) & (F.col("batch") == batch))
+
+
+def add_sums(sums: DataFrame, batch: int, out: str) -> None:
+    """Keep one batch's sums by device and day; repeating the batch replaces them."""
+    sums.coalesce(1).write.mode("overwrite").parquet(f"{out}/batches/batch={batch}")
+
+
+def read_sums(spark: SparkSession, out: str, figure: str) -> DataFrame:
+    """The sums of all batches: (airport, day, dev_id, ``figure``)."""
+    schema = f"airport int, day date, dev_id string, {figure} long, batch long"
+    folded = stored_rows(spark, f"{out}/folded", schema)
+    last = folded.agg(F.max("batch")).first()[0]
+    rows = stored_rows(spark, f"{out}/batches", schema)
+    if last is not None:
+        rows = rows.where(F.col("batch") > last).unionByName(folded.where(F.col("batch") == last))
+    return rows.groupBy("airport", "day", "dev_id").agg(F.sum(figure).alias(figure))
+
+
+def fold_sums(spark: SparkSession, out: str, figure: str) -> None:
+    """Add up the sums of all batches so far into one table, so that later reads open few files.
+
+    Run it now and then while the stream is stopped.  Files that it replaces are no longer read.
+    """
+    last = stored_rows(spark, f"{out}/batches", "batch long").agg(F.max("batch")).first()[0]
+    if last is not None:
+        read_sums(spark, out, figure).write.mode("overwrite").parquet(f"{out}/folded/batch={last}")
 
 
 def _run(query_builder, checkpoint: str, available_now: bool = True):
@@ -91,19 +122,10 @@ def ingest_telemetry_stream(spark: SparkSession, source: str, out: str, checkpoi
     clean = normalize_telemetry(read_stream(spark, source, EQUIP_LOGS, max_files_per_trigger))
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        append_new(batch, out, "log_id")
+        append_new(batch, batch_id, out, "log_id")
     return _run(clean.writeStream.foreachBatch(ingest), checkpoint, available_now)
 
 
-def ignition_hours(rows: DataFrame) -> DataFrame:
-    """Daily engine-on hours per device of clean telemetry."""
-    totals = (rows.where((F.col("type") == "ig_on") & F.col("duration").isNotNull())
-              .groupBy(F.col("operation_unit").alias("airport"), "day", "dev_id")
-              .agg(F.sum("duration").alias("seconds")))
-    return totals.select("airport", "day", "dev_id", device_type("dev_id").alias("device_type"),
-                         fuel_type("dev_id").alias("fuel"), (F.col("seconds") / 3600.0).alias("hours"))
-
-
 def clean_rows(out: str) -> str:
     """Where a job that keeps daily totals in ``out`` keeps the rows behind them."""
     return out.rstrip("/") + "-rows"
@@ -116,35 +138,77 @@ def ignition_hours_stream(spark: SparkSession, source: str, out: str, checkpoint
     clean = normalize_telemetry(read_stream(spark, source, EQUIP_LOGS, max_files_per_trigger))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        days = append_new(batch, clean_rows(out), "log_id")
-        write_partitions(ignition_hours(read_days(batch.sparkSession, clean_rows(out), batch.schema, days)),
-                         out, ["day"])
+        new = append_new(batch, batch_id, clean_rows(out), "log_id")
+        add_sums(new.where((F.col("type") == "ig_on") & F.col("duration").isNotNull())
+                 .groupBy(F.col("operation_unit").alias("airport"), "day", "dev_id")
+                 .agg(F.sum("duration").alias("seconds")), batch_id, out)
     return _run(clean.writeStream.foreachBatch(update), checkpoint, available_now)
 
 
-def overspeed_counts_stream(spark: SparkSession, source: str, equipment: DataFrame, out: str,
-                            checkpoint: str, max_files_per_trigger: int | None = None,
-                            available_now: bool = True):
+def overspeed_counts_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
+                            max_files_per_trigger: int | None = None, available_now: bool = True):
     """Running daily speeding-event counts per device from the violation feed.
 
     Events count on the day of ``start_time`` however late they are logged;
-    a violation delivered twice counts once.  Device labels come from the
-    static device master.
+    a violation delivered twice counts once.
     """
     feed = read_stream(spark, source, VIOLATIONS, max_files_per_trigger)
     events = feed.withColumn("day", F.to_date("start_time")).where(norm_type("type") == "overspeed")
-    labels = device_labels(equipment)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        days = append_new(batch, clean_rows(out), "violation_id")
-        counts = (read_days(batch.sparkSession, clean_rows(out), batch.schema, days)
-                  .groupBy("airport", "day", "dev_id").agg(F.count(F.lit(1)).alias("events")))
-        write_partitions(counts.join(labels, "dev_id", "left")
-                         .select("airport", "day", "dev_id", "equipment", "ownership", "category", "events"),
-                         out, ["day"])
+        new = append_new(batch, batch_id, clean_rows(out), "violation_id")
+        add_sums(new.groupBy("airport", "day", "dev_id").agg(F.count(F.lit(1)).alias("events")), batch_id, out)
     return _run(events.writeStream.foreachBatch(update), checkpoint, available_now)
 
 
+# What a device does, whether its engine runs and where it is, each with the time and id of the row that
+# told it.  The greater of two such values is the later one, so states merge in any order.
+PLACE = "f_log_date timestamp_ntz, log_id long"
+BOARD = (
+    f"dev_id string, latest struct<{PLACE}, type string, operation_name string, flight_pk long, activity_completed int>, "
+    f"engine struct<{PLACE}, type string>, zone struct<{PLACE}, zone string>, last_heard timestamp_ntz")
+STATES = ["latest", "engine", "zone", "last_heard"]
+
+
+def merged_states(states: DataFrame) -> DataFrame:
+    """One state for each device: of every part the latest."""
+    return states.groupBy("dev_id").agg(*[F.max(c).alias(c) for c in STATES])
+
+
+def device_states(rows: DataFrame) -> DataFrame:
+    """The state that each telemetry row tells by itself."""
+    place = ["f_log_date", "log_id"]
+    zone = clean_zone("t_ref_id")
+    kind = norm_type("type")
+    return rows.where(F.col("dev_id") != "BLOCK").withColumn("type", kind).select(
+        "dev_id", F.struct(*place, "type", "operation_name", "flight_pk", "activity_completed").alias("latest"),
+        F.when(F.col("type").isin("ig_on", "ig_off"), F.struct(*place, "type")).alias("engine"),
+        F.when((F.col("type") == "movement") & zone.isNotNull(), F.struct(*place, zone.alias("zone"))).alias("zone"),
+        F.col("s_log_date").alias("last_heard"))
+
+
+def board_slots(spark: SparkSession, out: str, slots: tuple[int, ...] = (0, 1)) -> DataFrame:
+    """The stored states of both copies of the board, or of one."""
+    parts = [stored_rows(spark, f"{out}/slot-{slot}", BOARD) for slot in slots]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def device_state_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
+                        max_files_per_trigger: int | None = None, available_now: bool = True):
+    """A live board of all devices from streamed telemetry.
+
+    Each batch is reduced to one state per device and merged with the board of the batch before.  The
+    board has two copies, written in turn: while one is replaced the other stays whole, and a repeated
+    batch starts from the same copy again.  Late, re-sent and replayed rows change nothing that is newer.
+    """
+    def update(batch: DataFrame, batch_id: int) -> None:
+        before = board_slots(batch.sparkSession, out, ((batch_id + 1) % 2,))
+        (merged_states(merged_states(device_states(batch)).unionByName(before))
+         .write.mode("overwrite").parquet(f"{out}/slot-{batch_id % 2}"))
+    feed = read_stream(spark, source, EQUIP_LOGS, max_files_per_trigger)
+    return _run(feed.writeStream.foreachBatch(update), checkpoint, available_now)
+
+
 # ---------------------------------------------------------------- readers
 
 def read_ingested(spark: SparkSession, out: str) -> DataFrame:
@@ -154,10 +218,20 @@ def read_ingested(spark: SparkSession, out: str) -> DataFrame:
 
 def read_ignition_hours(spark: SparkSession, out: str) -> DataFrame:
     """Daily engine-on hours kept by :func:`ignition_hours_stream`."""
-    return spark.read.parquet(out).select("airport", "day", "dev_id", "device_type", "fuel", "hours")
+    return read_sums(spark, out, "seconds").select(
+        "airport", "day", "dev_id", device_type("dev_id").alias("device_type"), fuel_type("dev_id").alias("fuel"),
+        (F.col("seconds") / 3600.0).alias("hours"))
+
+
+def read_overspeed_counts(spark: SparkSession, out: str, equipment: DataFrame) -> DataFrame:
+    """Daily event counts kept by :func:`overspeed_counts_stream`, with labels of the device master."""
+    return label_events(read_sums(spark, out, "events"), equipment)
 
 
-def read_overspeed_counts(spark: SparkSession, out: str) -> DataFrame:
-    """Daily event counts kept by :func:`overspeed_counts_stream`."""
-    return spark.read.parquet(out).select("airport", "day", "dev_id", "equipment", "ownership",
-                                          "category", "events")
+def read_device_board(spark: SparkSession, out: str) -> DataFrame:
+    """What :func:`device_state_stream` knows of each device."""
+    state = F.col("latest")
+    return merged_states(board_slots(spark, out)).select(
+        "dev_id", "latest.log_id", "latest.type", "latest.operation_name", "latest.flight_pk",
+        F.col("latest.f_log_date").alias("since"), (state["activity_completed"] == 0).alias("in_progress"),
+        F.substring("engine.type", 4, 3).alias("engine"), "zone.zone", "last_heard")

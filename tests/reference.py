@@ -9,6 +9,7 @@ import importlib
 import math
 import os
 import pkgutil
+from functools import partial
 
 import duckdb
 
@@ -16,7 +17,11 @@ ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 SQL_DIRS = [os.path.join(ROOT, "tarmac", "plans", "sql"), os.path.join(ROOT, "tarmac", "sources")]
 
 TABLES = ["flights", "equip_logs", "turn_activity", "violations", "turn_operations", "bay_plans",
-          "aircraft", "equipment", "pts_config", "bays", "airports", "airline_handlers"]
+          "aircraft", "equipment", "pts_config", "bays", "airports", "airline_handlers", "shift_assignments",
+          "equipment_audit"]
+
+# Arguments of the jobs whose statement is about one request.
+REQUESTS = {"service_archive_period": {"year": 2024, "month": "03"}, "equipment_outages": {"as_of": "2024-04-01"}}
 
 
 def data_dir(scale: str = "sf0.01") -> str:
@@ -43,7 +48,7 @@ def job_functions() -> dict:
             m = importlib.import_module(f"{pkg.__name__}.{mod.name}")
             for attr in dir(m):
                 if attr.endswith("_job") and callable(getattr(m, attr)):
-                    jobs[attr[:-4]] = getattr(m, attr)
+                    jobs[attr[:-4]] = partial(getattr(m, attr), **REQUESTS.get(attr[:-4], {}))
     return jobs
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from tarmac.operators import intervals
-from tarmac.plans import equipment, violations
+from tarmac.plans import bays, equipment, violations
 
 LOGS = ("log_id long, dev_id string, flight_pk long, flight_no string, operation_name string, type string, "
         "f_log_date timestamp_ntz, t_log_date timestamp_ntz")
@@ -69,3 +69,25 @@ def test_context_is_the_last_activity_begun(spark):
     assert sorted(map(tuple, found)) == [
         (1, "a", 4, at("10:10"), 11.5, 3, "service", 30, "F3", "X"), (2, "a", 4, at("10:25"), None, 2, "movement", 20, "Q 1", None),
         (3, "a", 4, at("19:00"), 1.0, None, None, None, None, None)]
+
+
+def test_stand_plan_needs_no_more_than_the_peak(spark):
+    flights = lambda *rows: spark.createDataFrame(
+        [(i, 4, t, at(a), at(b) if b else None) for i, t, a, b in rows],
+        "log_id long, operation_unit int, terminal_arrival string, on_block_time timestamp_ntz, off_block_time timestamp_ntz")
+    found = bays.stand_plan(flights((1, "1C", "10:00", "11:00"), (2, "T1", "10:30", "12:00"), (3, "1D", "11:00", "11:30"),
+                                    (4, "T2", "10:00", "10:20"), (5, "T2", "10:00", None), (6, None, "10:00", "2 10:00")))
+    assert sorted(map(tuple, found.select("log_id", "terminal", "stand", "stands_needed").collect())) == [
+        (1, "T1", 1, 2), (2, "T1", 2, 2), (3, "T1", 1, 2), (4, "T2", 1, 1), (6, "DISABLED", 1, 1)]
+
+
+def test_stand_plan_has_no_double_bookings(spark, sf):
+    stands = {}
+    rows = bays.stand_plan_job(spark, sf).collect()
+    for r in rows:
+        stands.setdefault((r["airport"], r["terminal"]), {}).setdefault(r["stand"], []).append(
+            (r["on_block_time"], r["off_block_time"]))
+    for r in rows:
+        assert sorted(stands[r["airport"], r["terminal"]]) == list(range(1, r["stands_needed"] + 1))
+    for times in (sorted(t) for own in stands.values() for t in own.values()):
+        assert all(a[1] <= b[0] for a, b in zip(times, times[1:]))

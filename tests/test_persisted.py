@@ -9,7 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tarmac.plans import activity, extracts, ignition, marts, violations
-from tarmac.sources import ingest
+from tarmac.sources import ingest, text_archive
 from tarmac.sources.schemas import EQUIP_LOGS, FLIGHTS
 from tarmac.sources.sinks import replace_partitions
 from tarmac.sources.tables import Tables, read_table
@@ -152,8 +152,8 @@ def test_stream_counts_each_violation_once(spark, sf):
         (part,) = [x for x in os.listdir(renamed) if x.endswith(".parquet")]
         os.rename(os.path.join(renamed, part), os.path.join(feed, f"slice-{i:03d}.parquet"))
     eq = read_table(spark, sf, "equipment")
-    st.overspeed_counts_stream(spark, feed, eq, folder + "/counts", folder + "/ckpt", max_files_per_trigger=1)
-    got = st.read_overspeed_counts(spark, folder + "/counts")
+    st.overspeed_counts_stream(spark, feed, folder + "/counts", folder + "/ckpt", max_files_per_trigger=1)
+    got = st.read_overspeed_counts(spark, folder + "/counts", eq)
     assert rows_of(got) == rows_of(violations.overspeed_events(v, eq).select(*got.columns))
 
 
@@ -172,6 +172,63 @@ def test_late_first_delivery_is_kept_and_late_copy_counts_once(spark):
     assert got == {(2, 1.0), (5, 2.0)}
 
 
+def telemetry_row(log_id, begun, arrived, kind="service", **values):
+    """A made-up telemetry row of the device GH_AP_XBFL_0001, begun and received at hours of one day."""
+    at = lambda hour: dt.datetime(2024, 3, 5, hour)
+    return {**{f.name: None for f in EQUIP_LOGS.fields}, "log_id": log_id, "dev_id": "GH_AP_XBFL_0001", "operation_unit": 4,
+            "type": kind, "duration": 3600, "f_log_date": at(begun), "s_log_date": at(arrived), "activity_completed": 1, **values}
+
+
+def test_replayed_batches_add_nothing(spark):
+    table = lambda *rows: st.normalize_telemetry(spark.createDataFrame(list(rows), EQUIP_LOGS))
+    out = scratch()
+    first, second = table(telemetry_row(1, 8, 9, "ig_on")), table(telemetry_row(1, 8, 9, "ig_on"), telemetry_row(2, 9, 10, "ig_on"))
+    for batch, rows in ((0, first), (1, second), (1, second)):
+        new = st.append_new(rows, batch, out + "/rows", "log_id")
+        assert [r["log_id"] for r in new.collect()] == [batch + 1]
+        st.add_sums(new.select(F.lit(4).alias("airport"), "day", "dev_id", F.col("duration").alias("seconds")), batch, out)
+    hours = lambda: [r["hours"] for r in st.read_ignition_hours(spark, out).collect()]
+    assert hours() == [2.0]
+    st.fold_sums(spark, out, "seconds")
+    st.add_sums(spark.createDataFrame([(4, dt.date(2024, 3, 5), "GH_AP_XBFL_0001", 1800)],
+                                      "airport int, day date, dev_id string, seconds long"), 2, out)
+    assert hours() == [2.5]
+
+
+def test_device_board_in_any_order_of_arrival(spark):
+    rows = [telemetry_row(1, 8, 9, " Ig_ON"), telemetry_row(2, 10, 11, "Movement", t_ref_id=" Drop2 ", activity_completed=0),
+            telemetry_row(3, 7, 12, "ig_off"), telemetry_row(4, 9, 13, "movement", t_ref_id="Apron"),
+            telemetry_row(5, 10, 10, "service", operation_name="FLE", flight_pk=7, activity_completed=0),
+            telemetry_row(6, 12, 12, dev_id="BLOCK")]
+    boards = []
+    for order in ([0, 1, 2, 3, 4, 5], [4, 3, 2, 5, 1, 0, 4]):
+        folder = scratch()
+        for i in order:
+            spark.createDataFrame([rows[i]], EQUIP_LOGS).write.mode("append").parquet(folder + "/feed")
+            if i % 2:  # the stream stops and starts again from its checkpoint
+                st.device_state_stream(spark, folder + "/feed", folder + "/board", folder + "/ckpt", max_files_per_trigger=1)
+        st.device_state_stream(spark, folder + "/feed", folder + "/board", folder + "/ckpt", max_files_per_trigger=1)
+        boards.append([tuple(r) for r in st.read_device_board(spark, folder + "/board").collect()])
+    hour = lambda h: dt.datetime(2024, 3, 5, h)
+    assert boards[0] == boards[1] == [("GH_AP_XBFL_0001", 5, "service", "FLE", 7, hour(10), True, "on", "Drop2", hour(13))]
+
+
+def test_text_archive_gives_back_every_value(spark, tmp_path):
+    texts = [None, "", " a ", '"q", \\', "\\n\n\r\n", "\\\\N", "\\N", "\\E", "nan", "None", "é 日本", "#x", "\t", "a\\"]
+    rows = [(i, t, dt.datetime(2024, 3, 1 + i % 3, 9, 0, 0, 123456 * (i % 2))) for i, t in enumerate(texts)]
+    rows += [(99, "other month", dt.datetime(2024, 4, 1)), (None, "no time", None)]
+    table, path = spark.createDataFrame(rows, "log_id long, note string, sta timestamp_ntz").coalesce(1), str(tmp_path / "archive")
+    for _ in range(2):
+        text_archive.write_text_archive(table, path, "sta")
+    read = lambda *period: sorted(map(tuple, text_archive.read_text_archive(spark, path, table.schema, *period).collect()))
+    assert read(2024, "03") == sorted(rows[:len(texts)])
+    assert read("2024", 3, "01") == sorted(r for r in rows[:len(texts)] if r[2].day == 1)
+    text_archive.write_text_archive(table.where("log_id = 99"), path, "sta")
+    assert len(read(2024)) == len(texts) + 1
+    period = text_archive.read_text_archive(spark, path, table.schema, 2024, 4)
+    assert period._jdf.queryExecution().executedPlan().toString().count("PartitionFilters: [isnotnull(year") == 1
+
+
 def test_quarantine_keeps_other_days(spark):
     base = {f.name: None for f in FLIGHTS.fields}
     folder = scratch()
