@@ -66,17 +66,21 @@ def drop_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     """``docs`` with one row of each group of equal texts: the one with the largest key.
 
     Of rows that repeat both key and text, as when a part of the table was loaded twice, one stays.
+    Rows that share a key but not the text are judged each by its own text.
     """
-    found = without(docs, duplicate_groups(docs, key, text).where("not kept").select(key), key)
+    dropped = stored(duplicate_groups(docs, key, text).where("not kept")
+                     .select(F.col(key).alias("__dropped"), F.col("digest").alias("__digest")), "copies")
     repeated = stored(docs.groupBy(F.col(key).alias("__repeated")).count().where("count > 1").select("__repeated"),
                       "repeated-keys")
     if repeated.isEmpty():
-        return found
+        return without(docs, dropped.select("__dropped"), key)
     # Copies are combined within each task before the shuffle, so a row repeated very often stays cheap.
     repeated, same = sized(repeated), F.col(key) == F.col("__repeated")
-    once = (found.join(repeated, same, "left_semi").withColumn("__content", filled(text))
-            .dropDuplicates([key, "__content"]).drop("__content"))
-    return found.join(repeated, same, "left_anti").unionByName(once)
+    once = (docs.join(repeated, same, "left_semi").withColumn("__content", filled(text))
+            .dropDuplicates([key, "__content"]))
+    once = once.join(dropped, (F.col(key) == F.col("__dropped")) & (sha256(F.col("__content")) == F.col("__digest")),
+                     "left_anti").drop("__content")
+    return without(docs.join(repeated, same, "left_anti"), dropped.select("__dropped"), key).unionByName(once)
 
 
 def exact_duplicates(spark: SparkSession, path: str) -> DataFrame:

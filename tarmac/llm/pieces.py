@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from tarmac.llm.common import filled, table
 
 SPACE = "▁"
-# Encoded parts that a Python worker keeps, 60 MB or so.
+# Encoded parts that a Python worker keeps, 60 MB or so; longer parts hardly occur again.
 WORDS_KEPT = 500_000
+KEPT_CHARS = 64
 # Documents whose ids are held at a time.
 ROWS = 200
 NEVER = 1 << 62
@@ -51,6 +52,8 @@ class PieceEncoder(dict):
     def __init__(self, model: str):
         import ahocorasick
         m = self.model = library(model)
+        if m.normalize("Ａ  b") != "▁Ａ▁▁b":
+            raise ValueError(f"{model} changes texts before it encodes them, which this encoder doesn't do")
         ids = [i for i in range(m.get_piece_size())
                if not (m.is_control(i) or m.is_unknown(i) or m.is_byte(i) or m.is_unused(i))]
         self.piece = {i: m.id_to_piece(i) for i in ids}
@@ -134,11 +137,12 @@ class PieceEncoder(dict):
             for i, run in enumerate(self.unknown.split(text)):
                 ids += [self.bytes[b] for b in run.encode()] if i % 2 else self.encode_known(run)
         found = array("i", ids).tobytes()
-        if len(self) >= WORDS_KEPT:
-            self.clear()
         if len(self.follows) > 2 * WORDS_KEPT:
             self.follows.clear()
-        self[part] = found
+        if len(part) <= KEPT_CHARS:
+            if len(self) >= WORDS_KEPT:
+                self.clear()
+            self[part] = found
         return found
 
     def encode(self, text: str) -> bytes:
@@ -155,7 +159,7 @@ def encoder(model: str) -> PieceEncoder:
 def encode(docs: DataFrame, model: str, key: str = "doc_id", text: str = "text", decoded: bool = False) -> DataFrame:
     """Each document's ``key`` and ``ids``, closed by the model's end id.
 
-    Equal to the sentencepiece library's own encoding.  Null and empty texts have
+    Equal to the sentencepiece library's own encoding; a model that normalises texts raises an error.  Null and empty texts have
     the end id alone.  ``decoded`` adds the text that the library decodes from the ids,
     which saves sending them to Python again.
     """

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import itertools
 import random
@@ -48,6 +49,11 @@ def test_rows_loaded_twice_are_kept_once(spark):
         assert sorted(r["doc_id"] for r in found.collect()) == sorted(expected)
 
 
+def test_texts_under_one_key_are_judged_each(spark):
+    docs = spark.createDataFrame([(1, "a"), (1, "b"), (2, "a"), (3, "c")], "doc_id long, text string")
+    assert sorted(map(tuple, exact_dedup.drop_duplicates(docs).collect())) == [(1, "b"), (2, "a"), (3, "c")]
+
+
 def test_plan_is_complete_and_tight():
     random.seed(1)
     counts = {n: random.randint(0, 40) for n in range(1, 101)}
@@ -89,6 +95,16 @@ def test_packed_pieces_hold_every_text(spark):
     assert packing.training_sequences(documents(spark, []), vocabulary).count() == 0
 
 
+def test_models_that_normalise_are_refused(monkeypatch):
+    class Folding:
+        """A model that makes full-width letters plain."""
+        def normalize(self, text):
+            return "▁A▁b"
+    monkeypatch.setattr(pieces, "library", lambda model: Folding())
+    with pytest.raises(ValueError, match="changes texts"):
+        pieces.PieceEncoder("other.model")
+
+
 def test_pieces_equal_the_library(spark):
     encoder = pieces.encoder(pieces.model_file())
     random.seed(2)
@@ -255,18 +271,40 @@ def test_licence_wordings_that_are_not_listed(spark):
 
 
 
-def test_archives_round_trip(spark, tmp_path):
+def test_archives_round_trip(spark, tmp_path, monkeypatch):
     pages = spark.createDataFrame([(i - 3, None if i == 2 else f"http://x/{i}\r\n", t) for i, t in enumerate(ODD + ["WARC/1.1\r\n\r\n"])],
                                   "page_id long, url string, html string")
-    path = str(tmp_path / "archives")
-    warc.write_archives(pages, path)
-    records = warc.read_archives(spark, path)
-    found = {r["record_id"]: r for r in warc.with_payloads(records).collect()}
-    for row in pages.collect():
-        payload, record = (row["html"] or "").encode(), found[row["page_id"]]
-        assert bytes(record["payload"]) == payload and record["payload_bytes"] == len(payload)
-        assert record["payload_digest"] == base64.b32encode(hashlib.sha1(payload).digest()).decode()
-    assert {i: r["refers_to"] for i, r in found.items() if r["record_type"] == "revisit"} == {-3: -2, 2: 3}
+    for large in (warc.LARGE_BYTES, 10):
+        monkeypatch.setattr(warc, "LARGE_BYTES", large)
+        path = str(tmp_path / f"archives-{large}")
+        warc.write_archives(pages, path)
+        key = warc.record_key
+        records = warc.with_payloads(warc.read_archives(spark, path)).withColumn("refers_to", key(F.col("refers_to")))
+        found = {r["key"]: r for r in records.withColumn("key", key(F.col("record_id"))).collect()}
+        for row in pages.collect():
+            payload, record = (row["html"] or "").encode(), found[row["page_id"]]
+            assert bytes(record["payload"]) == payload and record["payload_bytes"] == len(payload)
+            assert record["payload_digest"] == base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        assert {i: r["refers_to"] for i, r in found.items() if r["record_type"] == "revisit"} == {-3: -2, 2: 3}
+    warc.write_archives(pages.limit(0), str(tmp_path / "none"))
+    assert warc.read_archives(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_archives_of_other_crawlers(spark, tmp_path):
+    """A compressed archive with several kinds of records, made up for the test."""
+    record = lambda kind, uuid, more, content: (
+        f"WARC/1.0\r\nWARC-Type: {kind}\r\nwarc-record-id: <urn:uuid:{uuid}>\r\nWARC-Date: 2024-03-01T00:00:00Z\r\n{more}"
+        f"Content-Length: {len(content)}\r\n\r\n{content}\r\n\r\n").encode()
+    http, again = "Content-Type: application/http; msgtype=response\r\n", "WARC-Payload-Digest: sha1:ABC\r\n"
+    parts = [record("warcinfo", "a-1", "", "software: x\r\n"), record("request", "a-2", http, "GET / HTTP/1.1\r\nHost: x\r\n\r\n"),
+             record("response", "a-3", http + again, "HTTP/1.1 200 OK\r\nX: a\r\n b\r\n\r\nbody\r\n\r\nend"),
+             record("revisit", "a-4", http + again + "WARC-Refers-To: <urn:uuid:a-3>\r\n", "HTTP/1.1 200 OK\r\n\r\n"),
+             record("revisit", "a-5", "WARC-Payload-Digest: sha1:XYZ\r\n", "")]
+    (tmp_path / "crawl.warc.gz").write_bytes(b"".join(map(gzip.compress, parts)))
+    found = {r["record_id"][-1]: r for r in warc.with_payloads(warc.read_archives(spark, str(tmp_path))).collect()}
+    assert {i: r["payload"] and bytes(r["payload"]) for i, r in found.items()} == {
+        "1": b"software: x\r\n", "2": b"", "3": b"body\r\n\r\nend", "4": b"body\r\n\r\nend", "5": None}
+    assert found["4"]["refers_to"] == found["3"]["record_id"]
 
 
 def test_quality_on_held_out_documents(spark, sf):
