@@ -19,7 +19,7 @@ from tarmac.llm.common import filled
 from tarmac.llm.tokens import encoder
 
 # A leaf ends at the first border after so many characters: it holds a few words.
-LEAF_CHARS = 24
+LEAF_CHARS = 64
 # Before a single space between two words the tokenizer starts anew.
 BORDER = re.compile(r"\S(?= \S)")
 
