@@ -35,15 +35,15 @@ def encoder(vocabulary: str) -> Callable[[str], list[int]]:
     import tiktoken
     import tokenizers
     library = tokenizers.Tokenizer.from_file(vocabulary)
-    special = [re.escape(token.content) for token in library.get_added_tokens_decoder().values()]
-    slow = re.compile("|".join([*special, LONG_SPACES.pattern]))
+    special = [token.content for token in library.get_added_tokens_decoder().values()]
     with open(os.path.splitext(vocabulary)[0] + ".tiktoken", "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     exact, fast = (tiktoken.Encoding(os.path.basename(vocabulary), pat_str=pattern, mergeable_ranks=ranks,
                                      special_tokens={}) for pattern in (SPLIT, SPLIT_SINGLE_SPACES))
 
     def encode(text: str) -> list[int]:
-        if slow.search(text):
+        adjacent = ADJACENT_SPACES.search(text)
+        if any(name in text for name in special) or (adjacent and LONG_SPACES.search(text, adjacent.start())):
             return library.encode(text, add_special_tokens=False).ids
-        return (exact if ADJACENT_SPACES.search(text) else fast).encode_ordinary(text)
+        return (exact if adjacent else fast).encode_ordinary(text)
     return encode
