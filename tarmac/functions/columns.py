@@ -56,10 +56,6 @@ def whole_minutes(a, b) -> Column:
     return F.timestamp_diff("MINUTE", col(a), col(b))
 
 
-def seconds_between(a, b) -> Column:
-    return F.timestamp_diff("SECOND", col(a), col(b))
-
-
 def floor_minutes(a, b) -> Column:
     """Floor of the elapsed seconds / 60 (so -90 s gives -2)."""
     return F.floor(F.timestamp_diff("SECOND", col(a), col(b)) / F.lit(60)).cast("long")
@@ -178,10 +174,3 @@ def handler_id(airline, handler_two_airline: str | None = None,
         expr = (F.when(a.isin(*handler_nine_airlines), F.lit(9)) if expr is None
                 else expr.when(a.isin(*handler_nine_airlines), F.lit(9)))
     return expr.otherwise(F.lit(4)) if expr is not None else F.lit(4)
-
-
-def calendar_parts(ts) -> dict:
-    """Date, month, ISO week, day of month, hour and minute of a timestamp."""
-    t = col(ts)
-    return {"date": F.to_date(t), "month": F.month(t), "iso_week": F.weekofyear(t),
-            "day_of_month": F.dayofmonth(t), "hour": F.hour(t), "minute": F.minute(t)}

@@ -58,16 +58,6 @@ def top_k(df: DataFrame, keys: list[str], metric: str, k: int = 5, tie: str | No
             .where(F.col(rank_name) <= k))
 
 
-def mean_of_means(df: DataFrame, inner: list[str], outer: list[str],
-                  values: list[str], count_name: str | None = None) -> DataFrame:
-    """Plain (unweighted) mean over the ``inner`` groups of each ``outer`` group."""
-    first = df.groupBy(*outer, *inner).agg(*[F.avg(v).alias(v) for v in values])
-    aggs = [F.avg(v).alias(v) for v in values]
-    if count_name:
-        aggs.insert(0, F.count(F.lit(1)).alias(count_name))
-    return first.groupBy(*outer).agg(*aggs)
-
-
 _METRICS = {"count": lambda c: F.count(F.lit(1)) if c == "*" else F.count(c), "sum": F.sum,
             "mean": F.avg, "min": F.min, "max": F.max}
 

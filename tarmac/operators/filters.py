@@ -90,6 +90,13 @@ def filter_date_range(df: DataFrame, cols: list[str], lo, hi, mode: str = "any")
     return df.where(test(cols, lo_d, hi_d))
 
 
+def filter_days(df: DataFrame, lo=None, hi=None) -> DataFrame:
+    """Rows whose ``day`` lies between two days, both included; an unset one is open."""
+    edge = lambda day: F.lit(str(day)).cast("date")
+    df = df if lo is None else df.where(F.col("day") >= edge(lo))
+    return df if hi is None else df.where(F.col("day") <= edge(hi))
+
+
 def filter_operating_day(df: DataFrame, cols: list[str], as_of, days_back: int = 0) -> DataFrame:
     """Rows with any listed timestamp on the day of ``as_of`` or up to
     ``days_back`` days before it.  ``as_of`` is an argument, never the clock."""
@@ -132,11 +139,7 @@ class Scope:
             raise ValueError(f"this report can't be scoped by {', '.join(lacking)}")
         rows = filter_scope(rows, self.airport, airlines=list(self.airlines), flight_pattern=self.flight,
                             device_pattern=self.device)
-        for bound, day in (("lo", self.lo), ("hi", self.hi)):
-            if day is not None:
-                edge = F.lit(str(day)).cast("date")
-                rows = rows.where(F.col("day") >= edge if bound == "lo" else F.col("day") <= edge)
-        return rows
+        return filter_days(rows, self.lo, self.hi)
 
     def events(self, violations: DataFrame) -> DataFrame:
         """The device events in scope, by their start.  Airlines and flights play no part."""
@@ -180,11 +183,6 @@ def filter_service_activity(equip_logs: DataFrame, preset: str = "assigned") ->
     return df
 
 
-def sort_report(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Ascending multi-column order with missing values last."""
-    return df.orderBy(*[F.col(c).asc_nulls_last() for c in cols])
-
-
 # Ways of filling in missing or implausible block times.
 BLOCK_TIME_PRESETS = ("bay", "turnaround", "sensor")
 # A stand stay of at least this many hours is taken as a bad off-block time.

@@ -23,11 +23,15 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
                       max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Mark ``df`` for broadcast only if it is within both bounds.
 
-    Rows and their size as text are added up in one parallel pass each time, so a
+    Rows and the lengths of their values are added up in one parallel pass each time, so a
     dimension that has grown since the last call is noticed.  Larger ones stay
     shuffle-joined.
     """
-    size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
+    length = {"string": F.octet_length, "binary": F.octet_length}
+    nested = ("array", "map", "struct")
+    sizes = [length.get(f.dataType.typeName(), (lambda c: F.octet_length(F.to_json(F.struct(c))))
+                        if f.dataType.typeName() in nested else lambda c: F.lit(8))(F.col(f"`{f.name}`")) for f in df.schema]
+    size = F.sum(sum((F.coalesce(s, F.lit(0)) for s in sizes), F.lit(0)).cast("long"))
     rows, size = df.agg(F.count(F.lit(1)), F.coalesce(size, F.lit(0))).first()
     return F.broadcast(df) if rows <= max_rows and size <= max_bytes else df
 

@@ -14,12 +14,6 @@ def running_total(df: DataFrame, keys: list[str], order: str, value: str,
     return df.withColumn(out, F.sum(value).over(w))
 
 
-def first_per_key(df: DataFrame, keys: list[str], order: list) -> DataFrame:
-    """Keep the first row of each key under a total order."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-
-
 def _join_back(df: DataFrame, agg: DataFrame, keys: list[str]) -> DataFrame:
     """Join per-group values back to the rows; a NULL key is a group of its own."""
     agg = agg.select(*[F.col(k).alias(f"_k_{k}") for k in keys],

@@ -7,12 +7,12 @@ Taxi-in runs from landing to on-block, taxi-out from off-block to take-off.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import (SENSOR_RUNWAY_AIRPORTS, clean_text_columns, floor_minutes,
                                  quarter_slot, round_even, terminal, whole_minutes)
-from ..operators.filters import scoped
+from ..operators.filters import filter_days, scoped
 from ..operators.stats import histogram_from_min, impute_group_mean, trim_sigma
 from ..sources.tables import Tables
 
@@ -76,12 +76,18 @@ def belt_heatmap(flights: DataFrame) -> DataFrame:
     return kept.select(*cell, "flights").distinct()
 
 
-def belt_heatmap_daily_average(heat: DataFrame, lo, hi) -> DataFrame:
-    lo_d, hi_d = F.lit(lo).cast("date"), F.lit(hi).cast("date")
-    days = F.datediff(hi_d, lo_d) + 1
-    return (heat.where(F.col("day").between(lo_d, hi_d))
-            .groupBy("airport", "hour", "terminal", "slot", "belt")
-            .agg(round_even(F.sum("flights") / days, 0).alias("avg_flights")))
+def belt_heatmap_daily_average(heat: DataFrame, lo=None, hi=None) -> DataFrame:
+    """Mean belt load per day from ``lo`` to ``hi``; an unset end is the first or last day with belt data.
+
+    The span comes from the cells' own first and last days, so the heatmap is computed once.
+    """
+    heat = filter_days(heat, lo, hi)
+    cells = heat.groupBy("airport", "hour", "terminal", "slot", "belt").agg(
+        F.sum("flights").alias("flights"), F.min("day").alias("first"), F.max("day").alias("last"))
+    together = Window.partitionBy(F.lit(0))  # one row for each cell of the day: few, however many flights
+    end = lambda day, found: F.lit(str(day)).cast("date") if day is not None else found
+    days = F.datediff(end(hi, F.max("last").over(together)), end(lo, F.min("first").over(together))) + 1
+    return cells.select("airport", "hour", "terminal", "slot", "belt", round_even(F.col("flights") / days, 0).alias("avg_flights"))
 
 
 def taxi_times(flights: DataFrame, live: bool = False) -> DataFrame:
@@ -144,12 +150,7 @@ def belt_heatmap_job(spark: SparkSession, path: str) -> DataFrame:
 @scoped
 def belt_heatmap_daily_average_job(spark: SparkSession, path: str, lo=None, hi=None) -> DataFrame:
     """Without dates: the whole span of days that have belt data."""
-    heat = belt_heatmap(Tables(spark, path).flights)
-    if lo is None or hi is None:
-        b = heat.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
-        lo = lo if lo is not None else b["lo"]
-        hi = hi if hi is not None else b["hi"]
-    return belt_heatmap_daily_average(heat, lo, hi)
+    return belt_heatmap_daily_average(belt_heatmap(Tables(spark, path).flights), lo, hi)
 
 
 @scoped

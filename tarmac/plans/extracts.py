@@ -122,24 +122,24 @@ def _export(df: DataFrame, out: str | None, spark: SparkSession, name: str) -> D
 
 # ---------------------------------------------------------------- jobs
 
-def flights_operated_extract_job(spark: SparkSession, path: str, entity: int | None = None,
-                                 year: int = 2024, month: int | None = None,
-                                 day: int | None = None, out: str | None = None) -> DataFrame:
+def flights_operated_extract_job(
+        spark: SparkSession, path: str, year: int, month: int | None = None, day: int | None = None,
+        entity: int | None = None, out: str | None = None) -> DataFrame:
     """Export a handler's (every handler's when ``entity`` is None) flights of a period."""
     t = Tables(spark, path)
     return _export(flights_operated(t.flights, t.airline_handlers, entity, year, month, day),
                    out, spark, "flights_operated")
 
 
-def operations_performed_extract_job(spark: SparkSession, path: str, entity: int | None = None,
-                                     year: int = 2024, month: int | None = None,
-                                     day: int | None = None, out: str | None = None) -> DataFrame:
+def operations_performed_extract_job(
+        spark: SparkSession, path: str, year: int, month: int | None = None, day: int | None = None,
+        entity: int | None = None, out: str | None = None) -> DataFrame:
     t = Tables(spark, path)
     return _export(operations_performed(t.turn_operations, t.airline_handlers, entity,
                                         year, month, day), out, spark, "operations_performed")
 
 
-def violation_report_extract_job(spark: SparkSession, path: str, year: int = 2024,
+def violation_report_extract_job(spark: SparkSession, path: str, year: int,
                                  month: int | None = None, day: int | None = None,
                                  out: str | None = None) -> DataFrame:
     t = Tables(spark, path)

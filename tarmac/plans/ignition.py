@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import (CATEGORY_LABELS, OWNERSHIP_LABELS, code_label, day_start,
-                                 device_type, fuel_type, round_even)
+                                 device_type, fuel_type, norm_type, round_even)
 from ..operators.aggregates import top_k
 from ..operators.filters import scoped
 from ..operators.joins import bounded_broadcast, equipment_master
@@ -95,32 +95,38 @@ def ignition_state_hours(equip_logs: DataFrame, equipment: DataFrame, as_of) ->
     The latest state row of a device (ties: highest log id) that is not
     finished runs until ``as_of``; other rows without an end count nothing.
     Intervals are split into days and clipped to 00:00:00 - 23:59:59.
+
+    Every row first counts up to its own end.  For a device's open latest row that part is taken off
+    again and the one up to ``as_of`` added, so no row has to be joined to find out whether it is the latest.
     """
     devices = (equipment_master(equipment).where(F.col("equipment_category") == 1)
                .select("dev_id", F.col("operation_unit").alias("airport")))
-    cols = ("dev_id", "type", "f_log_date", "t_log_date", "activity_completed")
-    rows = (dedupe_logs(equip_logs, cols).withColumn("ntype", F.lower(F.trim("type")))
-            .where(F.col("ntype").isin("ig_on", "ig_off"))
-            .join(bounded_broadcast(devices), "dev_id", "inner"))
-    latest = rows.groupBy("dev_id").agg(F.max_by("log_id", F.struct("f_log_date", "log_id")).alias("log_id"))
-    latest = latest.withColumn("_latest", F.lit(True))
+    cols = ["log_id", "dev_id", "type", "f_log_date", "t_log_date", "activity_completed"]
+    states = (equip_logs.select(*cols).withColumn("ntype", norm_type("type")).where(F.col("ntype").isin("ig_on", "ig_off"))
+              .join(bounded_broadcast(devices), "dev_id", "inner"))
     as_of_ts = F.lit(str(as_of)).cast("timestamp_ntz")
-    rows = rows.join(latest, ["dev_id", "log_id"], "left")
-    end = F.when(F.col("_latest").eqNullSafe(True) & (F.col("activity_completed") == 0), as_of_ts) \
-        .otherwise(F.col("t_log_date"))
-    rows = rows.withColumn("_end", end).where(F.col("_end").isNotNull() & (F.col("_end") > F.col("f_log_date")))
+    fields = ["f_log_date", "ntype", "t_log_date"]
+    latest = (states.groupBy("airport", "dev_id")
+              .agg(F.max(F.struct("f_log_date", "log_id", "ntype", "t_log_date", "activity_completed")).alias("l"))
+              .where("l.activity_completed = 0"))
+    change = lambda end, sign: F.struct(end.alias("end"), F.lit(sign).alias("sign"))
+    opened = latest.select("airport", "dev_id", *[f"l.{c}" for c in fields[:2]], F.inline(F.array(
+        change(F.col("l.t_log_date"), -1), change(as_of_ts, 1))))
+    rows = (states.select("log_id", "airport", "dev_id", *fields).distinct().drop("log_id")
+            .withColumnRenamed("t_log_date", "end").withColumn("sign", F.lit(1)).unionByName(opened))
+
     last_day = F.to_date(as_of_ts)
-    days = F.sequence(F.to_date("f_log_date"), F.least(F.to_date("_end"), last_day))
-    rows = rows.where(F.to_date("f_log_date") <= last_day).withColumn("day", F.explode(days))
-    ds = day_start("day")
-    de = F.timestamp_add("SECOND", F.lit(DAY_LAST_SECOND), ds)
-    start = F.when(F.col("f_log_date") > ds, F.col("f_log_date")).otherwise(ds)
-    stop = F.when(F.col("_end") < de, F.col("_end")).otherwise(de)
-    rows = rows.withColumn("_s", F.timestamp_diff("MICROSECOND", start, stop) / 1e6).where(F.col("_s") > 0)
-    on = F.col("ntype") == "ig_on"
-    return rows.groupBy("airport", "day", "dev_id").agg(
-        (F.coalesce(F.sum(F.when(on, F.col("_s"))), F.lit(0.0)) / 3600.0).alias("on_hours"),
-        (F.coalesce(F.sum(F.when(~on, F.col("_s"))), F.lit(0.0)) / 3600.0).alias("off_hours"))
+    rows = rows.where((F.col("end") > F.col("f_log_date")) & (F.to_date("f_log_date") <= last_day))
+    days = F.sequence(F.to_date("f_log_date"), F.least(F.to_date("end"), last_day))
+    rows = rows.withColumn("day", F.explode(days))
+    begin = day_start("day")
+    start = F.greatest(F.col("f_log_date"), begin)
+    stop = F.least(F.col("end"), F.timestamp_add("SECOND", F.lit(DAY_LAST_SECOND), begin))
+    rows = rows.withColumn("micros", F.timestamp_diff("MICROSECOND", start, stop)).where(F.col("micros") > 0)
+    hours = lambda kind: F.coalesce(F.sum(F.when(F.col("ntype") == kind, F.col("sign") * F.col("micros"))), F.lit(0)) / 3.6e9
+    return (rows.groupBy("airport", "day", "dev_id")
+            .agg(hours("ig_on").alias("on_hours"), hours("ig_off").alias("off_hours"), F.sum("sign").alias("_rows"))
+            .where("_rows > 0").drop("_rows"))
 
 
 def ignition_state_summary(state: DataFrame, equipment: DataFrame, level: str = "type",

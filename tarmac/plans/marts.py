@@ -179,9 +179,8 @@ def turnaround_daily_marts_job(spark: SparkSession, path: str, out: str | None =
                                   _mart_dir(spark, "turnaround", out), lo, hi)
 
 
-def mart_backfill_job(spark: SparkSession, path: str, out: str | None = None,
-                      lo="2024-03-01", hi="2024-03-31") -> DataFrame:
-    """Backfill the turnaround marts for a day range (default: March 2024)."""
+def mart_backfill_job(spark: SparkSession, path: str, lo, hi, out: str | None = None) -> DataFrame:
+    """Backfill the turnaround marts for the days from ``lo`` to ``hi``."""
     t = Tables(spark, path)
     return mart_backfill(t.flights, t.aircraft, t.bays, _mart_dir(spark, "turnaround", out), lo, hi)
 

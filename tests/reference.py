@@ -21,7 +21,10 @@ TABLES = ["flights", "equip_logs", "turn_activity", "violations", "turn_operatio
           "equipment_audit"]
 
 # Arguments of the jobs whose statement is about one request.
-REQUESTS = {"service_archive_period": {"year": 2024, "month": "03"}, "equipment_outages": {"as_of": "2024-04-01"}}
+REQUESTS = {
+    "service_archive_period": {"year": 2024, "month": "03"}, "equipment_outages": {"as_of": "2024-04-01"},
+    "mart_backfill": {"lo": "2024-03-01", "hi": "2024-03-31"}, "flights_operated_extract": {"year": 2024},
+    "operations_performed_extract": {"year": 2024}, "violation_report_extract": {"year": 2024}}
 
 
 def data_dir(scale: str = "sf0.01") -> str:

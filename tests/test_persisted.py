@@ -73,7 +73,7 @@ def test_flights_ingest_quarantines_bad_rows(spark):
 def test_json_extract_round_trip(spark, sf):
     t = Tables(spark, sf)
     direct = extracts.violation_report(t.violations, t.equipment, 2024)
-    exported = extracts.violation_report_extract_job(spark, sf, out=scratch() + "/v")
+    exported = extracts.violation_report_extract_job(spark, sf, 2024, out=scratch() + "/v")
     assert rows_of(direct) == rows_of(exported)
 
 
