@@ -7,7 +7,7 @@ Taxi-in runs from landing to on-block, taxi-out from off-block to take-off.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import (SENSOR_RUNWAY_AIRPORTS, clean_text_columns, floor_minutes,
@@ -51,6 +51,11 @@ def belt_sla_by_flight(sla: DataFrame) -> DataFrame:
                  round_even(F.avg("last_bag_min"), 0).alias("mean_last_bag_min")))
 
 
+def belt_visits(flights: DataFrame) -> DataFrame:
+    """Arrivals with a belt and both bag times."""
+    return flights.dropna(subset=["on_block_time", "belt_first_bag", "belt_last_bag", "belt"])
+
+
 def belt_heatmap(flights: DataFrame) -> DataFrame:
     """Visits per (airport, day, hour, terminal, slot, belt), trimmed at 3 sigma.
 
@@ -58,9 +63,7 @@ def belt_heatmap(flights: DataFrame) -> DataFrame:
     under the first-bag hour.  The sigma test is taken over the (visit,
     hour, slot) entries, each carrying its cell's count.
     """
-    df = flights.where(F.col("on_block_time").isNotNull() & F.col("belt_first_bag").isNotNull()
-                       & F.col("belt_last_bag").isNotNull() & F.col("belt").isNotNull())
-    entries = df.select(
+    entries = belt_visits(flights).select(
         "log_id", F.col("operation_unit").alias("airport"), F.to_date("belt_first_bag").alias("day"),
         F.hour("belt_first_bag").alias("hour"), terminal("terminal_arrival").alias("terminal"), "belt",
         F.explode(F.array_distinct(F.array(quarter_slot("belt_first_bag"),
@@ -76,18 +79,11 @@ def belt_heatmap(flights: DataFrame) -> DataFrame:
     return kept.select(*cell, "flights").distinct()
 
 
-def belt_heatmap_daily_average(heat: DataFrame, lo=None, hi=None) -> DataFrame:
-    """Mean belt load per day from ``lo`` to ``hi``; an unset end is the first or last day with belt data.
-
-    The span comes from the cells' own first and last days, so the heatmap is computed once.
-    """
-    heat = filter_days(heat, lo, hi)
-    cells = heat.groupBy("airport", "hour", "terminal", "slot", "belt").agg(
-        F.sum("flights").alias("flights"), F.min("day").alias("first"), F.max("day").alias("last"))
-    together = Window.partitionBy(F.lit(0))  # one row for each cell of the day: few, however many flights
-    end = lambda day, found: F.lit(str(day)).cast("date") if day is not None else found
-    days = F.datediff(end(hi, F.max("last").over(together)), end(lo, F.min("first").over(together))) + 1
-    return cells.select("airport", "hour", "terminal", "slot", "belt", round_even(F.col("flights") / days, 0).alias("avg_flights"))
+def belt_heatmap_daily_average(heat: DataFrame, lo, hi) -> DataFrame:
+    """Mean belt load per day over the days from ``lo`` to ``hi``."""
+    days = F.datediff(F.lit(str(hi)).cast("date"), F.lit(str(lo)).cast("date")) + 1
+    return (filter_days(heat, lo, hi).groupBy("airport", "hour", "terminal", "slot", "belt")
+            .agg(round_even(F.sum("flights") / days, 0).alias("avg_flights")))
 
 
 def taxi_times(flights: DataFrame, live: bool = False) -> DataFrame:
@@ -150,7 +146,11 @@ def belt_heatmap_job(spark: SparkSession, path: str) -> DataFrame:
 @scoped
 def belt_heatmap_daily_average_job(spark: SparkSession, path: str, lo=None, hi=None) -> DataFrame:
     """Without dates: the whole span of days that have belt data."""
-    return belt_heatmap_daily_average(belt_heatmap(Tables(spark, path).flights), lo, hi)
+    flights = Tables(spark, path).flights
+    if lo is None or hi is None:  # trimming never empties a day, so the bag times tell the span
+        first, last = belt_visits(flights).agg(F.to_date(F.min("belt_first_bag")), F.to_date(F.max("belt_first_bag"))).first()
+        lo, hi = (first if lo is None else lo), (last if hi is None else hi)
+    return belt_heatmap_daily_average(belt_heatmap(flights), lo, hi)
 
 
 @scoped

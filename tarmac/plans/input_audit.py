@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.joins import bounded_broadcast
@@ -72,14 +72,13 @@ def offending_rows(t: Tables) -> DataFrame:
 
 def operations_input_audit(t: Tables) -> DataFrame:
     """How many rows of each table each rule could check, and how many break it."""
-    count = lambda rows, **figures: rows.agg(*[F.coalesce(c, F.lit(0)).cast("long").alias(n) for n, c in figures.items()])
     single = [row_checks(t, name).groupBy("rule", "table_name").agg(
         F.count("broken").alias("checked"), F.count_if("broken").alias("broken")) for name in KEYS]
-    copies = [count(key_counts(t, name), checked=F.sum("rows"), broken=F.sum(F.col("rows") - 1)).select(
-        F.lit("copy").alias("rule"), F.lit(name).alias("table_name"), "checked", "broken") for name in COPIES]
+    copies = [key_counts(t, name).select(F.lit("copy").alias("rule"), F.lit(name).alias("table_name"),
+                                         F.col("rows").alias("checked"), (F.col("rows") - 1).alias("broken")) for name in COPIES]
     # An empty table has no row to name its rules; these rows do.
     named = [(rule, name) for rule, names in (("no_visit", VISITED), ("no_device", DEVICES), ("reversed", SPANS),
-                                              ("late", ["equip_logs"])) for name in names]
+                                              ("late", ["equip_logs"]), ("copy", COPIES)) for name in names]
     empty = t.spark.createDataFrame([(rule, name, 0, 0) for rule, name in named],
                                     "rule string, table_name string, checked long, broken long")
     return reduce(DataFrame.union, [*single, *copies, empty]).groupBy("rule", "table_name").agg(

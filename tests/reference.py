@@ -23,6 +23,7 @@ TABLES = ["flights", "equip_logs", "turn_activity", "violations", "turn_operatio
 # Arguments of the jobs whose statement is about one request.
 REQUESTS = {
     "service_archive_period": {"year": 2024, "month": "03"}, "equipment_outages": {"as_of": "2024-04-01"},
+    "off_block_forecast": {"split": "2024-03-22"}, "equipment_demand_forecast": {"first": "2024-03-22", "last": "2024-03-31"},
     "mart_backfill": {"lo": "2024-03-01", "hi": "2024-03-31"}, "flights_operated_extract": {"year": 2024},
     "operations_performed_extract": {"year": 2024}, "violation_report_extract": {"year": 2024}}
 
