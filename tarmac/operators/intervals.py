@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import day_start
+from ..session import shared_dir
+from .joins import bounded_broadcast
 
 HOUR_MICROS = 3_600_000_000
 # Lengths of time buckets: each level's is four times the one before, up to about thirty years.
@@ -99,3 +101,38 @@ def peak_overlap(rows: DataFrame, keys: list[str], start: str, end: str) -> Data
             .groupBy(*keys).agg(F.max(F.struct("_level", "_at", "_micros")).alias("_top"))
             .select(*keys, F.col("_top._level").alias("peak"), F.col("_top._at").alias("peak_start"),
                     (F.col("_top._micros") / 60_000_000.0).alias("peak_min")))
+
+
+def _numbered(rows: DataFrame, keys: list[str], time: str, key: str, name: str) -> DataFrame:
+    """Number each group's rows from 1 by ``time``: within days first, then over the days' counts."""
+    rows = rows.withColumn("_day", F.to_date(time))
+    before = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (rows.groupBy(*keys, "_day").agg(F.count(F.lit(1)).alias("_n"))
+               .select(*keys, "_day", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_earlier")))
+    within = F.row_number().over(Window.partitionBy(*keys, "_day").orderBy(time, key))
+    return (rows.withColumn(name, within).join(bounded_broadcast(earlier), [*keys, "_day"])
+            .withColumn(name, F.col(name) + F.col("_earlier")).drop("_day", "_earlier"))
+
+
+def fewest_lanes(rows: DataFrame, keys: list[str], key: str, start: str, end: str) -> DataFrame:
+    """Deal each group's intervals to as few lanes as can hold them: adds ``lane`` (from 1) and ``lanes``.
+
+    If at most n intervals hold at once, the k-th to end is over before the (k + n)-th begins and hands its lane
+    to it.  So two numberings and a join find every handover, and each interval looks up where its lane began in
+    steps that double in length.  No task sees a whole group.  ``keys`` and ``key`` must not be null and ``key`` not repeat;
+    intervals without length or with a null end are left out.
+    """
+    shared_dir(rows.sparkSession)  # names the folder for checkpoints
+    rows = rows.where(F.col(end) > F.col(start))
+    lanes = (peak_overlap(cut_by_day(rows.select(*keys, start, end), start, end), [*keys, "day"], start, end)
+             .groupBy(*keys).agg(F.max("peak").alias("lanes")))
+    held = _numbered(_numbered(rows, keys, start, key, "_begun"), keys, end, key, "_ended")
+    held = held.join(bounded_broadcast(lanes), keys).checkpoint()
+    handed = held.select(*keys, (F.col("_ended") + F.col("lanes")).alias("_begun"), F.col("_begun").alias("_from"))
+    links = (held.select(*keys, "_begun", "lanes").join(handed, [*keys, "_begun"], "left")
+             .withColumn("_from", F.coalesce("_from", "_begun")).checkpoint())
+    while not links.where("_from > lanes").isEmpty():
+        further = links.select(*keys, F.col("_begun").alias("_from"), F.col("_from").alias("_further"))
+        links = links.join(further, [*keys, "_from"]).drop("_from").withColumnRenamed("_further", "_from").checkpoint()
+    return (held.join(links.select(*keys, "_begun", F.col("_from").alias("lane")), [*keys, "_begun"])
+            .select(*rows.columns, F.col("lane").cast("long").alias("lane"), "lanes"))

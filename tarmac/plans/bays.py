@@ -8,19 +8,14 @@ window holds only one stand's stays of one day.
 
 from __future__ import annotations
 
-import heapq
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from ..functions.columns import (REGISTRATION_AIRPORT, clean_text_columns, day_window_end,
                                  day_window_start, minutes_between, round_even, terminal)
 from ..operators.filters import repair_block_times, scoped
-from ..operators.intervals import peak_overlap
-from ..operators.joins import bounded_broadcast, join_aircraft, join_bay_type, join_route_cities
+from ..operators.intervals import fewest_lanes, peak_overlap
+from ..operators.joins import join_aircraft, join_bay_type, join_route_cities
 from ..sources.tables import Tables
 
 # A scheduled stay of this many hours or more ends at the sensor departure.
@@ -125,39 +120,13 @@ def bay_peak_occupancy(stays: DataFrame) -> DataFrame:
     return peak_overlap(rows, ["airport", "day", "terminal"], "stay_start", "stay_end")
 
 
-def free_stands(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Give each arrival the lowest free stand; visits come by airport, terminal and arrival."""
-    current, taken, free, last = None, [], [], 0
-    for frame in frames:
-        stands = []
-        for group, on, off in zip(zip(frame["airport"], frame["terminal"]), frame["on_block_time"], frame["off_block_time"]):
-            if group != current:
-                current, taken, free, last = group, [], [], 0
-            while taken and taken[0][0] <= on:
-                heapq.heappush(free, heapq.heappop(taken)[1])
-            if not free:
-                last += 1
-                free = [last]
-            stands.append(heapq.heappop(free))
-            heapq.heappush(taken, (off, stands[-1]))
-        yield frame.assign(stand=stands)
-
-
 def stand_plan(flights: DataFrame) -> DataFrame:
-    """A stand for every visit without double bookings, with the fewest stands that each terminal needs.
-
-    Arrivals take the lowest free stand in order of time.  That order can't be split, so a terminal's visits
-    pass through one task, but only the occupied stands are held there.
-    """
-    keys = ["airport", "terminal"]
-    visits = clean_text_columns(flights).where(F.col("off_block_time") > F.col("on_block_time")).select(
+    """A stand for every visit without double bookings, with the fewest stands that each terminal needs."""
+    visits = clean_text_columns(flights).select(
         "log_id", F.col("operation_unit").alias("airport"), terminal("terminal_arrival").alias("terminal"),
         "on_block_time", "off_block_time")
-    planned = (visits.repartition(*keys).sortWithinPartitions(*keys, "on_block_time", "log_id")
-               .mapInPandas(free_stands, StructType(visits.schema.fields + [StructField("stand", LongType())])))
-    needed = peak_overlap(visits, keys, "on_block_time", "off_block_time").select(*keys, F.col("peak").alias("stands_needed"))
-    return planned.join(bounded_broadcast(needed), keys).select(
-        "log_id", "airport", "terminal", "on_block_time", "off_block_time", "stand", "stands_needed")
+    planned = fewest_lanes(visits, ["airport", "terminal"], "log_id", "on_block_time", "off_block_time")
+    return planned.withColumnsRenamed({"lane": "stand", "lanes": "stands_needed"})
 
 
 def bay_utilization(resolved: DataFrame, bays: DataFrame) -> DataFrame:
@@ -180,30 +149,34 @@ def bay_buffer_summary(buffered: DataFrame) -> DataFrame:
 
 
 def bay_terminal_summary(resolved: DataFrame, bays: DataFrame) -> DataFrame:
-    """Per terminal and for ``All``: turnaround and parking minutes, visits,
-    and utilisation and visit share by bay type; both levels in one pass."""
-    util = (bay_utilization(resolved, bays).groupBy("airport", "day", "bay")
-            .agg(F.sum("util_pct").alias("bay_util")))
-    stays = (join_bay_type(resolved, bays)
-             .withColumn("terminal", F.explode(F.array(F.col("terminal"), F.lit("All")))))
+    """Per terminal and for ``All``: turnaround and parking minutes, visits, and utilisation and visit share by bay type.
+
+    The stays come divided by stand and day, so each stand's utilisation is added to its stays where they
+    are, and one aggregate gives both levels.
+    """
+    stand = ["airport", "day", "bay"]
+    alike = Window.partitionBy(*stand, "bay_type", "body_type", "flight_type", "terminal")
+    once = lambda rows: F.row_number().over(rows.orderBy("stay_start", "log_id")) == 1
+    share = round_even(F.lit(100.0) * F.sum(round_even("stay_min", 0)).over(alike) / DAY_MINUTES, 0)
+    stays = (join_bay_type(resolved, bays).withColumn("_share", F.when(once(alike), share))
+             .withColumn("_util", F.sum("_share").over(Window.partitionBy(*stand)))
+             .withColumn("terminal", F.explode(F.array(F.col("terminal"), F.lit("All"))))
+             .withColumn("_util", F.when(once(Window.partitionBy(*stand, "terminal")), F.col("_util"))))
     keys = ["airport", "day", "terminal"]
     connected = F.col("bay_type") == "Connected"
     remote = F.col("bay_type") == "Remote"
+    minutes = lambda stay: F.coalesce(F.sum(F.when(stay, F.col("stay_min"))), F.lit(0.0))
+    visits = lambda bay_type: F.count_distinct(F.when(bay_type, F.col("log_id")))
     sums = stays.groupBy(*keys).agg(
-        F.coalesce(F.sum(F.when(F.col("stay_min") < PARKING_MIN, F.col("stay_min"))), F.lit(0.0)).alias("turnaround_min"),
-        F.coalesce(F.sum(F.when(F.col("stay_min") > PARKING_MIN, F.col("stay_min"))), F.lit(0.0)).alias("parking_min"),
+        minutes(F.col("stay_min") < PARKING_MIN).alias("turnaround_min"),
+        minutes(F.col("stay_min") > PARKING_MIN).alias("parking_min"),
         F.count_distinct("log_id").alias("flights"),
-        F.count_distinct(F.when(connected, F.col("log_id"))).alias("_conn"),
-        F.count_distinct(F.when(remote, F.col("log_id"))).alias("_rem"))
-    bay_level = (stays.select(*keys, "bay", "bay_type").distinct()
-                 .join(util, ["airport", "day", "bay"], "left")
-                 .groupBy(*keys).agg(F.avg(F.when(connected, F.col("bay_util"))).alias("connected_util"),
-                                     F.avg(F.when(remote, F.col("bay_util"))).alias("remote_util")))
-    return (sums.join(bay_level, keys, "left")
-            .withColumn("connected_share", F.lit(100.0) * F.col("_conn") / F.col("flights"))
-            .withColumn("remote_share", F.lit(100.0) * F.col("_rem") / F.col("flights"))
-            .select(*keys, "turnaround_min", "parking_min", "flights", "connected_util", "remote_util",
-                    "connected_share", "remote_share"))
+        F.avg(F.when(connected, F.col("_util"))).alias("connected_util"),
+        F.avg(F.when(remote, F.col("_util"))).alias("remote_util"),
+        visits(connected).alias("_connected"), visits(remote).alias("_remote"))
+    return sums.select(*keys, "turnaround_min", "parking_min", "flights", "connected_util", "remote_util",
+                       (F.lit(100.0) * F.col("_connected") / F.col("flights")).alias("connected_share"),
+                       (F.lit(100.0) * F.col("_remote") / F.col("flights")).alias("remote_share"))
 
 
 def _daily_bay_util(stays: DataFrame) -> DataFrame:

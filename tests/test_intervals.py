@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from tarmac.operators import intervals
 from tarmac.plans import bays, equipment, violations
@@ -91,3 +92,23 @@ def test_stand_plan_has_no_double_bookings(spark, sf):
         assert sorted(stands[r["airport"], r["terminal"]]) == list(range(1, r["stands_needed"] + 1))
     for times in (sorted(t) for own in stands.values() for t in own.values()):
         assert all(a[1] <= b[0] for a, b in zip(times, times[1:]))
+
+
+def test_lanes_are_as_few_as_the_peak(spark):
+    """Many intervals of a few lengths, some over several days, with starts and ends that fall together."""
+    draw = random.Random(11)
+    first = dt.datetime(2024, 3, 1)
+    rows = []
+    for i in range(600):
+        start = first + dt.timedelta(minutes=30 * draw.randrange(400))
+        rows.append((i, i % 7 == 0, start, start + dt.timedelta(minutes=30 * draw.choice([0, 1, 2, 3, 150]))))
+    found = intervals.fewest_lanes(spark.createDataFrame(rows, "id long, g boolean, a timestamp_ntz, b timestamp_ntz"),
+                                   ["g"], "id", "a", "b").collect()
+    assert sorted(r["id"] for r in found) == [i for i, _, a, b in rows if b > a]
+    for group in (True, False):
+        own = [r for r in found if r["g"] == group]
+        peak = max(sum(r["a"] <= at["a"] < r["b"] for r in own) for at in own)
+        assert {r["lanes"] for r in own} == {peak} and {r["lane"] for r in own} == set(range(1, peak + 1))
+        for lane in range(1, peak + 1):
+            times = sorted((r["a"], r["b"]) for r in own if r["lane"] == lane)
+            assert all(x[1] <= y[0] for x, y in zip(times, times[1:]))
