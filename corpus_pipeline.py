@@ -1,7 +1,8 @@
 """The corpus pipeline: from raw documents to packed training sequences.
 
 ``run`` applies the stages in order.  Each stage works on all documents that the one
-before it kept, and its result is written as Parquet and read again for the next.
+before it kept, and its result is written as Parquet and read again for the next.  What a stage
+stores for its own use is deleted then.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.llm import exact_dedup, ngram_join, packing, quality
-from tarmac.llm.common import stored, table
+from tarmac.llm.common import settled, table
 from tarmac.llm.tokens import vocabulary_file
 
 
@@ -47,5 +48,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the documents stored under ``sf_dir``."""
     docs = table(spark, sf_dir, "documents")
     for name, stage in STAGES[:-1]:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        docs = settled(name.replace(" ", "-"), stage, spark, docs, sf_dir)
     return STAGES[-1][1](spark, docs, sf_dir)

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextvars import ContextVar, copy_context
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.session import work_path
 
 
+# Paths stored so far within the innermost :func:`settled`, if there is one.
+_passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table stored as ``{folder}/{name}.parquet``."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -20,10 +27,29 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     instead of repeating the work behind ``df``.
     """
     path = work_path(df.sparkSession, purpose, unique=True)
+    if (passing := _passing.get()) is not None:
+        passing.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def settled(purpose: str, work: Callable[..., DataFrame], *args) -> DataFrame:
+    """The result of ``work(*args)``, stored; what ``work`` itself stored on the way is deleted after that.
+
+    So a long run keeps only results in the shared folder.  The tables are deleted after an error too.
+    """
+    passing: list[str] = []
+    within = copy_context()
+    within.run(_passing.set, passing)
+    try:
+        return stored(within.run(work, *args), purpose)
+    finally:
+        context = SparkSession.active().sparkContext
+        for path in passing:
+            folder = context._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def filled(column: str) -> Column:
     """A text column with nulls read as empty text."""
     return F.coalesce(F.col(column), F.lit(""))
@@ -47,6 +73,6 @@ def sized(keys: DataFrame) -> DataFrame:
 
 
 def without(docs: DataFrame, dropped: DataFrame, key: str = "doc_id") -> DataFrame:
-    """``docs`` without the rows whose ``key`` is in the first column of ``dropped``."""
-    dropped = sized(stored(dropped.toDF("__dropped"), "dropped"))
+    """``docs`` without the rows whose ``key`` is in the one column of ``dropped``, a stored table."""
+    dropped = sized(dropped.toDF("__dropped"))
     return docs.join(dropped, F.col(key) == F.col("__dropped"), "left_anti")

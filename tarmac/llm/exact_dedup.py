@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.common import filled, sized, stored, table, without
+from tarmac.llm.common import filled, settled, sized, stored, table, without
 
 SALTS = 32
 
@@ -68,8 +68,11 @@ def drop_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     Of rows that repeat both key and text, as when a part of the table was loaded twice, one stays.
     Rows that share a key but not the text are judged each by its own text.
     """
-    dropped = stored(duplicate_groups(docs, key, text).where("not kept")
-                     .select(F.col(key).alias("__dropped"), F.col("digest").alias("__digest")), "copies")
+    def copies() -> DataFrame:
+        return duplicate_groups(docs, key, text).where("not kept").select(
+            F.col(key).alias("__dropped"), F.col("digest").alias("__digest"))
+
+    dropped = settled("copies", copies)
     repeated = stored(docs.groupBy(F.col(key).alias("__repeated")).count().where("count > 1").select("__repeated"),
                       "repeated-keys")
     if repeated.isEmpty():

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tarmac.llm.common import filled, sized, stored, table, without
+from tarmac.llm.common import filled, settled, sized, stored, table, without
 from tarmac.llm.graph import components
 
 WORDS = 4
@@ -219,8 +219,10 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
 
 def keep_one(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, key: str = "doc_id") -> DataFrame:
     """``docs`` with one document of each near-duplicate group: the one with the smallest key."""
-    groups = near_duplicates(docs, words, percent, key)
-    return without(docs, groups.where(F.col(key) != F.col("component_id")).select(key), key)
+    def others() -> DataFrame:
+        return near_duplicates(docs, words, percent, key).where(F.col(key) != F.col("component_id")).select(key)
+
+    return without(docs, settled("near-copies", others), key)
 
 
 def near_duplicate_groups(spark: SparkSession, path: str) -> DataFrame:
