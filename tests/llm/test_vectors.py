@@ -85,3 +85,23 @@ def test_negatives_equal_brute_force(spark, rows):
         found = hard_negatives.mine(data, data.where("id % 10 = 0"), block=block).collect()
         assert sorted(map(tuple, found)) == sorted(expected)
     assert expected and hard_negatives.mine(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_negatives_of_long_vectors_are_exact(spark):
+    """Scores of up to 19 digits, more than a double holds, some of them beyond a long."""
+    random = np.random.default_rng(8)
+    for size in (10 ** 8, 10 ** 9, 3 * 10 ** 9):
+        x = random.integers(-size, size, (200, 4)).astype(object)
+        labels = random.integers(3, size=200)
+        expected = set()
+        for i in range(0, 200, 10):
+            scores = x @ x[i]
+            order = sorted((j for j in range(200) if j != i), key=lambda j: (-scores[j], j))
+            for p in [j for j in order if labels[j] == labels[i]][:5]:
+                inside = [j for j in order if labels[j] != labels[i] and 50 * scores[p] <= 100 * scores[j] <= 95 * scores[p]]
+                expected |= {(i, p, rank, j, scores[p], scores[j]) for rank, j in enumerate(inside[:3], 1)
+                             if scores[p] < 2 ** 63}
+        table = spark.createDataFrame([(i, int(labels[i]), x[i].tolist()) for i in range(200)],
+                                      "id long, label int, vector array<long>")
+        found = hard_negatives.mine(table, table.where("id % 10 = 0"), block=64).collect()
+        assert expected and sorted(map(tuple, found)) == sorted(expected)
