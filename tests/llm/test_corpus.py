@@ -270,6 +270,15 @@ def test_licence_wordings_that_are_not_listed(spark):
     assert found == {i: families for i, (_, families) in enumerate(cases) if families}
 
 
+def test_every_document_teaches_what_is_no_licence(spark):
+    """One long document among many changes the chances."""
+    notice = documents(spark, ["Released under the Apache license"])
+    rivers = "\n".join(f"apache rivers {n}" for n in range(1000, 3000))
+    usual, changed = (licenses.find_licenses(notice, *licenses.train(documents(spark, ["rain and wind"] * 3000 + [last]))).first()
+                   for last in ("rain and wind", rivers))
+    assert usual["family"] == changed["family"] == "Apache" and usual["chance"] != changed["chance"]
+
+
 
 def test_archives_round_trip(spark, tmp_path, monkeypatch):
     pages = spark.createDataFrame([(i - 3, None if i == 2 else f"http://x/{i}\r\n", t) for i, t in enumerate(ODD + ["WARC/1.1\r\n\r\n"])],
