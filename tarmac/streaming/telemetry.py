@@ -59,7 +59,8 @@ def stored_rows(spark: SparkSession, table: str, schema: StructType | str) -> Da
     except AnalysisException as err:
         if err.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], schema)
+        # the filter lets Spark drop the empty side of a join or union when it plans
+        return spark.createDataFrame([], schema).where(F.lit(False))
 
 
 def append_new(rows: DataFrame, batch: int, table: str, key: str) -> DataFrame:

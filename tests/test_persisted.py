@@ -195,6 +195,16 @@ def test_replayed_batches_add_nothing(spark):
     assert hours() == [2.5]
 
 
+def test_first_batch_joins_and_merges_nothing(spark):
+    rows = spark.range(3).withColumnRenamed("id", "log_id")
+    missing = st.stored_rows(spark, scratch() + "/none", "log_id long")
+    for first in (rows.join(missing, "log_id", "left_anti"), rows.unionByName(missing)):
+        plan = first._jdf.queryExecution().optimizedPlan().toString()
+        assert "Join" not in plan and "Union" not in plan and "ExistingRDD" not in plan and "LogicalRDD" not in plan
+        assert first.count() == 3
+    assert missing.schema.simpleString() == "struct<log_id:bigint>" and missing.count() == 0
+
+
 def test_device_board_in_any_order_of_arrival(spark):
     rows = [telemetry_row(1, 8, 9, " Ig_ON"), telemetry_row(2, 10, 11, "Movement", t_ref_id=" Drop2 ", activity_completed=0),
             telemetry_row(3, 7, 12, "ig_off"), telemetry_row(4, 9, 13, "movement", t_ref_id="Apron"),
