streaming_ignition_hours: keep only engine rows for the totals

Symptom: Each batch sorted, shuffled, cached, stored and read again all telemetry with all its columns, though only engine-on rows with a duration count.
Evidence: Over 2,000,000 telemetry rows in four batches, 636 CPU seconds a GB, 183 MB shuffled, 0.24 GB of disk and 14.7 million rows read.
Fix: The stream drops other rows and unused columns before copies are removed. The tables promise that copies of a row agree, so a copy is dropped or kept like its original. The rows kept beside the totals are now only those that count.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1507 -> 1042 s, shuffle 1.84 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 7.01 -> 2.87 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 235 -> 169 MB; at 6 GB of input CPU 4553 -> 1895 s, shuffle 10.93 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 37.32 -> 16.93 GB, longest task 25 -> 12 s, peak JVM execution memory of a task 671 -> 203 MB; with hot keys, at 1 GB of input CPU 1609 -> 973 s, shuffle 1.85 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 7.02 -> 2.87 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 235 -> 169 MB.

@@ -135,15 +135,20 @@ def clean_rows(out: str) -> str:
 def ignition_hours_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
                           max_files_per_trigger: int | None = None,
                           available_now: bool = True):
-    """Running daily engine-on hours per device from streamed telemetry."""
+    """Running daily engine-on hours per device from streamed telemetry.
+
+    Copies of a row agree in type and duration, so only rows that count are compared and kept, with
+    the columns behind the totals.
+    """
     clean = normalize_telemetry(read_stream(spark, source, EQUIP_LOGS, max_files_per_trigger))
+    engine_on = (clean.where((F.col("type") == "ig_on") & F.col("duration").isNotNull())
+                 .select("log_id", "operation_unit", "day", "dev_id", "duration"))
 
     def update(batch: DataFrame, batch_id: int) -> None:
         new = append_new(batch, batch_id, clean_rows(out), "log_id")
-        add_sums(new.where((F.col("type") == "ig_on") & F.col("duration").isNotNull())
-                 .groupBy(F.col("operation_unit").alias("airport"), "day", "dev_id")
+        add_sums(new.groupBy(F.col("operation_unit").alias("airport"), "day", "dev_id")
                  .agg(F.sum("duration").alias("seconds")), batch_id, out)
-    return _run(clean.writeStream.foreachBatch(update), checkpoint, available_now)
+    return _run(engine_on.writeStream.foreachBatch(update), checkpoint, available_now)
 
 
 def overspeed_counts_stream(spark: SparkSession, source: str, out: str, checkpoint: str,

@@ -179,6 +179,21 @@ def telemetry_row(log_id, begun, arrived, kind="service", **values):
             "type": kind, "duration": 3600, "f_log_date": at(begun), "s_log_date": at(arrived), "activity_completed": 1, **values}
 
 
+def test_engine_hours_keep_only_the_rows_that_count(spark):
+    # made-up telemetry: copies in one batch and in two, missing values, and a batch without engine rows
+    on, no_place = telemetry_row(1, 8, 9, " Ig_ON"), telemetry_row(2, 9, 10, "ig_on", dev_id=None, operation_unit=None)
+    other = [telemetry_row(3, 9, 10), telemetry_row(4, 9, 10, None), telemetry_row(5, 9, 10, "ig_on", duration=None)]
+    folder = scratch()
+    for rows in (other, [on, on, *other], [on, no_place]):
+        spark.createDataFrame(rows, EQUIP_LOGS).write.mode("append").parquet(folder + "/feed")
+        st.ignition_hours_stream(spark, folder + "/feed", folder + "/hours", folder + "/ckpt")
+    got = {(r["airport"], r["dev_id"], r["hours"]) for r in st.read_ignition_hours(spark, folder + "/hours").collect()}
+    assert got == {(4, "GH_AP_XBFL_0001", 1.0), (None, None, 1.0)}
+    kept = spark.read.parquet(st.clean_rows(folder + "/hours"))
+    assert sorted(r["log_id"] for r in kept.collect()) == [1, 2]
+    assert set(kept.columns) == {"log_id", "operation_unit", "dev_id", "duration", "day", "batch"}
+
+
 def test_replayed_batches_add_nothing(spark):
     table = lambda *rows: st.normalize_telemetry(spark.createDataFrame(list(rows), EQUIP_LOGS))
     out = scratch()
