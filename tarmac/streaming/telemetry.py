@@ -203,16 +203,16 @@ def device_state_stream(spark: SparkSession, source: str, out: str, checkpoint:
                         max_files_per_trigger: int | None = None, available_now: bool = True):
     """A live board of all devices from streamed telemetry.
 
-    Each batch is reduced to one state per device and merged with the board of the batch before.  The
+    The states that a batch's rows tell are merged with the board of the batch before, all at once.  The
     board has two copies, written in turn: while one is replaced the other stays whole, and a repeated
     batch starts from the same copy again.  Late, re-sent and replayed rows change nothing that is newer.
     """
     def update(batch: DataFrame, batch_id: int) -> None:
         before = board_slots(batch.sparkSession, out, ((batch_id + 1) % 2,))
-        (merged_states(merged_states(device_states(batch)).unionByName(before))
-         .write.mode("overwrite").parquet(f"{out}/slot-{batch_id % 2}"))
-    feed = read_stream(spark, source, EQUIP_LOGS, max_files_per_trigger)
-    return _run(feed.writeStream.foreachBatch(update), checkpoint, available_now)
+        merged_states(batch.unionByName(before)).write.mode("overwrite").parquet(f"{out}/slot-{batch_id % 2}")
+    # a batch comes with all columns of its stream, so the stream itself is cut to what the board needs
+    states = device_states(read_stream(spark, source, EQUIP_LOGS, max_files_per_trigger))
+    return _run(states.writeStream.foreachBatch(update), checkpoint, available_now)
 
 
 # ---------------------------------------------------------------- readers

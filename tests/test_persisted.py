@@ -238,6 +238,21 @@ def test_device_board_in_any_order_of_arrival(spark):
     assert boards[0] == boards[1] == [("GH_AP_XBFL_0001", 5, "service", "FLE", 7, hour(10), True, "on", "Drop2", hour(13))]
 
 
+def test_device_board_reads_only_its_columns(spark, capsys):
+    # made-up telemetry: missing values, copies, and a last batch that tells nothing of any device
+    rows = [telemetry_row(1, 8, 9, None), telemetry_row(2, 9, 10, "movement", t_ref_id="None"), telemetry_row(3, 11, 12, dev_id=None)]
+    folder = scratch()
+    for batch in (rows, [rows[1], rows[1]], [telemetry_row(4, 12, 13, dev_id="BLOCK")]):
+        spark.createDataFrame(batch, EQUIP_LOGS).write.mode("append").parquet(folder + "/feed")
+        query = st.device_state_stream(spark, folder + "/feed", folder + "/board", folder + "/ckpt")
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "s_log_date" in plan and "leg_size" not in plan and "flight_no" not in plan
+    board = st.read_device_board(spark, folder + "/board").collect()
+    assert [(r["dev_id"], r["log_id"], r["engine"], r["zone"], r["last_heard"].hour) for r in board] == [
+        ("GH_AP_XBFL_0001", 2, None, None, 10)]
+
+
 def test_text_archive_gives_back_every_value(spark, tmp_path):
     texts = [None, "", " a ", '"q", \\', "\\n\n\r\n", "\\\\N", "\\N", "\\E", "nan", "None", "é 日本", "#x", "\t", "a\\"]
     rows = [(i, t, dt.datetime(2024, 3, 1 + i % 3, 9, 0, 0, 123456 * (i % 2))) for i, t in enumerate(texts)]
